@@ -4,37 +4,43 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.sources.lines import NUMBERED_LINE_COLUMNS, source_file_name
 from tallymill.storage import child
 
+BATCH_SECONDS = 5.0
+
 
 @dataclass(frozen=True)
 class Pace:
     """A batch every ``interval_seconds`` until stopped, or with ``drain`` just what is waiting."""
 
-    interval_seconds: float = 5.0
+    interval_seconds: float = BATCH_SECONDS
     drain: bool = False
 
 
-def text_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``file_name`` and each ``line`` of the text files that appear in a folder."""
-    text = _file_reader(spark, files_per_batch).text(folder)
-    return text.select(source_file_name().alias("file_name"), F.col("value").alias("line"))
-
-
-def numbered_line_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+def stream_lines(
+    spark: SparkSession, source: str, kind: str = "text", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of ``file_name``, ``line_no`` and ``line`` in Parquet files that appear there."""
-    return _file_reader(spark, files_per_batch).schema(NUMBERED_LINE_COLUMNS).parquet(folder)
-
+    """A stream with a ``line`` column. What ``source`` names depends on ``kind``:
 
-def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Each ``line`` sent by a TCP server. For trials only: a socket cannot replay lost lines."""
-    reader = spark.readStream.format("socket").option("host", host).option("port", port)
-    return reader.load().toDF("line")
+    * ``text``: a folder in which text files appear. Each line comes with its ``file_name``.
+    * ``parquet``: a folder in which files of ``file_name``, ``line_no`` and ``line`` appear.
+    * ``socket``: the ``host:port`` of a TCP server. Only for trials, as it cannot replay lines.
+    """
+    reader = spark.readStream
+    if kind == "socket":
+        host, _, port = source.rpartition(":")
+        return reader.format("socket").option("host", host).option("port", port).load().toDF("line")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if kind == "parquet":
+        return reader.schema(NUMBERED_LINE_COLUMNS).parquet(source)
+    if kind == "text":
+        columns = [source_file_name().alias("file_name"), F.col("value").alias("line")]
+        return reader.text(source).select(*columns)
+    raise ValueError(f"A source of lines is text, parquet or socket, not {kind!r}.")
 
 
 def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
@@ -44,8 +50,3 @@ def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
     else:
         writer = writer.trigger(processingTime=f"{int(1000 * pace.interval_seconds)} milliseconds")
     return writer.option("checkpointLocation", child(output, "checkpoint")).start()
-
-
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
