@@ -1,52 +1,63 @@
-"""Strict parsing of dates and wall-clock times."""
+"""Strict parsing of dates and wall-clock times in fixed-width layouts.
+
+The fields are cut out by position and handed to ``try_make_timestamp_ntz``. ``to_timestamp`` would
+move a time that the session's zone skips for daylight saving, and its zoneless variant fails on a
+bad value instead of giving null.
+"""
 
 import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The supported parts of a datetime layout, each with the text that may stand for it.
+# English month abbreviations, in calendar order.
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+# The parts that a layout can have, each with the text that may stand for it.
 _PART_SHAPES = {
-    "yyyy": r"\d{4}",
-    "MMM": "[A-Za-z]{3}",
+    "yyyy": r"\d\d\d\d",
+    "MMM": "(?:{})".format("|".join(_MONTHS)),
     "MM": r"\d\d",
-    "M": r"\d\d?",
     "dd": r"\d\d",
-    "d": r"\d\d?",
     "HH": r"\d\d",
-    "hh": r"\d\d",
+    "hh": "(?:0[1-9]|1[0-2])",
     "mm": r"\d\d",
-    "ss": r"\d\d",
+    "ss": r"[0-5]\d",
     "a": "[AP]M",
 }
 
 
-def _shape(layout: str) -> str:
-    """A regular expression for texts in ``layout``.
-
-    Checking it first keeps junk away from the parser, which is slow to refuse a text and
-    accepts signed years that overflow a timestamp.
-    """
-    shape = ""
-    for part in re.findall("[A-Za-z]+|[^A-Za-z]+", layout):
-        if part.isalpha() and part not in _PART_SHAPES:
-            raise ValueError(f"Unsupported part {part!r} in the layout {layout!r}.")
-        shape += _PART_SHAPES.get(part, re.escape(part))
-    return rf"\A{shape}\z"
+def parse_date(text: Column, layout: str) -> Column:
+    """The date in a layout such as ``MM/dd/yyyy``; null if it is malformed or impossible."""
+    return parse_wall_clock(text, layout).cast("date")
 
 
 def parse_wall_clock(text: Column, layout: str) -> Column:
     """The time written in ``layout`` as ``TIMESTAMP_NTZ``; null if it is malformed or impossible.
 
-    The text is read as UTC and the zone then dropped, so a time that the session's zone skips
-    for daylight saving comes out unchanged.
+    A layout has ``yyyy``, ``MM`` or ``MMM``, and ``dd``. It may add ``HH`` or ``hh`` with ``a``,
+    ``mm`` and ``ss``. All numbers must be padded with zeros.
     """
-    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(layout + "X"))
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
-    return F.when(text.rlike(_shape(layout)), wall_clock)
-
-
-def parse_date(text: Column, layout: str) -> Column:
-    """The date written in ``layout``; null if it is malformed or impossible."""
-    return parse_wall_clock(text, layout).cast("date")
+    shape, parts = _cut(text, layout)
+    number = {name: part.cast("int") for name, part in parts.items()}
+    if "MMM" in parts:
+        number["MM"] = F.find_in_set(parts["MMM"], F.lit(",".join(_MONTHS)))
+    if "hh" in parts:
+        number["HH"] = number["hh"] % 12 + F.when(parts["a"] == "PM", 12).otherwise(0)
+    date = [number[name] for name in ("yyyy", "MM", "dd")]
+    clock = [number.get(name, F.lit(0)) for name in ("HH", "mm", "ss")]
+    return F.when(text.rlike(shape), F.try_make_timestamp_ntz(*date, *clock))
+
+
+def _cut(text: Column, layout: str) -> tuple[str, dict[str, Column]]:
+    """A regular expression for texts in ``layout``, and the piece of ``text`` for each part."""
+    shape, parts, position = "", {}, 1
+    for token in re.findall("|".join([*_PART_SHAPES, "."]), layout):
+        width = len("AM") if token == "a" else len(token)
+        if token in _PART_SHAPES:
+            parts[token] = F.substring(text, position, width)
+        elif token.isalpha():
+            raise ValueError(f"The layout {layout!r} may only use {', '.join(_PART_SHAPES)}.")
+        shape += _PART_SHAPES.get(token, re.escape(token))
+        position += width
+    return rf"\A{shape}\z", parts

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.columns import with_computed
 from tallymill.plans import access_log
-from tallymill.session import run_together
-from tallymill.sources.formats import in_written_order, store
-from tallymill.sources.lines import read_lines, read_numbered_lines
+from tallymill.sources.formats import in_written_order, read_stored, write_files
+from tallymill.sources.lines import NUMBERED_LINE_COLUMNS, read_lines, read_numbered_lines
 from tallymill.sources.reports import save_report
 from tallymill.storage import child
 
@@ -31,37 +29,47 @@ def report_traffic(
 
 
 def load_log_files(spark: SparkSession, logs: str, output: str) -> DataFrame:
-    """Load raw log files into a typed table by month. Writes ``requests`` and ``quarantine``."""
+    """Load raw log files into a typed table by month and a quarantine. Writes both in ``log``."""
     return load_log_lines(read_numbered_lines(spark, logs), output)
 
 
 def load_log_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Divide numbered log lines between ``requests`` and ``quarantine``, and count what arrived.
+    """Divide numbered log lines between ``loaded_requests`` and ``quarantined_lines``.
 
-    ``requests`` is partitioned by year and month. Logs come roughly in time order, so a task
-    writes to few partitions and no shuffle is needed. Both outputs are replaced whole, which makes
-    a rerun after a failure safe. Returns the stored lines ``n`` per ``file_name`` and ``outcome``.
+    The two tables are sibling folders of one write. Each line is thus parsed once and lands in
+    exactly one of them, and a rerun replaces both together. Logs come roughly in time order, so a
+    task writes to few months and no shuffle is needed.
+
+    Returns the number of stored lines ``n`` per ``file_name`` and ``outcome``.
     """
-    judged = with_computed(access_log.parse(lines), "outcome", access_log.outcome())
-    is_loaded = F.col("outcome") == "loaded"
-    accepted = judged.where(is_loaded).select(
-        "file_name",
-        "line_no",
-        *access_log.FIELDS,
-        F.year("ts").alias("year"),
-        F.month("ts").alias("month"),
-    )
-    rejected = judged.where(~is_loaded).select("file_name", "line_no", "line", "outcome")
-    requests, quarantine = run_together(
-        lines.sparkSession,
-        [
-            lambda: store(accepted, child(output, "requests"), partition_by=["year", "month"]),
-            lambda: store(rejected, child(output, "quarantine")),
-        ],
+    spark, is_loaded = lines.sparkSession, F.col("outcome") == "loaded"
+    judged = access_log.parse(lines).withColumn("outcome", access_log.outcome())
+    routed = judged.withColumns(
+        {
+            "line": F.when(~is_loaded, F.col("line")),
+            "table": F.when(is_loaded, "requests").otherwise("quarantine"),
+            "year": F.when(is_loaded, F.year("ts")),
+            "month": F.when(is_loaded, F.month("ts")),
+        }
     )
+    write_files(routed, child(output, "log"), partition_by=["table", "year", "month"])
     return (
-        requests.select("file_name", F.lit("loaded").alias("outcome"))
-        .unionByName(quarantine.select("file_name", "outcome"))
+        loaded_requests(spark, output)
+        .select("file_name", F.lit("loaded").alias("outcome"))
+        .unionByName(quarantined_lines(spark, output).select("file_name", "outcome"))
         .groupBy("file_name", "outcome")
         .agg(F.count("*").alias("n"))
     )
+
+
+def loaded_requests(spark: SparkSession, output: str) -> DataFrame:
+    """The typed requests of the last load, partitioned by ``year`` and ``month``."""
+    columns = f"file_name STRING, line_no BIGINT, {access_log.COLUMNS}, year INT, month INT"
+    return read_stored(spark, child(output, "log", "table=requests"), columns)
+
+
+def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that the last load refused, unchanged, with the reason as ``outcome``."""
+    columns = f"{NUMBERED_LINE_COLUMNS}, outcome STRING, year INT, month INT"
+    stored = read_stored(spark, child(output, "log", "table=quarantine"), columns)
+    return stored.drop("year", "month")

@@ -25,7 +25,7 @@ def report_top_words(
     """
     rows = spark.read.parquet(texts).select(text_column) if text_column else read_lines(spark, texts)
     top = words.top_words(
-        spread(rows.toDF("text"), "text"),
+        spread(rows.toDF("text")),
         words.parse_stop_words(read_lines(spark, stop_words)),
         k,
         characters,

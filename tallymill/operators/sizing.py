@@ -25,7 +25,7 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame, *row_key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of few, small files out to all cores ahead of expensive work per row.
 
     A larger table is returned as it is: its scan already has enough tasks.
@@ -33,5 +33,5 @@ def spread(rows: DataFrame, *row_key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     in_range = _SPREAD_MIN_BYTES <= estimated_bytes(rows) <= _SPREAD_MAX_BYTES
     if in_range and 2 * len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, *row_key)
+        return rows.repartition(cores)
     return rows

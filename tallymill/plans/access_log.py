@@ -15,15 +15,18 @@ from tallymill.operators.sketches import frequent_items
 from tallymill.storage import materialize
 
 # Common Log Format: host ident user [time offset] "method resource protocol" status size
-REQUEST_PATTERN = (
-    r'(\S+)\s(\S+)\s(\S+)\s\[(\S+)\s[+-]\d{4}\]\s"(\S+)\s(\S+)\s(\S+)"\s(\S+)\s(\S+)'
-)
+REQUEST_PATTERN = r'(\S+)\s(\S+)\s(\S+)\s\[(\S+)\s[+-]\d{4}\]\s"(\S+)\s(\S+)\s(\S+)"\s(\S+)\s(\S+)'
 TIME_LAYOUT = "dd/MMM/yyyy:HH:mm:ss"
 FIELDS = ("host", "ident", "user_id", "ts", "method", "resource", "protocol", "status", "size")
+COLUMNS = """
+    host STRING, ident STRING, user_id STRING, ts TIMESTAMP_NTZ, method STRING, resource STRING,
+    protocol STRING, status INT, size BIGINT
+"""
 NOT_FOUND = 404
 
 COUNT_REPORTS = ("protocol", "status", "method", "host", "hour", "day", "day_404")
-REPORTS = (*COUNT_REPORTS, "top_resource", "largest_transfer")
+_LEADER_REPORTS = {"top_resource": "n", "largest_transfer": "max_size"}
+REPORTS = (*COUNT_REPORTS, *_LEADER_REPORTS)
 
 
 def parse(lines: DataFrame, drop_malformed: bool = False) -> DataFrame:
@@ -83,14 +86,15 @@ def traffic_report(
         "day": Breakdown(F.col("day")),
         "day_404": Breakdown(F.col("day"), only=F.col("status") == NOT_FOUND),
     }
-    leaders = {"top_resource": "n", "largest_transfer": "max_size"}
-    leaders = {name: figure for name, figure in leaders.items() if name in reports}
+    leaders = {name: figure for name, figure in _LEADER_REPORTS.items() if name in reports}
     wanted = {name: breakdown for name, breakdown in breakdowns.items() if name in reports}
     if leaders:
         wanted["resource"] = Breakdown(F.col("resource"))
 
     figures = [F.count("*").alias("n"), F.max("size").alias("max_size")]
-    tallies = materialize(break_down(log.withColumn("day", day), wanted, *figures))
+    tallies = break_down(log.withColumn("day", day), wanted, *figures)
+    if leaders:
+        tallies = materialize(tallies)
     answers = tallies.where(F.col("report") != "resource").select("report", "item", "n")
     for name, figure in leaders.items():
         answers = answers.unionByName(_leading_resource(tallies, name, figure))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import or_zero, to_integer
@@ -147,7 +147,8 @@ def rows_with_total(census: DataFrame, count: str = "native_men") -> DataFrame:
 
     The totals are joined back. A window would give the same, but sort a neighbourhood in one task.
     """
-    rows = census.dropna(subset=list(AREA)).select("file_name", "line_no", *AREA, count)
+    named = census.dropna(subset=list(AREA))
+    rows = materialize_if_large(named.select("file_name", "line_no", *AREA, count))
     area_totals = rows.groupBy(*AREA).agg(F.sum(count).alias("total"))
     return lookup(rows, area_totals, AREA, measure=True)
 
@@ -184,20 +185,30 @@ def headcounts(census: DataFrame, by: Sequence[str]) -> DataFrame:
     return census.groupBy(*by).agg(F.count("*").alias("n_rows"), _people(COUNTS).alias("residents"))
 
 
+def extract_changes(census: DataFrame) -> DataFrame:
+    """For each neighbourhood that an extract sends again, how its number of residents changed."""
+    deliveries = headcounts(census, [*AREA, "extract_month"]).drop("n_rows")
+    in_turn = Window.partitionBy(*AREA).orderBy("extract_month")
+    return deliveries.withColumns(
+        {
+            "previous_month": F.lag("extract_month").over(in_turn),
+            "change": F.col("residents") - F.lag("residents").over(in_turn),
+        }
+    ).where(F.col("previous_month").isNotNull())
+
+
 def foreign_share(census: DataFrame) -> DataFrame:
     """Each neighbourhood's residents, the foreigners among them and its part of the district."""
-    areas = materialize_if_large(
-        census.groupBy(*AREA).agg(
-            _people(COUNTS).alias("residents"),
-            _people(["foreign_men", "foreign_women"]).alias("foreigners"),
-        )
+    areas = census.groupBy(*AREA).agg(
+        _people(COUNTS).alias("residents"),
+        _people(["foreign_men", "foreign_women"]).alias("foreigners"),
     )
-    districts = areas.groupBy("district").agg(F.sum("residents").alias("district_residents"))
-    return lookup(areas, districts, ["district"], match_nulls=True).select(
+    in_district = F.sum("residents").over(Window.partitionBy("district"))
+    return areas.select(
         *AREA,
         "residents",
         F.try_divide("foreigners", "residents").alias("foreign_share"),
-        F.try_divide("residents", "district_residents").alias("district_share"),
+        F.try_divide("residents", in_district).alias("district_share"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import is_finite, nan_to_null, sum_or_zero
@@ -91,6 +91,52 @@ def by_neighborhood_and_zip(calls: DataFrame) -> DataFrame:
     )
 
 
+def neighborhood_zip_association(calls: DataFrame) -> DataFrame:
+    """One row on how closely neighbourhood and postal code go together, where both are known.
+
+    ``cramers_v`` is 0 if they are independent, 1 if one determines the other, and null if either
+    has a single value. Chi-square is taken in a form that needs only the combinations that occur.
+    """
+    keys = ["neighborhood", "zipcode"]
+    cells = calls.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("n"))
+    in_neighborhood, in_zip = (F.col("n") / F.sum("n").over(Window.partitionBy(k)) for k in keys)
+    table = cells.withColumn("term", in_neighborhood * in_zip).agg(
+        sum_or_zero("n").alias("n"),
+        F.count_distinct("neighborhood").alias("n_neighborhoods"),
+        F.count_distinct("zipcode").alias("n_zipcodes"),
+        F.greatest(F.sum("term") - 1, F.lit(0.0)).alias("phi_square"),
+    )
+    freedom = F.greatest(F.least("n_neighborhoods", "n_zipcodes") - 1, F.lit(0))
+    return table.withColumns(
+        {
+            "chi_square": F.col("n") * F.col("phi_square"),
+            "cramers_v": F.sqrt(F.try_divide("phi_square", freedom)),
+        }
+    ).drop("phi_square")
+
+
+def time_audit(calls: DataFrame, date_layout: str = DATE_LAYOUT) -> DataFrame:
+    """For each of the three time texts, how many are missing, cannot be read, or are valid.
+
+    Parsing turns bad texts into nulls without complaint; this shows how much the reports lose.
+    """
+    tallies = [
+        F.struct(
+            F.lit(text).alias("field"),
+            (F.count("*") - F.count(text)).alias("n_missing"),
+            (F.count(text) - F.count(parsed)).alias("n_invalid"),
+            F.count(parsed).alias("n_valid"),
+        )
+        for text, parsed in [
+            ("call_date", "incident_ts"),
+            ("watch_date", "watch_ts"),
+            ("available_dt_tm", "available_ts"),
+        ]
+    ]
+    audited = with_timestamps(calls, date_layout).agg(F.array(*tallies).alias("tallies"))
+    return audited.select(F.inline("tallies"))
+
+
 def profile(timed_calls: DataFrame) -> DataFrame:
     """One row on calls that have their timestamps: types, years, alarms and response delays.
 

@@ -21,7 +21,7 @@ _DEPARTMENT = ("dept_id", "dept_name")
 def relate(
     employees: DataFrame, departments: DataFrame, kinds: Sequence[str] = JOIN_KINDS
 ) -> DataFrame:
-    """The chosen joins of employees with departments, or for ``self`` with their superiors.
+    """The chosen joins of employees with departments or, for ``self``, with their superiors.
 
     Rows are labelled by ``join_kind``, and the columns of a side that is absent are null. The six
     department joins are cut from one lookup plus the departments without staff. A real right or
@@ -30,33 +30,33 @@ def relate(
     if not kinds or set(kinds) - set(JOIN_KINDS):
         raise ValueError(f"Choose kinds among {JOIN_KINDS}, not {kinds}.")
 
-    def labelled(rows: DataFrame, conditions: dict[str, Column]) -> DataFrame:
-        chosen = {kind: condition for kind, condition in conditions.items() if kind in kinds}
-        return label_rows(rows, "join_kind", chosen or conditions).where(F.lit(bool(chosen)))
+    def chosen(**conditions: Column) -> dict[str, Column]:
+        return {kind: condition for kind, condition in conditions.items() if kind in kinds}
+
+    found, always = F.col("dept_id").isNotNull(), F.lit(True)
+    parts = []
+    if labels := chosen(inner=found, left=always, right=found, full=always, semi=found, anti=~found):
+        labelled = label_rows(with_departments(employees, departments), "join_kind", labels)
+        shown = {name: F.when(F.col("join_kind") != "semi", F.col(name)) for name in _DEPARTMENT}
+        parts.append(labelled.withColumns(shown))
+    if labels := chosen(right=always, full=always):
+        parts.append(label_rows(without_staff(employees, departments), "join_kind", labels))
+    if "self" in kinds:
+        parts.append(with_superiors(employees).select(F.lit("self").alias("join_kind"), "*"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
 
+def with_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Every employee with the department whose id is their ``emp_dept_id`` read as a number."""
     keyed = employees.select(*_EMPLOYEE, _department_key().alias("_key"))
-    placed = lookup(keyed, departments.select(*_DEPARTMENT, F.col("dept_id").alias("_key")), ["_key"])
-    matched, always = F.col("dept_id").isNotNull(), F.lit(True)
-    with_employee = labelled(
-        placed.drop("_key"),
-        {
-            "inner": matched,
-            "left": always,
-            "right": matched,
-            "full": always,
-            "semi": matched,
-            "anti": ~matched,
-        },
-    ).withColumns({name: F.when(F.col("join_kind") != "semi", F.col(name)) for name in _DEPARTMENT})
-
-    staffed = keyed.select(F.col("_key").alias("dept_id")).distinct()
-    unstaffed = departments.select(*_DEPARTMENT).join(staffed, "dept_id", "left_anti")
-    parts = [
-        with_employee,
-        labelled(unstaffed, {"right": always, "full": always}),
-        labelled(with_superiors(employees.where(F.lit("self" in kinds))), {"self": always}),
-    ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    by_key = departments.select(*_DEPARTMENT, F.col("dept_id").cast("bigint").alias("_key"))
+    return lookup(keyed, by_key, ["_key"]).drop("_key")
+
+
+def without_staff(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """The departments that no employee belongs to."""
+    staffed = employees.select(_department_key().alias("dept_id")).distinct()
+    return departments.select(*_DEPARTMENT).join(staffed, "dept_id", "left_anti")
 
 
 def with_superiors(employees: DataFrame) -> DataFrame:

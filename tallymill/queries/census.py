@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.census import apply_extract_lines, store_by_area
 from tallymill.plans import census
-from tallymill.sources.tables import read_line_table
+from tallymill.sources.tables import read_for_parsing
 from tallymill.storage import scratch_path
 
 CENSUS_FIELDS_SQL = r"""
@@ -31,7 +31,7 @@ RESIDENTS_SQL = "sum(native_men::BIGINT + native_women + foreign_men + foreign_w
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_line_table(spark, tables, "census_lines")
+    return read_for_parsing(spark, tables, "census_lines")
 
 
 def _rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,6 +91,17 @@ CENSUS_NEIGHBORHOODS_SQL = f"""
 """
 
 
+def census_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """The four counts of every neighbourhood, by ascending foreign women, then foreign men."""
+    return census.totals(_rows(spark, tables))
+
+
+CENSUS_TOTALS_SQL = f"""
+    SELECT district, neighborhood, sum(COLUMNS('men$'))::BIGINT
+    FROM ({CENSUS_ROWS_SQL}) GROUP BY district, neighborhood
+"""
+
+
 def census_stats_selected(spark: SparkSession, tables: str) -> DataFrame:
     """Statistics for six districts, reading only their folders of a partitioned table."""
     by_area = store_by_area(_rows(spark, tables), scratch_path(spark, "census"))
@@ -170,3 +181,19 @@ CENSUS_PARTITION_REPLACE_SQL = f"""
     GROUP BY district, neighborhood, extract_month
     QUALIFY extract_month = max(extract_month) OVER (PARTITION BY district, neighborhood)
 """
+
+
+def census_extract_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """By how many residents each extract changed the neighbourhoods that it sent again."""
+    return census.extract_changes(census.clean(_lines(spark, tables)))
+
+
+CENSUS_EXTRACT_CHANGES_SQL = f"""
+    SELECT district, neighborhood, extract_month, {RESIDENTS_SQL} AS residents,
+           lag(extract_month) OVER area AS previous_month,
+           residents - lag(residents) OVER area AS change
+    FROM ({CENSUS_ROWS_SQL})
+    GROUP BY district, neighborhood, extract_month
+    WINDOW area AS (PARTITION BY district, neighborhood ORDER BY extract_month)
+    QUALIFY previous_month IS NOT NULL
+"""

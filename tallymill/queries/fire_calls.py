@@ -53,6 +53,22 @@ FIRE_TIMESTAMPS_SQL = f"""
 """
 
 
+def fire_time_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of the date and time texts are missing, cannot be read, or are valid."""
+    return fire_calls.time_audit(_calls(spark, tables))
+
+
+FIRE_TIME_AUDIT_SQL = f"""
+    SELECT field, count(*) FILTER (text IS NULL) AS n_missing,
+           count(text) FILTER (parsed IS NULL) AS n_invalid, count(parsed) AS n_valid
+    FROM (SELECT unnest(['call_date', 'watch_date', 'available_dt_tm']) AS field,
+                 unnest([call_date, watch_date, available_dt_tm]) AS text,
+                 unnest([incident_ts, watch_ts, available_ts]) AS parsed
+          FROM ({TIMED_CALLS_SQL}))
+    GROUP BY field
+"""
+
+
 def fire_top_types(spark: SparkSession, tables: str) -> DataFrame:
     """The ten most common call types."""
     return fire_calls.top_types(_calls(spark, tables))
@@ -74,6 +90,25 @@ FIRE_NEIGHBORHOOD_ZIP_SQL = """
 """
 
 
+def fire_neighborhood_zip_association(spark: SparkSession, tables: str) -> DataFrame:
+    """How strongly neighbourhood and postal code are associated, as chi-square and Cramér's V."""
+    return fire_calls.neighborhood_zip_association(_calls(spark, tables))
+
+
+FIRE_NEIGHBORHOOD_ZIP_ASSOCIATION_SQL = f"""
+    WITH cells AS (
+        SELECT neighborhood, zipcode, n AS seen,
+               sum(n) OVER (PARTITION BY neighborhood) * sum(n) OVER (PARTITION BY zipcode)
+                   / sum(n) OVER () AS expected
+        FROM ({FIRE_NEIGHBORHOOD_ZIP_SQL}) WHERE neighborhood IS NOT NULL AND zipcode IS NOT NULL)
+    SELECT sum(seen)::BIGINT AS n, count(DISTINCT neighborhood) AS n_neighborhoods,
+           count(DISTINCT zipcode) AS n_zipcodes,
+           sum((seen - expected) ** 2 / expected) + (n - sum(expected)) AS chi_square,
+           sqrt(chi_square / n / nullif(least(n_neighborhoods, n_zipcodes) - 1, 0)) AS cramers_v
+    FROM cells
+"""
+
+
 def fire_call_summary(spark: SparkSession, tables: str) -> DataFrame:
     """One row per call, with its units and its fastest and slowest response."""
     return fire_calls.call_summary(_calls(spark, tables))

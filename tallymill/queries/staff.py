@@ -2,44 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs.staff import relate_staff
 from tallymill.plans import staff
-from tallymill.sources.tables import read_table, table_path
-from tallymill.storage import scratch_path
-
-STAFF_AND_DEPARTMENTS_SQL = r"""
-    SELECT * FROM employees FULL JOIN departments
-        ON try_cast(regexp_extract(emp_dept_id, '^ *([+-]?\d+) *$', 1) AS BIGINT) = dept_id
-"""
+from tallymill.queries.staff_joins import IN_DEPARTMENT_SQL
+from tallymill.sources.tables import read_table
 
 
 def _employees(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "employees")
 
 
-def staff_join_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Employees related to departments and superiors by seven kinds of join."""
-    inputs = (table_path(tables, name) for name in ("employees", "departments"))
-    return relate_staff(spark, *inputs, scratch_path(spark, "staff"))
-
-
-STAFF_JOIN_REPORT_SQL = f"""
-    WITH pairs AS (SELECT emp_id, emp_name, emp_dept_id, dept_id, dept_name
-                   FROM ({STAFF_AND_DEPARTMENTS_SQL}))
-    SELECT 'full' AS join_kind, * FROM pairs
-    UNION ALL SELECT 'left', * FROM pairs WHERE emp_id IS NOT NULL
-    UNION ALL SELECT 'right', * FROM pairs WHERE dept_id IS NOT NULL
-    UNION ALL SELECT 'inner', * FROM pairs WHERE emp_id IS NOT NULL AND dept_id IS NOT NULL
-    UNION ALL BY NAME
-        SELECT if(dept_id IS NULL, 'anti', 'semi') AS join_kind, emp_id, emp_name, emp_dept_id
-        FROM pairs WHERE emp_id IS NOT NULL
-    UNION ALL BY NAME
-        SELECT 'self' AS join_kind, e.emp_id, e.emp_name, e.emp_dept_id,
-               s.emp_id AS superior_id, s.emp_name AS superior_name
-        FROM employees e JOIN employees s ON e.superior_emp_id = s.emp_id
-"""
-
-
 def staff_mean_by_name(spark: SparkSession, tables: str) -> DataFrame:
     """The mean salary of the people who share a name."""
     return staff.mean_salary_by_name(_employees(spark, tables))
@@ -59,7 +30,7 @@ def staff_department_payroll(spark: SparkSession, tables: str) -> DataFrame:
 STAFF_DEPARTMENT_PAYROLL_SQL = f"""
     SELECT dept_id, dept_name, count(emp_id) AS headcount,
            sum(nullif(salary, -1))::BIGINT AS payroll, avg(nullif(salary, -1)) AS avg_salary
-    FROM ({STAFF_AND_DEPARTMENTS_SQL}) GROUP BY ALL
+    FROM employees FULL JOIN departments ON {IN_DEPARTMENT_SQL} GROUP BY ALL
 """
 
 

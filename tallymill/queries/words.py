@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.words import count_document_lines
-from tallymill.operators.sizing import spread
 from tallymill.plans import words
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_for_parsing, read_table
 from tallymill.storage import scratch_path
 
 IS_TELLING_WORD_SQL = f"""
@@ -28,7 +27,7 @@ TEXT_LINE_COUNT_SQL = r"""
 
 def text_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """The ranked word frequencies of each language, without stop words."""
-    documents = spread(read_table(spark, tables, "documents"), "doc_id")
+    documents = read_for_parsing(spark, tables, "documents")
     return words.vocabulary(documents, words.default_stop_words(spark))
 
 

@@ -15,6 +15,8 @@ from tallymill.storage import exists
 # Spark pads part numbers to five digits; with more files, name order is no longer part order.
 _MAX_ORDERED_FILES = 100_000
 
+_WRITERS_PER_KEY = 4
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -115,12 +117,14 @@ def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[st
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring rows with equal keys together, so that a partitioned write makes few files.
 
-    Spark splits an oversized key over several tasks. A small input would be merged into a
-    single task that creates every folder in turn, so it is dealt out to all cores instead.
+    Every key is divided four ways, and Spark splits what is still too large for one task. It would
+    merge a small input into a single task that creates every folder in turn, so such an input is
+    dealt out to all cores instead.
     """
     if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return rows.hint("rebalance", *keys)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_KEY)
+    return salted.hint("rebalance", *keys, "_salt").drop("_salt")
 
 
 def store_sorted(rows: DataFrame, order: Sequence[Column], folder: str) -> DataFrame:

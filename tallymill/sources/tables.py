@@ -16,11 +16,6 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
-def read_line_table(
-    spark: SparkSession, tables: str, name: str, together: str = "line_no"
-) -> DataFrame:
-    """A table of ``file_name``, ``line_no`` and ``line`` that is about to be parsed.
-
-    A small table is first dealt out to all cores, keeping rows equal in ``together`` in one task.
-    """
-    return spread(read_table(spark, tables, name), together)
+def read_for_parsing(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A table of texts that take long to parse; a small one is first dealt out to all cores."""
+    return spread(read_table(spark, tables, name))

@@ -6,7 +6,10 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallymill.sources.lines import NUMBERED_LINE_COLUMNS
 
@@ -14,8 +17,10 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 
 
 def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame of literal rows with DDL ``columns``."""
-    return spark.createDataFrame(list(rows), columns)
+    """A DataFrame of literal rows with DDL ``columns``. Through Arrow, Spark knows its size."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def numbered(spark: SparkSession, lines: Iterable[str], file_name: str = "a.txt") -> DataFrame:
