@@ -9,5 +9,3 @@ The packages build on each other in this order:
 * ``jobs`` and ``streaming``: whole jobs, from input locations to an output folder.
 * ``queries``: the analyses bound to a folder of Parquet tables.
 """
-
-__version__ = "0.1.0"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
 
 
 def json_object(line: Column, members: Sequence[str]) -> Column:
@@ -17,15 +16,17 @@ def json_object(line: Column, members: Sequence[str]) -> Column:
     parsed as the first of two array elements: the second, which holds a hash of the line, is
     only found in its place if the line is exactly one complete value.
     """
+    seal_name = "_" * (1 + max(map(len, members)))
     element = T.StructType(
         [T.StructField(name, T.VariantType()) for name in members]
-        + [T.StructField(_SEAL, T.LongType())]
+        + [T.StructField(seal_name, T.LongType())]
     )
     seal = F.xxhash64(line)
-    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    second = F.concat(F.lit(f'{{"{seal_name}":'), seal.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit("["), line, F.lit(","), second, F.lit("]"))
     parsed = F.array(F.from_json(sealed, T.ArrayType(element), _STANDARD_JSON))
     checked = F.transform(
-        parsed, lambda pair: F.when(F.get(pair, 1)[_SEAL] == seal, F.get(pair, 0))
+        parsed, lambda pair: F.when(F.get(pair, 1)[seal_name] == seal, F.get(pair, 0))
     )
     return F.get(checked, 0)
 
@@ -34,8 +35,6 @@ def _type_names(data_type: T.DataType) -> str:
     """A pattern for the variant type names of the JSON values that fit ``data_type``."""
     if isinstance(data_type, T.ArrayType):
         return f"ARRAY<(VOID|{_type_names(data_type.elementType)})>"
-    if isinstance(data_type, T.StructType):
-        return "OBJECT<.*>"
     if isinstance(data_type, T.IntegralType):
         return "BIGINT"
     if isinstance(data_type, T.FractionalType):

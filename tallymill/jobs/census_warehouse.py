@@ -38,9 +38,8 @@ def build_census_warehouse(
 
     The database of an earlier run is dropped. The delivered files stay where they are.
     """
-    raw_text, clean_text, residents, by_area = (
-        f"{database}.{name}" for name in ("raw_text", "clean_text", "residents", "residents_by_area")
-    )
+    raw_text, clean_text = f"{database}.raw_text", f"{database}.clean_text"
+    residents, by_area = f"{database}.residents", f"{database}.residents_by_area"
 
     def read(table: str) -> DataFrame:
         return spark.table(catalog.identifier(table))

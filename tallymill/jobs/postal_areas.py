@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallymill.plans import postal_areas
+from tallymill.session import overridden
 from tallymill.sources.formats import JSON, read_files
 from tallymill.sources.lines import read_lines, read_numbered_lines
 from tallymill.sources.reports import save_report, save_reports
@@ -60,11 +61,15 @@ def load_area_lines(lines: DataFrame, output: str) -> DataFrame:
 def _inferred_schema(spark: SparkSession, path: str) -> StructType:
     """The members that Spark finds in the files, with the known ones kept to their proper types.
 
-    Left to inference, a single population of "n/a" would turn all populations into text.
+    Left to inference, a single population of "n/a" would turn all populations into text. Of names
+    that differ only in case, the first is kept, and nested objects are kept as JSON text.
     """
-    inferred = read_files(spark, path, JSON.having(columnNameOfCorruptRecord=_BROKEN_LINE)).schema
+    with overridden(spark, "spark.sql.caseSensitive", "true"):
+        found = read_files(spark, path, JSON.having(columnNameOfCorruptRecord=_BROKEN_LINE))
     members = {member.name: member for member in postal_areas.SCHEMA}
-    for member in inferred:
-        members.setdefault(member.name.lower(), member)
+    for member in found.schema:
+        is_nested = "struct<" in member.dataType.simpleString()
+        kept = StructField(member.name, StringType() if is_nested else member.dataType)
+        members.setdefault(member.name.lower(), kept)
     members.pop(_BROKEN_LINE, None)
     return StructType(list(members.values()))

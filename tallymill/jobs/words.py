@@ -23,7 +23,10 @@ def report_top_words(
 
     ``texts`` are plain text files or, if a ``text_column`` is named, a Parquet table.
     """
-    rows = spark.read.parquet(texts).select(text_column) if text_column else read_lines(spark, texts)
+    if text_column:
+        rows = spark.read.parquet(texts).select(text_column)
+    else:
+        rows = read_lines(spark, texts)
     top = words.top_words(
         spread(rows.toDF("text")),
         words.parse_stop_words(read_lines(spark, stop_words)),

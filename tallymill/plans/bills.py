@@ -14,8 +14,8 @@ def fingerprints(orders: DataFrame) -> DataFrame:
     capital A in it, so a bill without one stays readable: this finds copies and hides nothing.
     """
     bill = F.col("bill_raw_text")
-    is_even = F.col("order_id") % 2 == 0
-    hashed = F.when(is_even, repeated_md5(bill, occurrences(bill, "A"))).otherwise(F.sha2(bill, 256))
+    chained = repeated_md5(bill, occurrences(bill, "A"))
+    hashed = F.when(F.col("order_id") % 2 == 0, chained).otherwise(F.sha2(bill, 256))
     return orders.select("order_id", hashed.alias("hashed_bill"))
 
 

@@ -51,4 +51,6 @@ def _by_state_and_color(tallies: DataFrame) -> GroupedData:
 
 
 def _in_scopes(groups: DataFrame, scope: str, states: Sequence[str]) -> DataFrame:
-    return label_rows(groups, "scope", {scope: F.col("state_code").isin(*states), "all": F.lit(True)})
+    return label_rows(
+        groups, "scope", {scope: F.col("state_code").isin(*states), "all": F.lit(True)}
+    )

@@ -13,6 +13,6 @@ _SEASON_RATINGS = f"""
 
 
 def season_ratings(episodes: DataFrame) -> DataFrame:
-    """The mean ``rating`` per ``season`` in numeric order, ready to plot; asked through ``VIEW``."""
+    """The mean ``rating`` per ``season`` in numeric order. Offers the rows as ``VIEW``."""
     episodes.createOrReplaceTempView(VIEW)
     return episodes.sparkSession.sql(_SEASON_RATINGS)

@@ -81,7 +81,7 @@ def compare_teams(matches: DataFrame, teams: Sequence[str] = RIVALS) -> DataFram
 
 
 def season_records(matches: DataFrame) -> DataFrame:
-    """Each team's games, wins, draws, losses and goals per season, from the matches with a score."""
+    """Each team's games, wins, draws, losses and goals per season, from matches with a score."""
 
     def side(team: str, scored: str, conceded: str) -> Column:
         named = {"team": team, "scored": scored, "conceded": conceded}

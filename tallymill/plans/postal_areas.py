@@ -43,7 +43,7 @@ _POPULATION_REPORT = """
 
 
 def parse(lines: DataFrame, schema: T.StructType = SCHEMA) -> DataFrame:
-    """The areas among the lines: those that are one whole JSON object. Ill-typed values are null."""
+    """The lines that are one whole JSON object, as areas. An ill-typed value is null."""
     objects = _with_object(lines, schema).where(F.col("_object").isNotNull())
     return objects.select(
         *(member_value(F.col("_object")[m.name], m.dataType).alias(m.name) for m in schema)

@@ -33,13 +33,13 @@ def relate(
     def chosen(**conditions: Column) -> dict[str, Column]:
         return {kind: condition for kind, condition in conditions.items() if kind in kinds}
 
-    found, always = F.col("dept_id").isNotNull(), F.lit(True)
+    found, every = F.col("dept_id").isNotNull(), F.lit(True)
     parts = []
-    if labels := chosen(inner=found, left=always, right=found, full=always, semi=found, anti=~found):
+    if labels := chosen(inner=found, left=every, right=found, full=every, semi=found, anti=~found):
         labelled = label_rows(with_departments(employees, departments), "join_kind", labels)
         shown = {name: F.when(F.col("join_kind") != "semi", F.col(name)) for name in _DEPARTMENT}
         parts.append(labelled.withColumns(shown))
-    if labels := chosen(right=always, full=always):
+    if labels := chosen(right=every, full=every):
         parts.append(label_rows(without_staff(employees, departments), "join_kind", labels))
     if "self" in kinds:
         parts.append(with_superiors(employees).select(F.lit("self").alias("join_kind"), "*"))
@@ -74,7 +74,7 @@ def mean_salary_by_name(employees: DataFrame) -> DataFrame:
 
 
 def department_payroll(employees: DataFrame, departments: DataFrame) -> DataFrame:
-    """Headcount and payroll of every department, plus one row for all staff without a department."""
+    """Headcount and payroll of every department, plus one row for all unassigned staff."""
     claimed = employees.groupBy(_department_key().alias("_key")).agg(
         F.count("*").alias("headcount"),
         F.sum(_known_salary()).alias("payroll"),

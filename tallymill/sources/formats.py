@@ -105,7 +105,8 @@ def write_files(
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table in ``folder`` by the rows and return it as stored."""
     write_files(rows, folder, partition_by=partition_by)
-    return read_stored(rows.sparkSession, folder, rows.schema).select(*rows.columns)
+    stored = read_stored(rows.sparkSession, folder, rows.schema)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def overwrite_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:

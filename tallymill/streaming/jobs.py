@@ -20,7 +20,7 @@ def stream_word_counts(
     interval_seconds: float = BATCH_SECONDS,
     drain: bool = False,
 ) -> DataFrame:
-    """Count the words of each micro-batch of a text stream. Keeps ``batches``; returns their sum."""
+    """Count the words of each batch of a text stream. Keeps ``batches``; returns their sum."""
     lines = stream_lines(spark, source, kind, files_per_batch)
     word_count.start_word_count(lines, output, Pace(interval_seconds, drain)).awaitTermination()
     return word_count.word_totals(spark, output)

@@ -48,3 +48,9 @@ def either_size(request):
     """Run a test on the routes for small inputs and again on those for large ones."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    """A folder for a job's results that does not exist yet."""
+    return str(tmp_path / "output")

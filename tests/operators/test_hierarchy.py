@@ -73,6 +73,8 @@ def test_children_and_descendants(spark, either_size, shape):
 )
 def test_passes_grow_with_the_logarithm_of_the_depth(spark, monkeypatch, walk, far_end):
     stored, materialize = [], hierarchy.materialize
-    monkeypatch.setattr(hierarchy, "materialize", lambda rows: stored.append(1) or materialize(rows))
+    monkeypatch.setattr(
+        hierarchy, "materialize", lambda rows: stored.append(1) or materialize(rows)
+    )
     assert far_end in bag(walk(links_of(spark, chain(1, 1000, None))))
     assert len(stored) <= 13

@@ -45,7 +45,9 @@ def test_an_exact_rule_is_recovered_whatever_the_held_out_delays(spark, either_s
         call_type, sequence = choose(list(effects)), choose([None, 1, 2, 5])
         truth = 3 + effects[call_type] + 0.5 * (sequence or 0)
         day, delay = choose([(EARLY, truth)] * 4 + [(LATE, 1e6), (EARLY, math.inf), ("?", 1e6)])
-        features = {"call_type": call_type, delay_model.SEQUENCE: sequence, "final_priority": number % 2}
+        features = {
+            "call_type": call_type, delay_model.SEQUENCE: sequence, "final_priority": number % 2
+        }
         records.append({"row_id": str(truth), "call_date": day, "delay_minutes": delay, **features})
     rows = scored(spark, records).collect()
     assert len(rows) == len(records)
@@ -55,7 +57,9 @@ def test_an_exact_rule_is_recovered_whatever_the_held_out_delays(spark, either_s
 
 @pytest.mark.parametrize("delay", [0.0, 2.5])
 def test_one_training_row_predicts_its_delay_even_for_unseen_values(spark, delay):
-    records = [{"call_date": EARLY, "delay_minutes": delay}, {"call_date": LATE, "call_type": "New"}]
+    records = [
+        {"call_date": EARLY, "delay_minutes": delay}, {"call_date": LATE, "call_type": "New"}
+    ]
     predictions = scored(spark, records).select("in_training", "predicted_delay")
     assert bag(predictions) == bag([(True, delay), (False, delay)])
 

@@ -37,7 +37,9 @@ def test_the_profile_treats_empty_text_and_nan_as_missing(calls):
     types = ["Alarm", "Medical Incident", "medical incident"]
     timed = fire_calls.with_timestamps(calls)
     assert rows_of(fire_calls.profile(timed)) == [(types, 3, 2, 1, [2018, 2019], 5, 3.0, -3.0, 7.0)]
-    assert rows_of(fire_calls.profile(timed.limit(0))) == [([], 0, 0, 0, [], None, None, None, None)]
+    assert rows_of(fire_calls.profile(timed.limit(0))) == [
+        ([], 0, 0, 0, [], None, None, None, None)
+    ]
 
 
 def test_the_last_day_of_2018_falls_in_week_one(calls):

@@ -21,7 +21,9 @@ def played(spark):
 
 
 def test_short_lines_drop_out_and_only_the_last_field_is_trimmed(played):
-    shown = played.orderBy("line_no").select("matchday", "home_goals", "away_goals", "epoch_seconds")
+    shown = played.orderBy("line_no").select(
+        "matchday", "home_goals", "away_goals", "epoch_seconds"
+    )
     assert rows_of(shown) == [
         ("01", 1, 2, "1"),
         ("2", 2, 2, "2"),

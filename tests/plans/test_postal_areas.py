@@ -43,7 +43,7 @@ OUTCOMES = {
         '{"loc": [null, 1, -2.5, 3e2]}',
         '{"pop": -9223372036854775808, "note": {"pop": "many"}, "POP": "many"}',
         '{"pop": 1, "pop": 2}',
-        '{"_seal": "x", "pop": 2}',
+        '{"______": "x", "pop": 2}',
     ],
 }
 

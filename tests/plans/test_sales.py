@@ -58,7 +58,9 @@ def test_days_without_products_count_zero_exactly_and_in_the_estimate(orders):
 
 
 def test_a_missing_or_zero_target_gives_no_share(orders, sellers):
-    assert bag(sales.quota_share(orders, sellers)) == bag([(1, 0.0), (2, None), (3, None), (4, 0.5)])
+    assert bag(sales.quota_share(orders, sellers)) == bag(
+        [(1, 0.0), (2, None), (3, None), (4, 0.5)]
+    )
 
 
 def test_sellers_are_ranked_within_each_day(orders, sellers):
@@ -76,7 +78,12 @@ def test_every_catalogue_product_is_listed_once(orders, products):
 def test_orphaned_orders_say_what_is_wrong(orders, products, sellers, either_size):
     orphans = sales.orphaned_orders(orders, products, sellers)
     assert bag(orphans.drop("product_id", "seller_id")) == bag(
-        [(4, "unknown", "ok"), (5, "missing", "unknown"), (6, "missing", "missing"), (7, "missing", "ok")]
+        [
+            (4, "unknown", "ok"),
+            (5, "missing", "unknown"),
+            (6, "missing", "missing"),
+            (7, "missing", "ok"),
+        ]
     )
 
 
@@ -137,5 +144,7 @@ def test_fingerprints_and_their_duplicates(spark):
         (3, ""): hashlib.sha256(b"").hexdigest(),
     }
     orders = samples.orders(spark, "order_id bill_raw_text", list(expected))
-    assert bag(bills.fingerprints(orders)) == bag((key[0], value) for key, value in expected.items())
+    assert bag(bills.fingerprints(orders)) == bag(
+        (key[0], value) for key, value in expected.items()
+    )
     assert bag(bills.duplicates(orders)) == bag([(md5("A"), 2), (None, 2)])

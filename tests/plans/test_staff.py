@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tallymill.plans import staff
 from tests.support import bag, table
 
+COLUMNS = "emp_id BIGINT, emp_name STRING, superior_emp_id BIGINT, emp_dept_id STRING, salary INT"
+
 
 @pytest.fixture
 def employees(spark):
-    columns = "emp_id BIGINT, emp_name STRING, superior_emp_id BIGINT, emp_dept_id STRING, salary INT"
     rows = [
         (1, "Kim", -1, "10", 20),
         (2, "Kim", 1, " 010 ", 25),
@@ -18,7 +19,7 @@ def employees(spark):
         (5, None, 77, "10.0", None),
         (6, "Lee", None, None, 4),
     ]
-    return table(spark, columns, rows)
+    return table(spark, COLUMNS, rows)
 
 
 @pytest.fixture

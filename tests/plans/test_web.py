@@ -49,7 +49,9 @@ def test_null_empty_and_guest_are_separate_users(log_lines):
 
 
 def test_addresses_are_sorted_and_keep_their_counts(log_lines):
-    by_user = {user: (ips, requests) for user, ips, requests in rows_of(web.addresses_by_user(log_lines))}
+    by_user = {
+        user: (ips, requests) for user, ips, requests in rows_of(web.addresses_by_user(log_lines))
+    }
     assert by_user["7"] == (["a", "b"], [1, 2])
     assert by_user[None] == (["", "short.html"], [1, 1])
 

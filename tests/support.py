@@ -65,7 +65,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
     """Check names, types and rows against DuckDB's answer to ``sql`` over the same tables."""
     with open_tables(folder) as connection:
         answer = connection.sql(sql)
-        columns = [(name, _spark_type(str(kind))) for name, kind in zip(answer.columns, answer.types)]
+        columns = [
+            (name, _spark_type(str(kind))) for name, kind in zip(answer.columns, answer.types)
+        ]
         expected = answer.fetchall()
     assert result.dtypes == columns
     actual = rows_of(result)
