@@ -63,6 +63,7 @@ COMMANDS = (
     web.report_account_activity,
     accounts.merge_account_files,
     words.report_top_words,
+    words.count_file_lines,
     sales.report_sales,
     sales.export_sorted_orders,
     census.report_census,

@@ -6,7 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def json_object(line: Column, members: Sequence[str]) -> Column:
@@ -14,21 +18,25 @@ def json_object(line: Column, members: Sequence[str]) -> Column:
 
     Spark's parser stops after the first value and ignores what follows. The line is therefore
     parsed as the first of two array elements: the second, which holds a hash of the line, is
-    only found in its place if the line is exactly one complete value.
+    only found in its place if the line is exactly one value. The parser also reads on past some
+    errors inside a member, which only its corrupt-record column gives away.
     """
-    seal_name = "_" * (1 + max(map(len, members)))
-    element = T.StructType(
-        [T.StructField(name, T.VariantType()) for name in members]
-        + [T.StructField(seal_name, T.LongType())]
+    seal_name, seal = "_" * (1 + max(map(len, members))), F.xxhash64(line)
+    element = T.StructType([T.StructField(name, T.VariantType()) for name in members])
+    envelope = (
+        T.StructType()
+        .add("pair", T.ArrayType(element.add(seal_name, T.LongType())))
+        .add("corrupt", T.StringType())
     )
-    seal = F.xxhash64(line)
     second = F.concat(F.lit(f'{{"{seal_name}":'), seal.cast("string"), F.lit("}"))
-    sealed = F.concat(F.lit("["), line, F.lit(","), second, F.lit("]"))
-    parsed = F.array(F.from_json(sealed, T.ArrayType(element), _STANDARD_JSON))
-    checked = F.transform(
-        parsed, lambda pair: F.when(F.get(pair, 1)[seal_name] == seal, F.get(pair, 0))
-    )
-    return F.get(checked, 0)
+    sealed = F.concat(F.lit('{"pair":['), line, F.lit(","), second, F.lit("]}"))
+
+    def unseal(parsed: Column) -> Column:
+        is_whole = parsed["corrupt"].isNull() & (F.get(parsed["pair"], 1)[seal_name] == seal)
+        return F.when(is_whole, F.get(parsed["pair"], 0))
+
+    # Passing it through a lambda lets one parse serve all three uses.
+    return F.get(F.transform(F.array(F.from_json(sealed, envelope, _STRICT)), unseal), 0)
 
 
 def _type_names(data_type: T.DataType) -> str:

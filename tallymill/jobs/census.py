@@ -34,11 +34,9 @@ def report_census(
 
     The folders are nested by district and neighbourhood. The reports are ``totals``, which is
     returned, ``neighborhoods``, ``rows_with_total`` and ``age_pivot_share`` for ``districts``.
-    The input is cleaned and clustered once, and held in the cache only while the job runs.
+    The input is cleaned once, and held in the cache only while the job runs.
     """
-    cleaned = census.clean(read_numbered_lines(spark, extracts))
-    with cached(clustered(cleaned, census.AREA)) as rows:
-        fields = rows.select(*census.FIELDS)
+    with cached(census.clean(read_numbered_lines(spark, extracts))) as rows:
 
         def write_reports() -> dict[str, DataFrame]:
             reports = {
@@ -49,15 +47,13 @@ def report_census(
             }
             return save_reports(output, reports)
 
-        reports, *_ = run_together(
-            spark,
-            [
-                write_reports,
-                lambda: write_files(fields, child(output, "csv"), CSV, partition_by=census.AREA),
-                lambda: write_files(fields, child(output, "parquet"), partition_by=census.AREA),
-            ],
-        )
-    return in_written_order(reports["totals"])
+        def write_folders() -> None:
+            # The Parquet files are already divided by area, so the CSV copy needs no shuffle.
+            by_area = store_by_area(rows, child(output, "parquet"))
+            write_files(by_area, child(output, "csv"), CSV, partition_by=census.AREA)
+
+        stored, _ = run_together(spark, [write_reports, write_folders])
+    return in_written_order(stored["totals"])
 
 
 def store_by_area(rows: DataFrame, folder: str) -> DataFrame:

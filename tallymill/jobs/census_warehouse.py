@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallymill.plans import census
 from tallymill.sources import catalog
+from tallymill.sources.formats import CSV
 
-_TEXT_TABLE = census.RAW_FORMAT.having(header=False)
+_TEXT_TABLE = CSV.having(sep=";", header=False)
 
 _DISTRICT_TOTALS = """
     SELECT district, neighborhood,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.plans import bills, sales, seller_ranking
 from tallymill.sources.formats import store_sorted
 from tallymill.sources.reports import save_reports
-from tallymill.storage import child
+from tallymill.storage import child, materialize
 
 
 def report_sales(
@@ -13,12 +13,13 @@ def report_sales(
 ) -> DataFrame:
     """Write the sales ``overview`` and five detailed reports; ``product_id`` gets its own."""
     order_rows, product_rows, seller_rows = map(spark.read.parquet, (orders, products, sellers))
+    pairs = materialize(seller_ranking.seller_pairs(order_rows))
     reports = {
         "overview": sales.overview(order_rows, product_rows, seller_rows),
         "daily_products": sales.daily_products(order_rows),
         "quota_share": sales.quota_share(order_rows, seller_rows),
-        "second_and_least": seller_ranking.second_and_least(order_rows),
-        "second_and_least_product": seller_ranking.second_and_least_of(order_rows, product_id),
+        "second_and_least": seller_ranking.of_two_sellers(pairs),
+        "second_and_least_product": seller_ranking.of_product(pairs, product_id),
         "bill_duplicates": bills.duplicates(order_rows),
     }
     return save_reports(output, reports)["overview"]

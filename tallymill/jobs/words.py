@@ -1,12 +1,13 @@
 """Jobs on text collections."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import sum_or_zero
 from tallymill.operators.sizing import spread
 from tallymill.plans import words
 from tallymill.sources.formats import in_written_order
-from tallymill.sources.lines import read_lines
+from tallymill.sources.lines import read_lines, source_file_name
 from tallymill.sources.reports import save_report
 
 
@@ -36,8 +37,18 @@ def report_top_words(
     return in_written_order(save_report(output, "top_words", top))
 
 
+def count_file_lines(spark: SparkSession, texts: str, output: str) -> DataFrame:
+    """Count the lines of each text file that has any. Writes ``line_counts`` and ``total``."""
+    per_file = spark.read.text(texts).groupBy(source_file_name().alias("file_name"))
+    return _save_line_counts(per_file.agg(F.count("*").alias("n_lines")), output)
+
+
 def count_document_lines(documents: DataFrame, output: str) -> DataFrame:
     """Save each document's number of lines as ``line_counts``, and their sum as ``total``."""
-    counts = save_report(output, "line_counts", words.line_counts(documents))
-    save_report(output, "total", counts.agg(sum_or_zero("n_lines").alias("n_lines")))
-    return counts
+    return _save_line_counts(words.line_counts(documents), output)
+
+
+def _save_line_counts(counts: DataFrame, output: str) -> DataFrame:
+    stored = save_report(output, "line_counts", counts)
+    save_report(output, "total", stored.agg(sum_or_zero("n_lines").alias("n_lines")))
+    return stored

@@ -6,7 +6,7 @@ target's pointer, so a depth of d takes about log2(d) passes. Only nodes with ch
 in the passes, each pass is stored in scratch space, and no ancestor-descendant pairs are listed.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import or_zero
@@ -124,7 +124,6 @@ def _hand_counts_up(state: DataFrame) -> DataFrame:
 
 
 def _store_pass(state: DataFrame, go_on: Column) -> tuple[DataFrame, bool]:
-    """Store the state without ``changed``, evaluating the aggregate ``go_on`` on the way."""
-    seen = Observation()
-    stored = materialize(state.observe(seen, go_on.alias("go_on")).drop("changed"))
-    return stored, bool(seen.get.get("go_on"))
+    """Store the state; return it without ``changed``, and the value of the aggregate ``go_on``."""
+    stored = materialize(state)
+    return stored.drop("changed"), bool(stored.agg(go_on).first()[0])

@@ -11,6 +11,9 @@ _MERGE_LANES = 512
 # A frequent-items sketch of m entries miscounts by at most 3.5 / m of all rows.
 _ITEM_ERROR_FACTOR = 3.5
 
+# A HyperLogLog sketch of 2^14 buckets has a standard error of 0.8%.
+_DISTINCT_SKETCH_BITS = 14
+
 # A KLL sketch of this size misplaces a rank by under 0.02% of the rows, at 99% confidence.
 _QUANTILE_SKETCH_SIZE = 16_000
 
@@ -49,6 +52,16 @@ def frequent_items(rows: DataFrame, item: Column, share: float, error: float) ->
     )
 
 
+def distinct_sketches(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the exact number ``n`` of rows and a HyperLogLog ``sketch`` of their values."""
+    lanes = _in_lanes(rows.select(*keys, value), keys).agg(
+        F.hll_sketch_agg(value, _DISTINCT_SKETCH_BITS).alias("sketch"), F.count("*").alias("n")
+    )
+    return lanes.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.hll_union_agg("sketch").alias("sketch")
+    )
+
+
 def float_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:

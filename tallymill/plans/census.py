@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import or_zero, to_integer
-from tallymill.functions.text import empty_to_null, is_blank
+from tallymill.functions.text import is_blank
 from tallymill.operators.columns import with_computed
 from tallymill.operators.joins import lookup
 from tallymill.operators.sizing import materialize_if_large
@@ -33,7 +33,9 @@ COUNTS = ("native_men", "native_women", "foreign_men", "foreign_women")
 
 RAW_COLUMNS = ", ".join(f"{name} STRING" for name in FIELDS)
 TYPED_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in FIELDS.items())
-RAW_FORMAT = CSV.having(sep=";")
+
+# Leading spaces are skipped so that a quote behind them still opens a quoted field.
+RAW_FORMAT = CSV.having(sep=";", ignoreLeadingWhiteSpace=True)
 
 # A line in perfect form: twelve quoted fields, of which the counts may be empty.
 _CODE, _NAME, _COUNT = '"([0-9]{1,9})"', '"([^"]*)"', '"([0-9]{0,9})"'
@@ -58,11 +60,8 @@ def typed(raw: DataFrame, columns: Mapping[str, str] = FIELDS) -> DataFrame:
     """Trim and convert raw text fields. Blanks and non-numbers are null, except counts: zero."""
     converted = {}
     for name, kind in columns.items():
-        text = F.trim(name)
-        if kind in ("int", "bigint"):
-            value = to_integer(text, kind)
-        else:
-            value = empty_to_null(text).try_cast(kind)
+        is_integer = kind in ("int", "bigint")
+        value = to_integer(F.trim(name), kind) if is_integer else _text(name).try_cast(kind)
         converted[name] = or_zero(value) if name in COUNTS else value
     return raw.withColumns(converted)
 
@@ -95,7 +94,7 @@ def blank_audit(lines: DataFrame) -> DataFrame:
     raw = split_fields(lines)
     tallies = []
     for number, (name, kind) in enumerate(FIELDS.items()):
-        filled = F.count_if(~is_blank(F.col(name)))
+        filled = F.count(_text(name))
         valid = filled if kind == "string" else F.count(to_integer(F.trim(name), kind))
         tallies.append(
             F.struct(
@@ -147,8 +146,9 @@ def rows_with_total(census: DataFrame, count: str = "native_men") -> DataFrame:
 
     The totals are joined back. A window would give the same, but sort a neighbourhood in one task.
     """
-    named = census.dropna(subset=list(AREA))
-    rows = materialize_if_large(named.select("file_name", "line_no", *AREA, count))
+    rows = census.dropna(subset=list(AREA)).select("file_name", "line_no", *AREA, count)
+    if not census.is_cached:
+        rows = materialize_if_large(rows)
     area_totals = rows.groupBy(*AREA).agg(F.sum(count).alias("total"))
     return lookup(rows, area_totals, AREA, measure=True)
 
@@ -212,6 +212,12 @@ def foreign_share(census: DataFrame) -> DataFrame:
     )
 
 
+def _text(name: str) -> Column:
+    """A raw field trimmed; null if it is blank, or just the opening quote of a cut line."""
+    text = F.trim(name)
+    return F.when(~text.isin("", '"'), text)
+
+
 def _people(counts: Sequence[str]) -> Column:
     return sum(F.sum(count) for count in counts)
 

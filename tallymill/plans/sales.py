@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numeric import or_zero, sum_or_zero
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import dense_ranks_in_large_groups
-
-# A HyperLogLog sketch of 2^14 buckets has a standard error of 0.8%.
-_DISTINCT_SKETCH_BITS = 14
+from tallymill.operators.sketches import distinct_sketches
 
 
 def overview(orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -60,10 +58,7 @@ def daily_products_estimate(orders: DataFrame) -> DataFrame:
 
     Only one small sketch per task and day is shuffled; the overall figure is their union.
     """
-    days = orders.groupBy("sale_date").agg(
-        F.count("*").alias("n_orders"),
-        F.hll_sketch_agg("product_id", _DISTINCT_SKETCH_BITS).alias("sketch"),
-    )
+    days = distinct_sketches(orders, ["sale_date"], "product_id").withColumnRenamed("n", "n_orders")
     whole = days.agg(
         sum_or_zero("n_orders").alias("n_orders"), F.hll_union_agg("sketch").alias("sketch")
     )

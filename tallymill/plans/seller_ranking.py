@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_in_blocks
 from tallymill.operators.ranking import dense_ranks, dense_ranks_in_large_groups
+from tallymill.operators.sizing import is_small
 from tallymill.operators.skew import route_by_group_size
 from tallymill.storage import materialize
 
@@ -21,23 +22,31 @@ def seller_ranks(orders: DataFrame) -> DataFrame:
     return route_by_group_size(orders, _PRODUCT, _rank_few_sellers, _rank_many_sellers)
 
 
-def second_and_least(orders: DataFrame) -> DataFrame:
-    """Pair each product's second-best sellers with its weakest, where they are different sellers.
+def seller_pairs(orders: DataFrame) -> DataFrame:
+    """Each product's second-best sellers paired with its weakest; ties give every combination.
 
-    Tied sellers give every combination. Pairs with a null id are left out. Sorted by product.
+    A pair may name the same seller twice, or the null seller. Orders without a product have none.
     """
-    pairs = _pairs(orders.where(F.col("product_id").isNotNull()))
+    of_products = orders.where(F.col("product_id").isNotNull())
+    return route_by_group_size(of_products, _PRODUCT, _pair_few_sellers, _pair_many_sellers)
+
+
+def of_two_sellers(pairs: DataFrame) -> DataFrame:
+    """The pairs of two different, known sellers, sorted by product."""
     different = pairs.where(F.col("second_seller_id") != F.col("least_seller_id"))
-    return different.orderBy(*different.columns)
+    return different.orderBy(*pairs.columns)
 
 
-def second_and_least_of(orders: DataFrame, product_id: int) -> DataFrame:
-    """The pairs of one product, also those that name one seller twice or the null seller."""
-    return _pairs(orders.where(F.col("product_id") == product_id))
+def of_product(rows: DataFrame, product_id: int) -> DataFrame:
+    """The orders or pairs of one product."""
+    return rows.where(F.col("product_id") == product_id)
 
 
-def _pairs(orders: DataFrame) -> DataFrame:
-    return route_by_group_size(orders, _PRODUCT, _pair_few_sellers, _pair_many_sellers)
+def second_and_least(orders: DataFrame) -> DataFrame:
+    """The sorted pairs of two different sellers, straight from the orders."""
+    # A sort reads its input twice, first to choose its ranges.
+    pairs = seller_pairs(orders)
+    return of_two_sellers(pairs if is_small(orders) else materialize(pairs))
 
 
 def _totals(orders: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Word frequencies and line counts of a text collection."""
 
+import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import fields, line_count, runs_of
@@ -41,7 +42,7 @@ def count_words(
         .agg(F.count("*").alias("n"))
     )
     words = pieces.withColumn("word", F.explode(runs_of(F.col("piece"), characters)))
-    word = F.lower("word") if lower_case else F.col("word")
+    word = _lower_case(F.col("word"), characters) if lower_case else F.col("word")
     return words.groupBy(*by, word.alias("word")).agg(F.sum("n").alias("n"))
 
 
@@ -65,5 +66,12 @@ def line_counts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", line_count(F.col("text")).alias("n_lines"))
 
 
+def _lower_case(word: Column, characters: str) -> Column:
+    # Spark's lower() first spends seconds in every executor on building its Unicode tables.
+    if characters == ASCII_LETTERS:
+        return F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.lower(word)
+
+
 def _telling(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
     return counts.where(F.length("word") > 1).join(stop_words, "word", "left_anti")

@@ -9,7 +9,7 @@ from tallymill.storage import scratch_path
 
 CENSUS_FIELDS_SQL = r"""
     SELECT file_name, line_no, extract_month,
-           list_transform(regexp_extract_all(';' || line, ';((?:"[^"]*"|[^;"])*)', 1),
+           list_transform(regexp_extract_all(';' || line, ';((?:"[^"]*"?|[^;"])*)', 1),
                           lambda raw: nullif(trim(replace(raw, '"', ''), ' '), '')) AS texts,
            list_transform(texts,
                           lambda t: try_cast(regexp_extract(t, '^[+-]?\d+$') AS INT)) AS numbers

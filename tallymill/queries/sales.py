@@ -157,7 +157,7 @@ SALES_SECOND_AND_LEAST_SQL = f"""
 
 def sales_second_and_least_product(spark: SparkSession, tables: str) -> DataFrame:
     """The second-best and the weakest sellers of product 0."""
-    return seller_ranking.second_and_least_of(_orders(spark, tables), product_id=0)
+    return seller_ranking.seller_pairs(seller_ranking.of_product(_orders(spark, tables), 0))
 
 
 SALES_SECOND_AND_LEAST_PRODUCT_SQL = f"SELECT * FROM ({SELLER_PAIRS_SQL}) WHERE product_id = 0"

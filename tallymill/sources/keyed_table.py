@@ -50,7 +50,7 @@ class KeyedTable:
         self._schema = schema
         self._combine = combine
         self._rewrite_below_bytes = rewrite_below_bytes
-        self._made: list[_Version] = []
+        self._made: dict[int, storage.OwnFolder] = {}
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -77,10 +77,9 @@ class KeyedTable:
         is_snapshot = self._snapshot_is_due(versions)
         if is_snapshot and versions:
             rows = self._load(rows.sparkSession, versions).unionByName(rows)
-        name = storage.unique_name(f"{number:010d}_{'snapshot' if is_snapshot else 'changes'}")
-        made = _Version(number, is_snapshot, storage.child(self._folder, name))
-        write_files(self._combine(rows), made.folder, _MARKED_PARQUET, mode="errorifexists")
-        self._made.append(made)
+        label = f"{number:010d}_{'snapshot' if is_snapshot else 'changes'}"
+        made = self._made[number] = storage.OwnFolder(self._spark, self._folder, label)
+        write_files(self._combine(rows), made.path, _MARKED_PARQUET, mode="append")
         if is_snapshot and versions:
             self._discard_own_versions(before=versions[0].number)
 
@@ -109,5 +108,5 @@ class KeyedTable:
 
         The state just replaced stays, since a reader may still be at work on it.
         """
-        while self._made[0].number < before:
-            storage.remove_own_folder(self._spark, self._made.pop(0).folder)
+        for number in [number for number in self._made if number < before]:
+            self._made.pop(number).remove()

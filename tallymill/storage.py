@@ -51,10 +51,21 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
-def remove_own_folder(spark: SparkSession, made: str) -> None:
-    """Remove a uniquely named folder that the caller has itself written in this run."""
-    file_system, located = _locate(spark, made)
-    file_system.delete(located, True)
+class OwnFolder:
+    """A new, uniquely named folder of this run, and so one that this run may remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = child(parent, unique_name(label))
+        self._file_system, self._located = _locate(spark, self.path)
+        self._file_system.mkdirs(self._located)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._located, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application exits."""
+        self._file_system.deleteOnExit(self._located)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -76,11 +87,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     That new folder, and nothing else, is removed when the application exits. A local session
     without the setting gets a temporary folder; a cluster without it is an error.
     """
-    made = child(_checkpoint_folder(spark), unique_name("tallymill"))
-    file_system, located = _locate(spark, made)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return child(made, label)
+    folder = OwnFolder(spark, _checkpoint_folder(spark), "tallymill")
+    folder.remove_at_exit()
+    return child(folder.path, label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def test_one_field_ends_at_the_next_separator(spark):
 
 def test_capture_groups_are_taken_verbatim(spark):
     cases = {r"$1\x=é rest": [r"$1\x", "é"], "k=": ["k", ""], "no pair": ["", ""], "": ["", ""]}
-    assert evaluate(spark, lambda line: text.capture_groups(line, r"(\S+)=(\S*)", 2), cases) == cases
+    pattern = r"(\S+)=(\S*)"
+    assert evaluate(spark, lambda line: text.capture_groups(line, pattern, 2), cases) == cases
 
 
 def test_lines_end_at_line_feeds_and_carriage_returns_only(spark):

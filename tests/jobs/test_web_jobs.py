@@ -93,3 +93,7 @@ def test_document_lines_are_counted_each_and_in_total(spark, output):
     documents = table(spark, "doc_id BIGINT, text STRING", [(1, "a\n\nb"), (2, None), (3, "c\n")])
     assert bag(words.count_document_lines(documents, output)) == bag([(1, 3), (2, 0), (3, 1)])
     assert rows_of(spark.read.parquet(f"{output}/total")) == [(4,)]
+
+
+def test_file_lines_are_counted_with_the_blank_ones(spark, logs, output):
+    assert bag(words.count_file_lines(spark, logs, output)) == bag([("1.log", 3), ("2.log", 2)])

@@ -10,7 +10,7 @@ DIRTY = [
     CENSUS_HEADER,
     census_line("PEÑA; ALTA", "LOS  OLMOS", "007", ("", " 5", "n/d", "3000000000")),
     '2;" SUR ";201;"   ";1;2001;1;45+;1;;-3;4;"rev"',
-    '"3";"ESTE"',
+    ' "3" ; "ESTE";"',
     "",
     "   ",
 ]

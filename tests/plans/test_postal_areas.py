@@ -22,6 +22,7 @@ OUTCOMES = {
         '{"pop": NaN}',
         '{"pop": 05}',
         '{"note": [1,}',
+        '{"loc": [1.5 1, 2.5], "pop": 5}',
     ],
     "bad_type": [
         '{"pop": "n/a"}',

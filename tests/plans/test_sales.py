@@ -126,7 +126,8 @@ def test_ties_give_every_pair_of_different_sellers_by_product(contested, either_
 
 @pytest.mark.parametrize("product, pairs", [(2, []), (3, [(3, 11, 11)]), (6, [(6, None, 12)])])
 def test_one_products_pairs_keep_equal_and_null_sellers(contested, either_size, product, pairs):
-    assert rows_of(seller_ranking.second_and_least_of(contested, product)) == pairs
+    orders = seller_ranking.of_product(contested, product)
+    assert rows_of(seller_ranking.seller_pairs(orders)) == pairs
 
 
 def test_fingerprints_and_their_duplicates(spark):
