@@ -83,7 +83,7 @@ COMMANDS = (
     candy.build_candy_catalog,
     media.enrich_posts,
     media.rate_seasons,
-    exchange.convert_orders,
+    exchange.convert_dataset,
     exchange.exchange_as_avro,
     exchange.import_table,
     streams.stream_word_counts,

@@ -5,10 +5,13 @@ product id are copies of each other. Orders are summed per key before they meet
 a product or seller with most of the orders weighs no more than any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import or_zero, sum_or_zero
+from tallymill.functions.text import empty_to_null
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import dense_ranks_in_large_groups
 from tallymill.operators.sketches import distinct_sketches
@@ -123,6 +126,16 @@ def orphaned_orders(orders: DataFrame, products: DataFrame, sellers: DataFrame)
     )
 
 
+def control_totals(orders: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Figures that a faithful copy of the orders shares: rows, pieces, bill lengths and bills."""
+    return orders.groupBy(*by).agg(
+        F.count("*").alias("n_rows"),
+        sum_or_zero("num_pieces_sold").alias("pieces"),
+        sum_or_zero(F.length("bill_raw_text")).alias("bill_chars"),
+        F.count_distinct(empty_to_null(F.col("bill_raw_text"))).alias("n_bills"),
+    )
+
+
 def export_order() -> list[Column]:
     """The sort order of an order export: the largest orders first, then by date and id."""
     return [F.desc_nulls_last("num_pieces_sold"), F.asc_nulls_first("sale_date"), F.asc("order_id")]

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs.exchange import convert_orders, exchange_as_avro
+from tallymill.jobs.exchange import convert_dataset, exchange_as_avro
+from tallymill.plans.sales import control_totals
 from tallymill.sources.tables import table_path
 from tallymill.storage import scratch_path, unique_name
 
@@ -10,7 +11,8 @@ from tallymill.storage import scratch_path, unique_name
 def format_conversion(spark: SparkSession, tables: str) -> DataFrame:
     """Control totals of the orders after conversion to Parquet, JSON and CSV."""
     orders, output = table_path(tables, "shop_orders"), scratch_path(spark, "formats")
-    return convert_orders(spark, orders, output, database=unique_name("converted"))
+    copies = convert_dataset(spark, orders, output, database=unique_name("converted"))
+    return control_totals(copies, ["file_format", "sale_date"])
 
 
 FORMAT_CONVERSION_SQL = """

@@ -10,13 +10,19 @@ from pyspark.sql.types import StructType
 from tallymill.operators.ranking import number_across_chunks
 from tallymill.operators.sizing import is_small
 from tallymill.session import shuffle_partitions
-from tallymill.storage import exists
+from tallymill.storage import child, exists, list_names
 
 # Spark pads part numbers to five digits; with more files, name order is no longer part order.
 _MAX_ORDERED_FILES = 100_000
 
 _WRITERS_PER_KEY = 4
 
+# Whatever the session says, an overwrite replaces the whole folder and a finished one is marked.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -96,12 +102,25 @@ def write_files(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
 ) -> None:
-    """Write the rows as they are partitioned, in nested folders if ``partition_by`` is given."""
-    options = {"partitionOverwriteMode": "static", **file_format.options}
+    """Write the rows as they are partitioned, in nested folders if ``partition_by`` is given.
+
+    Raises:
+        ValueError: overwriting would wipe out files that are not the output of an earlier write,
+            as when a job's output folder is mistakenly the parent of its input.
+    """
+    options = {**_WRITE_OPTIONS, **file_format.options}
+    wipes_folder = mode == "overwrite" and options["partitionOverwriteMode"] == "static"
+    if wipes_folder and _holds_other_files(rows.sparkSession, folder):
+        raise ValueError(f"{folder} holds files that no earlier run wrote; choose another output.")
     writer = rows.write.format(file_format.source).options(**options).mode(mode)
     (writer.partitionBy(*partition_by) if partition_by else writer).save(folder)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder has run to its end."""
+    return exists(spark, child(folder, "_SUCCESS"))
+
+
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table in ``folder`` by the rows and return it as stored."""
     write_files(rows, folder, partition_by=partition_by)
@@ -148,3 +167,11 @@ def store_sorted(rows: DataFrame, order: Sequence[Column], folder: str) -> DataF
 def in_written_order(stored: DataFrame) -> DataFrame:
     """A table from ``store`` in the order it was written in; Spark reads large files first."""
     return stored.orderBy("_metadata.file_name", "_metadata.row_index")
+
+
+def _holds_other_files(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has anything but the parts, partitions and markers that Spark writes."""
+    if is_complete(spark, folder):
+        return False
+    names = list_names(spark, folder)
+    return any(not name.startswith(("part-", "_", ".")) and "=" not in name for name in names)

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymill import storage
-from tallymill.sources.formats import PARQUET, write_files
+from tallymill.sources.formats import is_complete, write_files
 
 _VERSION_NAME = re.compile(r"(\d+)_(snapshot|changes)_\w+")
-_MARKED_PARQUET = PARQUET.having(**{"mapreduce.fileoutputcommitter.marksuccessfuljobs": True})
 _MAX_PENDING_CHANGES = 100
 _MAX_PENDING_SHARE = 0.25
 
@@ -79,7 +78,7 @@ class KeyedTable:
             rows = self._load(rows.sparkSession, versions).unionByName(rows)
         label = f"{number:010d}_{'snapshot' if is_snapshot else 'changes'}"
         made = self._made[number] = storage.OwnFolder(self._spark, self._folder, label)
-        write_files(self._combine(rows), made.path, _MARKED_PARQUET, mode="append")
+        write_files(self._combine(rows), made.path, mode="append")
         if is_snapshot and versions:
             self._discard_own_versions(before=versions[0].number)
 
@@ -88,7 +87,7 @@ class KeyedTable:
         versions: list[_Version] = []
         for name in reversed(storage.list_names(self._spark, self._folder)):
             parts, folder = _VERSION_NAME.fullmatch(name), storage.child(self._folder, name)
-            if parts and storage.exists(self._spark, storage.child(folder, "_SUCCESS")):
+            if parts and is_complete(self._spark, folder):
                 versions.insert(0, _Version(int(parts[1]), parts[2] == "snapshot", folder))
                 if versions[0].is_snapshot:
                     break

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallymill.jobs import candy, exchange, matches, media, postal_areas, sales
+from tallymill.plans.sales import control_totals
 from tallymill.queries import sales as sales_queries
 from tallymill.sources.formats import write_files
 from tests import samples
@@ -143,14 +144,21 @@ def awkward_orders(spark, tmp_path):
 
 def test_orders_survive_every_format_view_and_the_table(spark, tmp_path, awkward_orders, output):
     for _ in range(2):
-        totals = exchange.convert_orders(spark, str(tmp_path / "orders"), output)
+        copies = exchange.convert_dataset(spark, str(tmp_path / "orders"), output)
+    totals = control_totals(copies, ["file_format", "sale_date"])
     assert bag(totals.drop("file_format")) == {(date(2024, 1, 1), 4, 0, 22, 1): 3}
     for view in ("converted_parquet", "converted_json"):
         assert bag(spark.table(view)) == bag(awkward_orders)
-    for from_csv in ("converted_csv", "converted.orders"):
+    for from_csv in ("converted_csv", "converted.records"):
         assert bag(spark.table(from_csv)) == bag(awkward_orders.replace("", None))
 
 
+def test_a_csv_dataset_is_converted_with_its_inferred_types(spark, tallies, output):
+    copies = exchange.convert_dataset(spark, f"{tallies}/*.csv", output, source_format="csv")
+    assert dict(copies.dtypes)["candy_count"] == "int"
+    assert list(bag(copies.drop("file_format")).values()) == [3] * 5
+
+
 def test_avro_files_view_and_table_hold_the_same_rows(spark, tmp_path, awkward_orders, output):
     for _ in range(2):
         from_files = exchange.exchange_as_avro(spark, str(tmp_path / "orders"), output)

@@ -60,6 +60,15 @@ def test_inferred_types_can_be_brought_in_line(spark, tmp_path):
     assert rows_of(typed) == [("7", 1, 0.5), ("8", None, 1.0)]
 
 
+def test_only_the_output_of_an_earlier_write_is_overwritten(spark, tmp_path):
+    write_lines(tmp_path / "stopped" / "part-00000", ["half a result"])
+    assert formats.store(spark.range(2), str(tmp_path / "stopped")).count() == 2
+    delivered = write_lines(tmp_path / "delivered" / "areas.json", ["{}"])
+    with pytest.raises(ValueError, match="no earlier run wrote"):
+        formats.store(spark.range(2), delivered)
+    assert (tmp_path / "delivered" / "areas.json").exists()
+
+
 def test_partition_values_come_back_exactly(spark, tmp_path, either_size):
     keys = ["007", "7", "a/b", "a; b=c", "Ñ", "ñ", "50%", "..", None]
     rows = table(spark, "key STRING, n INT", [(key, n) for n, key in enumerate(keys)])
