@@ -21,14 +21,14 @@ def json_object(line: Column, members: Sequence[str]) -> Column:
     only found in its place if the line is exactly one value. The parser also reads on past some
     errors inside a member, which only its corrupt-record column gives away.
     """
-    seal_name, seal = "_" * (1 + max(map(len, members))), F.xxhash64(line)
+    seal_name, seal = "_" * (1 + max(map(len, members))), F.xxhash64(line).cast("string")
     element = T.StructType([T.StructField(name, T.VariantType()) for name in members])
     envelope = (
         T.StructType()
-        .add("pair", T.ArrayType(element.add(seal_name, T.LongType())))
+        .add("pair", T.ArrayType(element.add(seal_name, T.StringType())))
         .add("corrupt", T.StringType())
     )
-    second = F.concat(F.lit(f'{{"{seal_name}":'), seal.cast("string"), F.lit("}"))
+    second = F.concat(F.lit(f'{{"{seal_name}":"'), seal, F.lit('"}'))
     sealed = F.concat(F.lit('{"pair":['), line, F.lit(","), second, F.lit("]}"))
 
     def unseal(parsed: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import lookup
 from tallymill.operators.sizing import materialize_if_large
 
-_BAND_BITS = 16
+_BANDS_PER_LOG_UNIT = 256
 
 
 def dense_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -25,16 +25,14 @@ def dense_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 def dense_ranks_in_large_groups(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Like ``dense_ranks``, as BIGINT, for an integer ``value`` in groups too large for one task.
 
-    Only the distinct values are ranked, in bands of 65,536 consecutive integers, and each band is
-    shifted by the number of values in the bands below. No task sorts more than one band or one
-    row per band. Counts and sums occupy few bands: it takes a grand total above 10^16 to occupy
-    a million. An empty ``group`` ranks the whole table.
+    Only the distinct values are ranked. They are cut into bands of values within 0.4% of each
+    other, and each band is ranked on its own and shifted by the number of values in the bands
+    below. Those numbers are all that a group brings together: one row for each of at most 23,000
+    bands. An empty ``group`` ranks the whole table.
     """
     rows = materialize_if_large(rows)
     band = [*group, "_band"]
-    values = (
-        rows.select(*group, value).distinct().withColumn("_band", F.shiftright(value, _BAND_BITS))
-    )
+    values = rows.select(*group, value).distinct().withColumn("_band", _band_of(F.col(value)))
     bands = (
         values.groupBy(*band)
         .agg(F.count("*").alias("_size"))
@@ -77,6 +75,12 @@ def number_across_chunks(
     )
 
 
+def _band_of(value: Column) -> Column:
+    """A band number that never falls as the value rises."""
+    number = value.cast("double")
+    return (F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT).cast("int")
+
+
 def _sum_before(amount: str, group: Sequence[str], order: Sequence[str]) -> Column:
     so_far = Window.partitionBy(*group).orderBy(*order)
     running = F.sum(amount).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))

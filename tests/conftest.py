@@ -7,11 +7,15 @@ import pytest
 
 from tallymill.session import build_session, overridden
 
+# Thousands of tiny queries finish before the optimising compiler would pay off.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a time zone with daylight saving, which no result may depend on."""
     home = tmp_path_factory.mktemp("spark")
+    derby_log = f"-Dderby.stream.error.file={home / 'derby.log'}"
     session = build_session(
         "tallymill-tests",
         "local[*]",
@@ -22,7 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{SHORT_RUN_JVM} {derby_log}",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -12,9 +12,10 @@ COLUMNS = "team STRING, score BIGINT"
 
 
 def scores() -> list[tuple]:
-    """Ties, nulls, the ends of the range, and values on both sides of band borders."""
+    """Ties, nulls, the ends of the range, and close values that share a band."""
     choose = random.Random(1).choice
     values = [None, -(2**63), -65_537, -65_536, -1, 0, 1, 2, 65_535, 65_536, 10**12, 2**63 - 1]
+    values += [2**63 - 2]
     rows = [(choose(["a", "b", None]), choose(values)) for _ in range(60)]
     return [*rows, ("alone", 5), ("void", None), ("void", None)]
 
