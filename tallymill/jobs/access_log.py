@@ -9,9 +9,10 @@ from tallymill.plans import access_log
 from tallymill.sources.formats import in_written_order, read_stored, write_files
 from tallymill.sources.lines import NUMBERED_LINE_COLUMNS, read_lines, read_numbered_lines
 from tallymill.sources.reports import save_report
-from tallymill.storage import child
+from tallymill.storage import child, scratch_released
 
 
+@scratch_released()
 def report_traffic(
     spark: SparkSession,
     logs: str,
@@ -28,6 +29,7 @@ def report_traffic(
     return in_written_order(save_report(output, "traffic", traffic))
 
 
+@scratch_released()
 def load_log_files(spark: SparkSession, logs: str, output: str) -> DataFrame:
     """Load raw log files into a typed table by month and a quarantine. Writes both in ``log``."""
     return load_log_lines(read_numbered_lines(spark, logs), output)

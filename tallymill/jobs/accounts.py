@@ -6,9 +6,10 @@ from tallymill.plans import accounts
 from tallymill.session import run_together
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.lines import NUMBERED_LINE_COLUMNS, read_numbered_lines
-from tallymill.storage import child
+from tallymill.storage import child, scratch_released
 
 
+@scratch_released()
 def merge_account_files(spark: SparkSession, delivery: str, output: str) -> DataFrame:
     """Merge delivered account files into the current accounts. Keeps ``accounts``, ``rejected``."""
     return merge_account_lines(read_numbered_lines(spark, delivery), output)

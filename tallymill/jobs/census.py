@@ -20,9 +20,10 @@ from tallymill.sources.formats import (
 )
 from tallymill.sources.lines import read_numbered_lines
 from tallymill.sources.reports import save_reports
-from tallymill.storage import cached, child
+from tallymill.storage import cached, child, scratch_released
 
 
+@scratch_released()
 def report_census(
     spark: SparkSession,
     extracts: str,

@@ -23,7 +23,7 @@ from tallymill.sources.formats import (
 )
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.reports import save_report, save_reports
-from tallymill.storage import child
+from tallymill.storage import child, scratch_released
 
 _PROFILED = (
     "row_id",
@@ -127,6 +127,7 @@ def merge_calls(calls: DataFrame, delivery: str, output: str) -> DataFrame:
     return table.read()
 
 
+@scratch_released()
 def model_delays(
     spark: SparkSession,
     calls: str,

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.plans import matches
 from tallymill.sources.lines import read_numbered_lines
 from tallymill.sources.reports import save_report
+from tallymill.storage import scratch_released
 
 
+@scratch_released()
 def report_teams(
     spark: SparkSession, leagues: str, output: str, teams: Sequence[str] = matches.RIVALS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from tallymill.session import overridden
 from tallymill.sources.formats import JSON, read_files
 from tallymill.sources.lines import read_lines, read_numbered_lines
 from tallymill.sources.reports import save_report, save_reports
-from tallymill.storage import cached
+from tallymill.storage import cached, scratch_released
 
 _BROKEN_LINE = "_corrupt_record"
 
@@ -36,6 +36,7 @@ def report_population(
     return save_reports(output, reports)["population"]
 
 
+@scratch_released()
 def load_area_files(spark: SparkSession, areas: str, output: str) -> DataFrame:
     """Check JSON lines against the area schema. Writes ``areas``, ``quarantine``, ``outcomes``."""
     return load_area_lines(read_numbered_lines(spark, areas), output)

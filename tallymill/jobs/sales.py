@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.plans import bills, sales, seller_ranking
 from tallymill.sources.formats import store_sorted
 from tallymill.sources.reports import save_reports
-from tallymill.storage import child, materialize
+from tallymill.storage import child, materialize, scratch_released
 
 
+@scratch_released()
 def report_sales(
     spark: SparkSession, orders: str, products: str, sellers: str, output: str, product_id: int = 0
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from tallymill.plans import web
 from tallymill.sources.formats import TEXT, write_files
 from tallymill.sources.lines import read_lines, read_numbered_lines
 from tallymill.sources.reports import save_report
+from tallymill.storage import scratch_released
 
 
 def export_addresses(spark: SparkSession, logs: str, output: str) -> DataFrame:
@@ -20,6 +21,7 @@ def export_addresses(spark: SparkSession, logs: str, output: str) -> DataFrame:
     return written.groupBy(F.col("line").alias("ip")).agg(F.count("*").alias("n"))
 
 
+@scratch_released()
 def report_account_activity(
     spark: SparkSession, logs: str, accounts: str, output: str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.session import overridden
 from tallymill.sources.formats import PARQUET, FileFormat, clustered, read_files
-from tallymill.storage import child, materialize, qualified, unique_name
+from tallymill.storage import child, materialize, qualified, scratch_released, unique_name
 
 _OWNED = "Built by a tallymill job and dropped by its next run"
 
@@ -94,6 +94,7 @@ def load_files(spark: SparkSession, name: str, path: str, file_format: FileForma
     read_files(spark, path, file_format, spark.table(table).schema).write.insertInto(table)
 
 
+@scratch_released()
 def replace_contents(rows: DataFrame, name: str) -> None:
     """Replace a table's rows by ``rows``, which may be a query over that very table.
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,10 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._located)
 
 
+# The scratch folders made so far in the innermost ``scratch_released`` block.
+_to_release: ContextVar[list[OwnFolder]] = ContextVar("to_release")
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -89,9 +94,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """
     folder = OwnFolder(spark, _checkpoint_folder(spark), "tallymill")
     folder.remove_at_exit()
+    _to_release.get([]).append(folder)
     return child(folder.path, label)
 
 
+@contextmanager
+def scratch_released() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, instead of at exit.
+
+    As a decorator, it suits a job whose result is read from its output and not from scratch space.
+    """
+    made: list[OwnFolder] = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and continue from that table.
 

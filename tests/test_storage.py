@@ -17,6 +17,16 @@ def test_materialized_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert "Range" not in plan_of(stored)
 
 
+def test_a_block_releases_its_own_scratch_space_and_no_other(spark):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    earlier = storage.materialize(spark.range(3))
+    before = storage.list_names(spark, folder)
+    with storage.scratch_released():
+        run_together(spark, [lambda: storage.materialize(earlier)])
+        assert len(storage.list_names(spark, folder)) == len(before) + 1
+    assert storage.list_names(spark, folder) == before and earlier.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
