@@ -15,7 +15,7 @@ _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 # The parts that a layout can have, each with the text that may stand for it.
 _PART_SHAPES = {
-    "yyyy": r"\d\d\d\d",
+    "yyyy": r"(?!0000)\d\d\d\d",
     "MMM": "(?:{})".format("|".join(_MONTHS)),
     "MM": r"\d\d",
     "dd": r"\d\d",

@@ -2,10 +2,13 @@
 
 The input has one row per ``node`` with its ``parent``; a parent that is null or not a node means
 that there is none. Both walks use pointer doubling: every pass replaces a node's pointer by its
-target's pointer, so a depth of d takes about log2(d) passes. Only nodes with children take part
-in the passes, each pass is stored in scratch space, and no ancestor-descendant pairs are listed.
+target's pointer, so a depth of d takes about log2(d) passes. Only nodes with children take part,
+and only until they are finished, so a few deep chains do not keep the whole table in motion. Each
+pass is stored in scratch space, and no pairs of ancestor and descendant are ever listed.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,38 +19,25 @@ from tallymill.storage import materialize
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root`` and its ``depth`` below it; both null on or below a ring."""
-    parents = links.select(F.col("parent").alias("node")).distinct()
-    inner = materialize(links.join(parents, "node", "left_semi"))
-    known = inner.select(F.col("node").alias("parent"), F.lit(True).alias("known"))
-    is_root = F.col("known").isNull()
-    state = materialize(
-        lookup(inner, known, ["parent"]).select(
-            "node",
-            F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("target"),
-            F.when(is_root, 0).otherwise(1).cast("bigint").alias("steps"),
-            is_root.alias("arrived"),
-        )
-    )
+    latest = _first_pointers(links)
+    arrived_earlier: list[DataFrame] = []
+
+    def targets() -> DataFrame:
+        return _as_targets(reduce(DataFrame.unionByName, [*arrived_earlier, latest]))
 
     # Depths have no gaps, so once a pass brings nobody to a root, no later pass would.
-    while True:
-        moved = lookup(state.where(~F.col("arrived")), _as_targets(state), ["target"]).select(
+    while _holds(latest, F.bool_or("arrived") & ~F.bool_and("arrived")):
+        moved = lookup(latest.where(~F.col("arrived")), targets(), ["target"], "inner").select(
             "node",
             F.col("next_target").alias("target"),
             (F.col("steps") + F.col("next_steps")).alias("steps"),
             F.col("next_arrived").alias("arrived"),
-            F.col("next_arrived").alias("changed"),
-        )
-        settled = state.where("arrived").withColumn("changed", F.lit(False))
-        state, go_on = _store_pass(
-            moved.unionByName(settled), F.bool_or("changed") & ~F.bool_and("arrived")
         )
-        if not go_on:
-            break
+        arrived_earlier.append(latest.where("arrived"))
+        latest = materialize(moved)
 
     is_root, arrives = F.col("next_arrived").isNull(), F.col("next_arrived")
-    above = lookup(links.withColumnRenamed("parent", "target"), _as_targets(state), ["target"])
-    return above.select(
+    return lookup(links.withColumnRenamed("parent", "target"), targets(), ["target"]).select(
         "node",
         F.when(is_root, F.col("node")).when(arrives, F.col("next_target")).alias("root"),
         F.when(is_root, 0).when(arrives, F.col("next_steps") + 1).alias("depth"),
@@ -59,11 +49,48 @@ def count_descendants(links: DataFrame) -> DataFrame:
 
     A member of a ring has all other nodes on and below that ring as its descendants.
     """
+    is_finished = F.col("target").isNull() & ~F.col("targeted")
+    active, finished, go_on = _first_counts(links), [], True
+    while go_on:
+        stored = materialize(_hand_counts_up(active))
+        finished.append(stored.where(is_finished))
+        active = stored.where(~is_finished)
+        go_on = _holds(stored, F.bool_or("changed") & ~F.bool_and(is_finished))
+
+    # Pointers only keep landing on ring members, and ``lowest`` is now equal around each ring.
+    members = active.where("targeted").select("node", "lowest", "children")
+    landing = active.groupBy(F.col("target").alias("node")).agg(F.sum("links_in").alias("nodes"))
+    rings = members.join(landing, "node").groupBy("lowest").agg((F.sum("nodes") - 1).alias("below"))
+    parts = [*finished, active.where(~F.col("targeted")), lookup(members, rings, ["lowest"])]
+    counts = reduce(DataFrame.union, (part.select("node", "children", "below") for part in parts))
+    return links.join(counts, "node", "left").select(
+        "node", or_zero("children").alias("children"), or_zero("below").alias("descendants")
+    )
+
+
+def _first_pointers(links: DataFrame) -> DataFrame:
+    """The nodes with children, each one step from its parent or, as a root, arrived at itself."""
+    parents = links.select(F.col("parent").alias("node")).distinct()
+    inner = materialize(links.join(parents, "node", "left_semi"))
+    known = inner.select(F.col("node").alias("parent"), F.lit(True).alias("known"))
+    is_root = F.col("known").isNull()
+    return materialize(
+        lookup(inner, known, ["parent"]).select(
+            "node",
+            F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("target"),
+            F.when(is_root, 0).otherwise(1).cast("bigint").alias("steps"),
+            is_root.alias("arrived"),
+        )
+    )
+
+
+def _first_counts(links: DataFrame) -> DataFrame:
+    """The nodes with children, each with one level counted in ``below``."""
     families = links.groupBy(F.col("parent").alias("node")).agg(
         F.count("*").alias("links_in"),
         F.count_if(F.col("node") != F.col("parent")).alias("children"),
     )
-    state = materialize(
+    return materialize(
         links.join(families, "node").select(
             "node",
             "links_in",
@@ -74,36 +101,13 @@ def count_descendants(links: DataFrame) -> DataFrame:
             F.lit(True).alias("targeted"),
         )
     )
-    go_on = True
-    while go_on:
-        state, go_on = _store_pass(_hand_counts_up(state), F.bool_or("changed"))
-
-    # Pointers only keep landing on ring members, and ``lowest`` is now equal around each ring.
-    members = state.where("targeted").select("node", "lowest", "children")
-    landing = state.groupBy(F.col("target").alias("node")).agg(F.sum("links_in").alias("nodes"))
-    rings = members.join(landing, "node").groupBy("lowest").agg((F.sum("nodes") - 1).alias("below"))
-    counts = (
-        state.where(~F.col("targeted"))
-        .select("node", "children", "below")
-        .unionByName(lookup(members, rings, ["lowest"]).drop("lowest"))
-    )
-    return links.join(counts, "node", "left").select(
-        "node", or_zero("children").alias("children"), or_zero("below").alias("descendants")
-    )
-
-
-def _as_targets(state: DataFrame) -> DataFrame:
-    return state.select(
-        F.col("node").alias("target"),
-        *(F.col(name).alias(f"next_{name}") for name in state.columns if name != "node"),
-    )
 
 
 def _hand_counts_up(state: DataFrame) -> DataFrame:
     """Double the number of levels that ``below`` counts and that ``lowest`` is the least id of.
 
     While both cover k levels, ``target`` is the ancestor k levels up. The nodes that target a
-    node therefore cover exactly its next k levels.
+    node therefore cover exactly its next k levels. A node that nobody targets never will be again.
     """
     handed = state.groupBy(F.col("target").alias("node")).agg(
         F.sum("below").alias("further_below"), F.min("lowest").alias("further_lowest")
@@ -123,7 +127,12 @@ def _hand_counts_up(state: DataFrame) -> DataFrame:
     )
 
 
-def _store_pass(state: DataFrame, go_on: Column) -> tuple[DataFrame, bool]:
-    """Store the state; return it without ``changed``, and the value of the aggregate ``go_on``."""
-    stored = materialize(state)
-    return stored.drop("changed"), bool(stored.agg(go_on).first()[0])
+def _as_targets(state: DataFrame) -> DataFrame:
+    return state.select(
+        F.col("node").alias("target"),
+        *(F.col(name).alias(f"next_{name}") for name in state.columns if name != "node"),
+    )
+
+
+def _holds(state: DataFrame, aggregate: Column) -> bool:
+    return bool(state.agg(aggregate).first()[0])

@@ -27,8 +27,8 @@ class KeyedTable:
     Every merge writes a new numbered folder, which counts once Spark has marked it complete. An
     interrupted merge therefore changes nothing. The folder is a snapshot of the whole table while
     that is cheap. For a large table it holds only the changes, which readers combine with the last
-    snapshot until they amount to a quarter of it. The cost of merging thus follows the size of the
-    deliveries and not the size of the table.
+    snapshot until there are a hundred or they amount to a quarter of it. A small delivery thus
+    rarely costs a rewrite of the table.
 
     Args:
         combine: reduces rows of the table's schema to one per key. It must give the same result

@@ -57,7 +57,7 @@ def test_dates_must_be_real_and_padded(spark):
     invalid = [
         "02/30/2018", "13/01/2018", "1/2/2018", "2018-01-02", "01/02/2018 ", "01/02/+9999999"
     ]
-    cases = {"02/29/2016": date(2016, 2, 29)} | dict.fromkeys([*invalid, "", None])
+    cases = {"02/29/2016": date(2016, 2, 29)} | dict.fromkeys([*invalid, "01/01/0000", "", None])
     assert evaluate(spark, lambda given: times.parse_date(given, "MM/dd/yyyy"), cases) == cases
 
 

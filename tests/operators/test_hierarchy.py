@@ -25,6 +25,7 @@ def random_links(seed: int) -> dict:
 SHAPES = {
     "nobody": {},
     "no links": {1: None, 2: -1},
+    "only a tree": {node: node // 3 for node in range(1, 90)},
     "only a ring": ring(1, 8),
     "mixed": chain(1, 37, -1)
     | ring(100, 1)
