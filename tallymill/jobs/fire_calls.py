@@ -14,11 +14,11 @@ from tallymill.session import run_together
 from tallymill.sources.formats import (
     CSV,
     JSON,
+    bind_by_position,
     in_written_order,
     overwrite_partitions,
     read_csv,
     store,
-    with_types,
     write_files,
 )
 from tallymill.sources.keyed_table import KeyedTable
@@ -36,10 +36,6 @@ _PROFILED = (
     "num_alarms",
     "delay_minutes",
 )
-_REPORTED = """
-    call_type STRING, call_date STRING, city STRING, zipcode INT, neighborhood STRING,
-    delay_minutes FLOAT
-"""
 
 
 def profile_calls(
@@ -81,7 +77,7 @@ def report_call_year(
     ``parquet``, ``json`` and headerless ``csv``. Everything else is made from the Parquet copy.
     """
     records = store(read_csv(spark, calls, multiline=multiline), child(output, "parquet"))
-    typed = with_types(records, _REPORTED)
+    typed = bind_by_position(records, fire_calls.COLUMNS)
     reports = {
         "year_report": fire_calls.year_report(typed, year, city, date_layout=date_layout),
         "neighborhood_zip": fire_calls.by_neighborhood_and_zip(typed),

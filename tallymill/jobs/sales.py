@@ -10,10 +10,17 @@ from tallymill.storage import child, materialize, scratch_released
 
 @scratch_released()
 def report_sales(
-    spark: SparkSession, orders: str, products: str, sellers: str, output: str, product_id: int = 0
+    spark: SparkSession,
+    orders: str,
+    products: str,
+    sellers: str,
+    output: str,
+    product_id: int = 0,
+    date_column: str = "sale_date",
 ) -> DataFrame:
     """Write the sales ``overview`` and five detailed reports; ``product_id`` gets its own."""
     order_rows, product_rows, seller_rows = map(spark.read.parquet, (orders, products, sellers))
+    order_rows = order_rows.withColumnRenamed(date_column, "sale_date")
     pairs = materialize(seller_ranking.seller_pairs(order_rows))
     reports = {
         "overview": sales.overview(order_rows, product_rows, seller_rows),

@@ -84,13 +84,15 @@ def read_stored(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(*folders)
 
 
-def with_types(rows: DataFrame, columns: str) -> DataFrame:
-    """Give the DDL ``columns`` their types, null where a value does not fit; keep the others.
+def bind_by_position(rows: DataFrame, columns: str) -> DataFrame:
+    """Give the columns the names and types of the DDL ``columns``; a misfit becomes null.
 
-    Inferred types follow the data: one stray word makes a numeric column text.
+    Headers differ between suppliers, and inferred types follow the data: one stray word makes a
+    numeric column text.
     """
-    return rows.withColumns(
-        {c.name: F.col(c.name).try_cast(c.dataType) for c in StructType.fromDDL(columns)}
+    schema = StructType.fromDDL(columns)
+    return rows.toDF(*schema.names).withColumns(
+        {column.name: F.col(column.name).try_cast(column.dataType) for column in schema}
     )
 
 

@@ -11,7 +11,7 @@ from tallymill.plans.sales import control_totals
 from tallymill.queries import sales as sales_queries
 from tallymill.sources.formats import write_files
 from tests import samples
-from tests.support import assert_matches_sql, bag, rows_of, write_lines
+from tests.support import assert_matches_sql, bag, rows_of, table, write_lines
 
 
 def test_the_sales_job_delivers_every_detailed_report(spark, data_dir, output):
@@ -28,9 +28,25 @@ def test_the_sales_job_delivers_every_detailed_report(spark, data_dir, output):
         assert_matches_sql(spark.read.parquet(f"{output}/{name}"), sql, tables)
 
 
+def test_the_sales_job_takes_tables_stored_as_text(spark, tmp_path, output):
+    orders = "order_id product_id seller_id day num_pieces_sold bill_raw_text"
+    inputs = {
+        orders: [(n, 0, n, "2024-01-01", pieces, "A") for n, pieces in enumerate([9, 10, 11])],
+        "product_id price": [(0, "2.5")],
+        "seller_id daily_target": [(0, 90)],
+    }
+    paths = [str(tmp_path / str(number)) for number in range(3)]
+    for path, (names, rows) in zip(paths, inputs.items()):
+        columns = ", ".join(f"{name} STRING" for name in names.split())
+        write_files(table(spark, columns, [tuple(map(str, row)) for row in rows]), path)
+    assert sales.report_sales(spark, *paths, output, date_column="day").first().avg_revenue == 25
+    assert rows_of(spark.read.parquet(f"{output}/second_and_least")) == [("0", "1", "0")]
+    assert rows_of(spark.read.parquet(f"{output}/quota_share")) == [("0", 0.1)]
+
+
 @pytest.fixture
 def tallies(tmp_path):
-    header = "state_code,color,candy_count"
+    header = "Where,Shade,Sweets"
     write_lines(tmp_path / "candy" / "1.csv", [header, "CA,Teal,10", 'CA,"Rust, dark",', "ca,,0"])
     return write_lines(tmp_path / "candy" / "2.csv", [header, "CA,Teal,15", "TX ,Teal,1"])
 
@@ -155,7 +171,7 @@ def test_orders_survive_every_format_view_and_the_table(spark, tmp_path, awkward
 
 def test_a_csv_dataset_is_converted_with_its_inferred_types(spark, tallies, output):
     copies = exchange.convert_dataset(spark, f"{tallies}/*.csv", output, source_format="csv")
-    assert dict(copies.dtypes)["candy_count"] == "int"
+    assert dict(copies.dtypes)["Sweets"] == "int"
     assert list(bag(copies.drop("file_format")).values()) == [3] * 5
 
 

@@ -31,9 +31,8 @@ def test_cleaning_trims_converts_and_zero_fills(spark):
 
 def test_the_audit_tells_blank_from_invalid(spark):
     audit = {row.field_no: row[1:] for row in census.blank_audit(numbered(spark, DIRTY)).collect()}
-    assert [audit[number] for number in (1, 3, 7, 11)] == [
-        (0, 0, 3), (2, 0, 1), (1, 1, 1), (1, 1, 1)
-    ]
+    assert (audit[1], audit[3]) == ((0, 0, 3), (2, 0, 1))
+    assert audit[7] == audit[11] == (1, 1, 1)
     nothing = census.blank_audit(numbered(spark, [CENSUS_HEADER]))
     assert rows_of(nothing) == [(number, 0, 0, 0) for number in range(12)]
 

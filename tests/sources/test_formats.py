@@ -56,7 +56,8 @@ def test_inferred_types_can_be_brought_in_line(spark, tmp_path):
     folder = write_lines(tmp_path / "a.csv", ["Code,amount,ratio", "7,1,0.5", "8,n/a,1"])
     inferred = formats.read_csv(spark, folder)
     assert [kind for _, kind in inferred.dtypes] == ["int", "string", "double"]
-    typed = formats.with_types(inferred, "code STRING, amount INT")
+    typed = formats.bind_by_position(inferred, "id STRING, n INT, share FLOAT")
+    assert typed.columns == ["id", "n", "share"]
     assert rows_of(typed) == [("7", 1, 0.5), ("8", None, 1.0)]
 
 
