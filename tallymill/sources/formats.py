@@ -152,14 +152,16 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def store_sorted(rows: DataFrame, order: Sequence[Column], folder: str) -> DataFrame:
     """Write Parquet files that are sorted when read in name order; return them with ``row_no``.
 
-    The input partition is the last sort key, so that even identical rows divide over files.
+    The input partition is the last sort key, so that even identical rows divide over files. Their
+    number is fixed, or Spark would merge those rows again because they compress so well.
     """
-    order = [*order, F.col("_origin")]
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    if shuffle_partitions(rows.sparkSession) <= _MAX_ORDERED_FILES:
-        ordered = tagged.orderBy(*order)
-    else:
-        ordered = tagged.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
+    spark, order = rows.sparkSession, [*order, F.col("_origin")]
+    files = spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_partitions(spark)
+    ordered = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(min(files, _MAX_ORDERED_FILES), *order)
+        .sortWithinPartitions(*order)
+    )
     placed = store(ordered.drop("_origin"), folder).withColumns(
         {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
     )

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     derby_log = f"-Dderby.stream.error.file={home / 'derby.log'}"
     session = build_session(
         "tallymill-tests",
-        "local[*]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
