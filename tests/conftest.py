@@ -7,6 +7,8 @@ import pytest
 
 from tallymill.session import build_session, overridden
 
+pytest.register_assert_rewrite("tests.support")
+
 # Thousands of tiny queries finish before the optimising compiler would pay off.
 SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
 

@@ -2,11 +2,13 @@
 
 import sys
 from bisect import bisect_left, bisect_right
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tallymill.cli import named_queries
 from tallymill.queries import access_log, census, fire_calls, sales
+from tallymill.session import overridden
 from tests.support import assert_matches_sql, open_tables, plan_of, rows_of
 
 QUERIES = named_queries()
@@ -15,6 +17,8 @@ SQL = {
     for name, query in QUERIES.items()
 }
 
+SLOW_OPERATORS = ["Python", "CartesianProduct", "NestedLoopJoin"]
+
 # The queries that choose their plan by the size of their input or by its hot keys.
 SIZE_DEPENDENT = [
     "census_neighborhoods",
@@ -43,19 +47,40 @@ def ask(tables, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
-def test_query_equals_its_sql_and_stays_in_the_jvm(spark, tables, name):
+def compare(spark, tables, name: str, unwanted: list[str]) -> None:
     result = QUERIES[name](spark, str(tables))
-    for slow_operator in ("Python", "CartesianProduct", "NestedLoopJoin"):
-        assert slow_operator not in plan_of(result)
+    plan = plan_of(result)
+    assert not [operator for operator in unwanted if operator in plan]
     assert_matches_sql(result, SQL[name], tables)
 
 
+def compare_selected(request, spark, tables, unwanted: list[str]) -> dict[str, Future]:
+    """Compare the queries of all tests that use the fixture, side by side to save time."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, spark, tables, name, unwanted) for name in names}
+
+
+@pytest.fixture(scope="module")
+def compared(request, spark, tables):
+    return compare_selected(request, spark, tables, SLOW_OPERATORS)
+
+
+@pytest.fixture(scope="module")
+def compared_as_if_large(request, spark, tables):
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        return compare_selected(request, spark, tables, [*SLOW_OPERATORS, "Broadcast"])
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
+def test_query_equals_its_sql_and_stays_in_the_jvm(compared, name):
+    compared[name].result()
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_the_plan_for_large_input_gives_the_same(spark, tables, as_if_large, name):
-    result = QUERIES[name](spark, str(tables))
-    assert "Broadcast" not in plan_of(result)
-    assert_matches_sql(result, SQL[name], tables)
+def test_the_plan_for_large_input_gives_the_same(compared_as_if_large, name):
+    compared_as_if_large[name].result()
 
 
 def test_filters_and_columns_reach_the_scan(spark, tables):
