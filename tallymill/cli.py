@@ -110,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.__name__.replace("_", "-"),
             help=description.splitlines()[0],
             description=description,
+            epilog=_query_listing() if command is query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subcommand.set_defaults(command=command)
@@ -117,7 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             settings = _option_settings(parameter)
             if command is query and parameter.name == "name":
-                settings |= {"choices": named_queries(), "metavar": "NAME", "help": "%(choices)s"}
+                settings |= {"choices": named_queries(), "metavar": "NAME"}
             subcommand.add_argument("--" + parameter.name.replace("_", "-"), **settings)
     return parser
 
@@ -133,6 +134,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
+def _query_listing() -> str:
+    entries = (f"  {name}\n      {inspect.getdoc(run)}" for name, run in named_queries().items())
+    return "\n".join(["queries:", *entries]).replace("``", "'")
+
+
 def _option_settings(parameter: inspect.Parameter) -> dict:
     """The argparse settings for a plain, optional or sequence-typed parameter."""
     if parameter.annotation is bool:

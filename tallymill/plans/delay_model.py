@@ -23,6 +23,9 @@ SEQUENCE = "unit_sequence_in_call_dispatch"
 INTERCEPT = "intercept"
 FIRST_HELD_OUT_YEAR = 2019
 
+# The solver keeps all weights in one process and sends them to every task.
+MAX_WEIGHTS = 1_000_000
+
 _MODEL_SCHEMA = pa.schema({"feature": pa.string(), "value": pa.string(), "weight": pa.float64()})
 
 # A category's indicators always add up to one; a trace of ridge makes the solution unique.
@@ -44,6 +47,9 @@ def fit(marked_calls: DataFrame) -> DataFrame:
 
     Responses with equal features are reduced to their number and mean delay. A weighted fit of
     those cells has the same solution, so the responses are scanned just once.
+
+    Raises:
+        ValueError: the categories have more values than ``MAX_WEIGHTS``.
     """
     spark = marked_calls.sparkSession
     features = [_label(name).alias(name) for name in CATEGORIES]
@@ -52,7 +58,10 @@ def fit(marked_calls: DataFrame) -> DataFrame:
         .groupBy(*features, or_zero(SEQUENCE).alias(SEQUENCE))
         .agg(F.count("*").alias("responses"), F.avg("delay_minutes").alias("label"))
     )
-    weights = [] if cells.isEmpty() else _solve(cells)
+    values = cells.agg(sum(map(F.approx_count_distinct, CATEGORIES))).first()[0]
+    if values > MAX_WEIGHTS:
+        raise ValueError(f"{', '.join(CATEGORIES)} have about {values} values, too many to fit.")
+    weights = _solve(cells) if values else []
     rows = [dict(zip(_MODEL_SCHEMA.names, weight)) for weight in weights]
     return spark.createDataFrame(pa.Table.from_pylist(rows, _MODEL_SCHEMA))
 

@@ -14,6 +14,12 @@ def test_every_command_explains_itself(capsys, command):
     assert "--output" in capsys.readouterr().out
 
 
+def test_the_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["query", "--help"])
+    assert "fire_top_types\n      The ten most common call types." in capsys.readouterr().out
+
+
 def test_a_job_gets_its_paths_lists_and_flags(spark, tmp_path, output, capsys):
     logs = write_lines(tmp_path / "logs" / "a.log", [log_line()])
     options = ["--reports", "day", "method", "--separate-years"]
