@@ -9,8 +9,8 @@ from tallymill.operators.sizing import is_small
 from tallymill.operators.sketches import frequent_items
 from tallymill.session import shuffle_partitions
 
-# No key below this share of the rows counts as hot, which bounds the hot keys to 2,000.
-_SMALLEST_HOT_SHARE = 0.001
+# No key below this share of the rows counts as hot, which bounds the hot keys to 10,000.
+_SMALLEST_HOT_SHARE = 0.0002
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -7,7 +7,7 @@ from tallymill.operators.joins import join_in_blocks, lookup
 from tallymill.operators.skew import hot_keys
 from tallymill.session import overridden
 from tallymill.storage import materialize
-from tests.support import bag, plan_of, table
+from tests.support import bag, plan_of, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +69,15 @@ def test_hot_keys_are_the_frequent_ones(facts, as_if_large):
     assert hot_keys(facts.where("id < 0"), ["key"]) is None
 
 
+def test_more_partitions_make_more_keys_hot(spark, as_if_large):
+    key = F.when(F.col("id") % 2 == 0, F.col("id") % 4_000).otherwise(-F.col("id"))
+    rows = spark.range(400_000).select(key.alias("key"))
+    assert hot_keys(rows, ["key"]) is None
+    with overridden(spark, "spark.sql.shuffle.partitions", "5000"):
+        hot = hot_keys(rows, ["key"])
+    assert rows_of(rows.where(hot).agg(F.count_distinct("key"), F.min("key"))) == [(2_000, 0)]
+
+
 def test_join_in_blocks_gives_every_pair_once(spark, either_size):
     sizes = {"wide": (40, 2), "tall": (1, 50), "both": (20, 30), "left": (3, 0), "right": (0, 3)}
     left = [(key, a) for key, (count, _) in sizes.items() for a in [None, *range(count)][:count]]
