@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, which must not exist yet."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(content)
+
+
 class OwnFolder:
     """A new, uniquely named folder of this run, and so one that this run may remove again."""
 
@@ -86,15 +93,17 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
+def scratch_path(spark: SparkSession, label: str, until_exit: bool = False) -> str:
     """An unused path for working files, inside a new folder under ``spark.checkpoint.dir``.
 
-    That new folder, and nothing else, is removed when the application exits. A local session
-    without the setting gets a temporary folder; a cluster without it is an error.
+    That new folder, and nothing else, is removed when the application exits or, unless
+    ``until_exit``, when a surrounding ``scratch_released`` block ends. A local session without
+    the setting gets a temporary folder; a cluster without it is an error.
     """
     folder = OwnFolder(spark, _checkpoint_folder(spark), "tallymill")
     folder.remove_at_exit()
-    _to_release.get([]).append(folder)
+    if not until_exit:
+        _to_release.get([]).append(folder)
     return child(folder.path, label)
 
 
