@@ -93,17 +93,23 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str, until_exit: bool = False) -> str:
-    """An unused path for working files, inside a new folder under ``spark.checkpoint.dir``.
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder under ``spark.checkpoint.dir`` that is removed when the application exits.
 
-    That new folder, and nothing else, is removed when the application exits or, unless
-    ``until_exit``, when a surrounding ``scratch_released`` block ends. A local session without
-    the setting gets a temporary folder; a cluster without it is an error.
+    A local session without the setting gets a temporary folder; a cluster without it is an error.
     """
     folder = OwnFolder(spark, _checkpoint_folder(spark), "tallymill")
     folder.remove_at_exit()
-    if not until_exit:
-        _to_release.get([]).append(folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path for working files, inside a new ``scratch_folder``.
+
+    That folder, and nothing else, is removed at exit or when a ``scratch_released`` block ends.
+    """
+    folder = scratch_folder(spark)
+    _to_release.get([]).append(folder)
     return child(folder.path, label)
 
 
