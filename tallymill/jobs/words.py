@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import sum_or_zero
-from tallymill.operators.sizing import spread
 from tallymill.plans import words
 from tallymill.sources.formats import in_written_order
 from tallymill.sources.lines import read_lines, source_file_name
@@ -29,7 +28,7 @@ def report_top_words(
     else:
         rows = read_lines(spark, texts)
     top = words.top_words(
-        spread(rows.toDF("text")),
+        rows.toDF("text"),
         words.parse_stop_words(read_lines(spark, stop_words)),
         k,
         characters,

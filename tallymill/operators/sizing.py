@@ -4,10 +4,6 @@ from pyspark.sql import DataFrame
 
 from tallymill.storage import materialize
 
-# Inputs in this range are worth several cores, yet usually come as a single Parquet row group.
-_SPREAD_MIN_BYTES = 256 * 1024
-_SPREAD_MAX_BYTES = 32 * 1024 * 1024
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate, which derives from file sizes and runs no job."""
@@ -23,15 +19,3 @@ def is_small(rows: DataFrame) -> bool:
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Store rows that are needed more than once, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table of few, small files out to all cores ahead of expensive work per row.
-
-    A larger table is returned as it is: its scan already has enough tasks.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    in_range = _SPREAD_MIN_BYTES <= estimated_bytes(rows) <= _SPREAD_MAX_BYTES
-    if in_range and 2 * len(rows.inputFiles()) < cores:
-        return rows.repartition(cores)
-    return rows

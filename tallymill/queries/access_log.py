@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.access_log import load_log_lines
 from tallymill.plans import access_log
-from tallymill.sources.tables import read_for_parsing, read_table
+from tallymill.sources.tables import read_table
 from tallymill.storage import scratch_path
 
 PREVIEW_LINES = 5
 
 
 def _parsed_log(spark: SparkSession, tables: str) -> DataFrame:
-    return access_log.parse(read_for_parsing(spark, tables, "access_log"))
+    return access_log.parse(read_table(spark, tables, "access_log"))
 
 
 def log_preview(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,7 +70,7 @@ def log_frequent_resources_approx(spark: SparkSession, tables: str) -> DataFrame
 
 def log_validated_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load the log into a table by month and a quarantine; count the lines per file and outcome."""
-    lines = read_for_parsing(spark, tables, "access_log")
+    lines = read_table(spark, tables, "access_log")
     return load_log_lines(lines, scratch_path(spark, "log"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.census import apply_extract_lines, store_by_area
 from tallymill.plans import census
-from tallymill.sources.tables import read_for_parsing
+from tallymill.sources.tables import read_table
 from tallymill.storage import scratch_path
 
 CENSUS_FIELDS_SQL = r"""
@@ -31,7 +31,7 @@ RESIDENTS_SQL = "sum(native_men::BIGINT + native_women + foreign_men + foreign_w
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_for_parsing(spark, tables, "census_lines")
+    return read_table(spark, tables, "census_lines")
 
 
 def _rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import field
 from tallymill.plans import access_log
 from tallymill.queries.access_log import LOG_PARSE_SQL
-from tallymill.sources.tables import read_for_parsing
+from tallymill.sources.tables import read_table
 
 
 def _answer(spark: SparkSession, tables: str, report: str) -> DataFrame:
-    log = access_log.parse(read_for_parsing(spark, tables, "access_log"))
+    log = access_log.parse(read_table(spark, tables, "access_log"))
     return access_log.traffic_report(log, [report]).drop("report")
 
 

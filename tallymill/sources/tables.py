@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.sizing import spread
 from tallymill.storage import child
 
 
@@ -14,8 +13,3 @@ def table_path(tables: str, name: str) -> str:
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The table with its stored schema."""
     return spark.read.parquet(table_path(tables, name))
-
-
-def read_for_parsing(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A table of texts that take long to parse; a small one is first dealt out to all cores."""
-    return spread(read_table(spark, tables, name))

@@ -90,6 +90,12 @@ def test_filters_and_columns_reach_the_scan(spark, tables):
     assert "GreaterThan(delay_minutes,5.0)" in plan and "struct<row_id:string,delay_minutes" in plan
 
 
+@pytest.mark.parametrize("query", [access_log.log_parse, census.census_clean])
+def test_parsing_needs_no_shuffle_at_any_size(spark, data_dir, query):
+    for size in ("sf0.001", "sf0.1"):
+        assert "Exchange" not in plan_of(query(spark, str(data_dir / size)))
+
+
 def test_selected_districts_are_read_by_partition(spark, tables):
     plan = plan_of(census.census_stats_selected(spark, str(tables)))
     assert "PartitionFilters: [district" in plan

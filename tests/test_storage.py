@@ -5,7 +5,6 @@ from types import SimpleNamespace
 import pytest
 
 from tallymill import storage
-from tallymill.operators.sizing import spread
 from tallymill.session import overridden, run_together
 from tests.support import bag, plan_of
 
@@ -43,17 +42,6 @@ def test_the_cache_is_released_after_a_failure(spark):
     assert not rows.storageLevel.useMemory
 
 
-def test_only_a_medium_table_of_few_files_is_spread(spark):
-    def stored(count, files):
-        rows = spark.range(0, count, numPartitions=files).selectExpr("md5(string(id)) AS text")
-        return storage.materialize(rows)
-
-    cores = spark.sparkContext.defaultParallelism
-    assert ("Exchange" in plan_of(spread(stored(50_000, files=1)))) == (cores > 2)
-    assert "Exchange" not in plan_of(spread(stored(50_000, files=cores)))
-    assert "Exchange" not in plan_of(spread(stored(10, files=1)))
-
-
 def test_an_overridden_setting_is_put_back(spark):
     for key in ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"):
         before = spark.conf.get(key, None)
