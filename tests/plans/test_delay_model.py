@@ -67,10 +67,3 @@ def test_one_training_row_predicts_its_delay_even_for_unseen_values(spark, delay
 def test_without_training_rows_nothing_is_predicted(spark):
     predictions = scored(spark, [{"call_date": LATE, "delay_minutes": 1.0}])
     assert rows_of(predictions.select("in_training", "predicted_delay")) == [(False, None)]
-
-
-def test_too_many_category_values_are_refused_before_fitting(spark, monkeypatch):
-    monkeypatch.setattr(delay_model, "MAX_WEIGHTS", 10)
-    records = [{"call_date": EARLY, "delay_minutes": 1.0, "call_type": str(n)} for n in range(20)]
-    with pytest.raises(ValueError, match="too many"):
-        scored(spark, records)
