@@ -27,16 +27,27 @@ def merge_account_lines(lines: DataFrame, output: str) -> DataFrame:
         *accounts.FIELDS, "file_name", "line_no"
     )
     incomplete = lines.where(~accounts.is_complete()).select("file_name", "line_no", "line")
-    table = KeyedTable(spark, child(output, "accounts"), records.schema, accounts.current_records)
-    rejected = _rejected_table(spark, output)
+    table, rejected = _account_table(spark, output), _rejected_table(spark, output)
     run_together(spark, [lambda: table.merge(records), lambda: rejected.merge(incomplete)])
     return table.read()
 
 
+def current_accounts(spark: SparkSession, output: str) -> DataFrame:
+    """The accounts as the merges into ``output`` have left them."""
+    return _account_table(spark, output).read()
+
+
 def rejected_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines that merges into ``output`` have set aside."""
     return _rejected_table(spark, output).read()
 
 
+def _account_table(spark: SparkSession, output: str) -> KeyedTable:
+    columns = ", ".join(f"{name} STRING" for name in (*accounts.FIELDS, "file_name"))
+    return KeyedTable(
+        spark, child(output, "accounts"), f"{columns}, line_no BIGINT", accounts.current_records
+    )
+
+
 def _rejected_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, child(output, "rejected"), NUMBERED_LINE_COLUMNS, DataFrame.distinct)

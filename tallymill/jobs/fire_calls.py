@@ -109,9 +109,7 @@ def merge_calls(calls: DataFrame, delivery: str, output: str) -> DataFrame:
     """
     spark, has_id = calls.sparkSession, F.col("row_id").isNotNull()
     responses = calls.where(has_id).withColumn("available_ts", fire_calls.available_time())
-    table = KeyedTable(
-        spark, child(output, "responses"), responses.schema, fire_calls.current_responses
-    )
+    table = _response_table(spark, output)
     rejected = calls.where(~has_id).withColumn("delivery", F.lit(delivery))
     run_together(
         spark,
@@ -123,6 +121,11 @@ def merge_calls(calls: DataFrame, delivery: str, output: str) -> DataFrame:
     return table.read()
 
 
+def current_responses(spark: SparkSession, output: str) -> DataFrame:
+    """The responses as the merges into ``output`` have left them."""
+    return _response_table(spark, output).read()
+
+
 @scratch_released()
 def model_delays(
     spark: SparkSession,
@@ -143,3 +146,8 @@ def model_delays(
     )
     save_report(output, "errors", delay_model.errors(scores))
     return scores
+
+
+def _response_table(spark: SparkSession, output: str) -> KeyedTable:
+    columns = f"{fire_calls.COLUMNS}, available_ts TIMESTAMP_NTZ"
+    return KeyedTable(spark, child(output, "responses"), columns, fire_calls.current_responses)

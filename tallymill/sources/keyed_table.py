@@ -14,6 +14,8 @@ _VERSION_NAME = re.compile(r"(\d+)_(snapshot|changes)_\w+")
 _MAX_PENDING_CHANGES = 100
 _MAX_PENDING_SHARE = 0.25
 
+_written_by_this_run: dict[str, storage.OwnFolder] = {}
+
 
 class _Version(NamedTuple):
     number: int
@@ -25,15 +27,14 @@ class KeyedTable:
     """The target of upserts and of running totals, for one writer at a time.
 
     Every merge writes a new numbered folder, which counts once Spark has marked it complete. An
-    interrupted merge therefore changes nothing. The folder is a snapshot of the whole table while
-    that is cheap. For a large table it holds only the changes, which readers combine with the last
-    snapshot until there are a hundred or they amount to a quarter of it. A small delivery thus
-    rarely costs a rewrite of the table.
+    interrupted merge therefore changes nothing. The first folder is a snapshot of the whole table.
+    Later ones hold only their changes, which readers combine with the snapshot, until there are a
+    hundred or they amount to a quarter of it. The next merge then writes a new snapshot.
 
     Args:
         combine: reduces rows of the table's schema to one per key. It must give the same result
             when applied to parts of the rows first, as sums and latest versions do.
-        rewrite_below_bytes: the size up to which every merge writes a snapshot.
+        retained: how many replaced snapshots stay, with their changes, for readers still at work.
     """
 
     def __init__(
@@ -42,14 +43,13 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
-        rewrite_below_bytes: int = 64 * 1024 * 1024,
+        retained: int = 1,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._combine = combine
-        self._rewrite_below_bytes = rewrite_below_bytes
-        self._made: dict[int, storage.OwnFolder] = {}
+        self._retained = retained
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -77,20 +77,35 @@ class KeyedTable:
         if is_snapshot and versions:
             rows = self._load(rows.sparkSession, versions).unionByName(rows)
         label = f"{number:010d}_{'snapshot' if is_snapshot else 'changes'}"
-        made = self._made[number] = storage.OwnFolder(self._spark, self._folder, label)
+        made = storage.OwnFolder(self._spark, self._folder, label)
+        _written_by_this_run[made.path] = made
         write_files(self._combine(rows), made.path, mode="append")
-        if is_snapshot and versions:
-            self._discard_own_versions(before=versions[0].number)
+        if is_snapshot:
+            for folder in _written_by_this_run.keys() & self.superseded():
+                _written_by_this_run.pop(folder).remove()
 
-    def _current_versions(self) -> list[_Version]:
-        """The last complete snapshot, followed by the complete changes made since."""
+    def superseded(self) -> list[str]:
+        """The folders older than all retained snapshots, which nothing reads any more.
+
+        A merge removes those that this run wrote. Those of earlier runs are left to the operator.
+        """
+        oldest = self._current_versions(snapshots=1 + self._retained)[:1]
+        return [old.folder for old in self._versions() if oldest and old.number < oldest[0].number]
+
+    def _versions(self) -> list[_Version]:
+        names = map(_VERSION_NAME.fullmatch, storage.list_names(self._spark, self._folder))
+        return [
+            _Version(int(name[1]), name[2] == "snapshot", storage.child(self._folder, name[0]))
+            for name in filter(None, names)
+        ]
+
+    def _current_versions(self, snapshots: int = 1) -> list[_Version]:
+        """The complete versions from the last snapshot on, or from the last few."""
         versions: list[_Version] = []
-        for name in reversed(storage.list_names(self._spark, self._folder)):
-            parts, folder = _VERSION_NAME.fullmatch(name), storage.child(self._folder, name)
-            if parts and is_complete(self._spark, folder):
-                versions.insert(0, _Version(int(parts[1]), parts[2] == "snapshot", folder))
-                if versions[0].is_snapshot:
-                    break
+        for version in reversed(self._versions()):
+            if snapshots and is_complete(self._spark, version.folder):
+                versions.insert(0, version)
+                snapshots -= version.is_snapshot
         return versions
 
     def _load(self, spark: SparkSession, versions: list[_Version]) -> DataFrame:
@@ -100,12 +115,4 @@ class KeyedTable:
         if not versions or len(versions) > _MAX_PENDING_CHANGES:
             return True
         snapshot, *changes = (storage.stored_bytes(self._spark, v.folder) for v in versions)
-        return snapshot < self._rewrite_below_bytes or sum(changes) > _MAX_PENDING_SHARE * snapshot
-
-    def _discard_own_versions(self, before: int) -> None:
-        """Remove outdated folders that this object wrote; those of other runs are never touched.
-
-        The state just replaced stays, since a reader may still be at work on it.
-        """
-        for number in [number for number in self._made if number < before]:
-            self._made.pop(number).remove()
+        return sum(changes) > _MAX_PENDING_SHARE * snapshot

@@ -1,6 +1,7 @@
 """The jobs on made-up emergency calls."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from tallymill.jobs import fire_calls as jobs
 from tallymill.plans import fire_calls
 from tallymill.sources.formats import CSV, JSON, PARQUET, read_files, write_files
 from tests import samples
-from tests.support import bag, rows_of, write_lines
+from tests.support import bag, rows_of, version_kinds, write_lines
 
 RECORDS = [
     {"row_id": "a", "call_type": "Alarm", "call_date": "02/03/2018", "delay_minutes": 6.5},
@@ -64,6 +65,9 @@ def test_the_latest_response_wins_in_any_order_of_delivery(spark, tmp_path, outp
         [("a", datetime(2018, 1, 1, 0, 10), "new"), ("b", None, "only")]
     )
     assert bag(spark.read.parquet(f"{output}/rejected").select("call_type")) == {("no id",): 2}
+    assert bag(jobs.current_responses(spark, output)) == bag(current)
+    stored = version_kinds(Path(output, "responses"))
+    assert stored == ["snapshot", "changes", "snapshot"][: len(order)]
 
 
 def test_the_delay_model_and_its_errors_are_saved(spark, tmp_path, output):

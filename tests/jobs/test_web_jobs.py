@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from tallymill.jobs import access_log, accounts, web, words
 from tests.samples import account_line, log_line
-from tests.support import bag, rows_of, table, write_lines
+from tests.support import bag, rows_of, table, version_kinds, write_lines
 
 BAD_TIME = log_line("b", time="31/Feb/2024:00:00:00 -0400", status="-")
 BAD_STATUS = log_line("b", request="GET /a.jpg?also=b.jpg HTTP/1.1", status="-")
@@ -80,6 +80,9 @@ def test_the_last_account_line_wins_in_any_order_of_delivery(spark, tmp_path, ou
         [("1", "", "07.csv", 2), ("2", "Kept", "06.csv", 2)]
     )
     assert bag(accounts.rejected_lines(spark, output).select("line")) == bag(zip(refused))
+    assert bag(accounts.current_accounts(spark, output)) == bag(current)
+    stored = version_kinds(Path(output, "accounts"))
+    assert stored == ["snapshot", "changes", "snapshot"][: len(order)]
 
 
 def test_top_words_come_from_text_files_and_a_stop_word_file(spark, tmp_path, output):

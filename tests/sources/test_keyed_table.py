@@ -1,10 +1,12 @@
 """Merging into a keyed table, with replays and failures."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.sources.keyed_table import KeyedTable
-from tests.support import bag, table
+from tests.support import bag, table, version_kinds
 
 COLUMNS = "key STRING, n BIGINT"
 
@@ -16,10 +18,6 @@ def open_totals(spark, folder, **options) -> KeyedTable:
     return KeyedTable(spark, str(folder), COLUMNS, add_up, **options)
 
 
-def kinds(folder) -> list[str]:
-    return [path.name.split("_")[1] for path in sorted(folder.iterdir())]
-
-
 def test_a_new_table_is_empty(spark, tmp_path):
     assert open_totals(spark, tmp_path / "new").read().collect() == []
 
@@ -43,26 +41,35 @@ def test_a_merge_that_stops_before_its_marker_changes_nothing(spark, tmp_path):
     assert bag(open_totals(spark, tmp_path).read()) == bag([("a", 2)])
 
 
-def test_a_large_table_is_rewritten_only_when_the_changes_add_up(spark, tmp_path):
+def test_the_table_is_rewritten_only_when_the_changes_add_up(spark, tmp_path):
     def keys(count):
         key = F.md5(F.col("id").cast("string")).alias("key")
         return spark.range(count).select(key, F.lit(1).cast("bigint").alias("n"))
 
-    totals = open_totals(spark, tmp_path, rewrite_below_bytes=0)
+    totals = open_totals(spark, tmp_path)
     for count in (10_000, 10, 5_000):
         totals.merge(keys(count))
-    assert kinds(tmp_path) == ["snapshot", "changes", "changes"]
+    assert version_kinds(tmp_path) == ["snapshot", "changes", "changes"]
     assert bag(totals.read().select("n")) == {(3,): 10, (2,): 4_990, (1,): 5_000}
     totals.merge(keys(10))
-    assert kinds(tmp_path)[-1] == "snapshot"
+    assert version_kinds(tmp_path)[-1] == "snapshot"
     assert bag(totals.read().select("n")) == {(4,): 10, (2,): 4_990, (1,): 5_000}
 
 
-def test_only_outdated_folders_of_the_same_run_are_removed(spark, tmp_path):
+@pytest.mark.parametrize("retained, left", [(0, [8, 9]), (1, [6, 7, 8, 9])])
+def test_ten_merges_leave_only_the_retained_versions(spark, tmp_path, retained, left):
+    batch = table(spark, COLUMNS, [("a", 1)])
+    for _ in range(10):
+        open_totals(spark, tmp_path, retained=retained).merge(batch)
+    assert [int(path.name.split("_")[0]) for path in sorted(tmp_path.iterdir())] == left
+    assert bag(open_totals(spark, tmp_path).read()) == bag([("a", 10)])
+
+
+def test_folders_of_another_run_are_listed_but_never_removed(spark, tmp_path):
     batch = table(spark, COLUMNS, [("a", 1)])
-    open_totals(spark, tmp_path).merge(batch)
-    later_run = open_totals(spark, tmp_path)
-    for _ in range(4):
-        later_run.merge(batch)
-    assert [int(path.name.split("_")[0]) for path in sorted(tmp_path.iterdir())] == [0, 3, 4]
-    assert bag(later_run.read()) == bag([("a", 5)])
+    open_totals(spark, tmp_path / "original").merge(batch)
+    (inherited,) = shutil.copytree(tmp_path / "original", tmp_path / "copy").iterdir()
+    totals = open_totals(spark, tmp_path / "copy", retained=0)
+    for _ in range(2):
+        totals.merge(batch)
+    assert totals.superseded() == [str(inherited)] and bag(totals.read()) == bag([("a", 3)])

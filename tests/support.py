@@ -52,6 +52,11 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def version_kinds(folder: Path) -> list[str]:
+    """For each stored version of a keyed table, whether it is a snapshot or holds changes."""
+    return [path.name.split("_")[1] for path in sorted(folder.iterdir())]
+
+
 def open_tables(folder: Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()
