@@ -67,9 +67,9 @@ def number_across_chunks(
     keys = [*group, *chunk]
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"), F.min(position).alias("_first"))
     offset = _sum_before("_size", group, chunk) - F.col("_first") + 1
-    offsets = sizes.select(*keys, offset.alias("_offset"))
+    offsets = materialize(sizes.select(*keys, offset.alias("_offset")))
     return (
-        lookup(rows, offsets, keys, match_nulls=True, measure=True)
+        lookup(rows, offsets, keys, match_nulls=True)
         .withColumn(name, F.col(position) + F.col("_offset"))
         .drop(*chunk, position, "_offset")
     )

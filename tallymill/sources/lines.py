@@ -1,9 +1,13 @@
 """Text files as rows of lines, and lines as tables."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
+from os.path import commonprefix
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.functions.text import capture_groups, fields, is_blank
 from tallymill.operators.columns import with_computed
@@ -12,10 +16,12 @@ from tallymill.storage import materialize
 
 NUMBERED_LINE_COLUMNS = "file_name STRING, line_no BIGINT, line STRING"
 
+Parser = Callable[[DataFrame], DataFrame]
+
 
 def source_file_name() -> Column:
-    """The name of the file that a row is read from; Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    """The name of the file that a row is read from."""
+    return _decoded(F.col("_metadata.file_name"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,32 +29,56 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, parse: Parser | None = None) -> DataFrame:
     """Every ``line`` with its ``file_name`` and its ``line_no`` in that file, counted from 1.
 
-    Large files are still read in parallel splits. The lines pass through scratch space once,
-    since Spark may split the files differently each time it reads them.
+    Files of the same name in different folders are named by their paths below the folder that all
+    files share. ``number_lines`` explains ``parse``.
+    """
+    placed = placed_lines(read_text(spark.read, path))
+    paths = [[unquote(part) for part in uri.split("/") if part] for uri in placed.inputFiles()]
+    clashing = [name for name, uses in Counter(parts[-1] for parts in paths).items() if uses > 1]
+    if clashing:
+        below_root = F.regexp_replace("_path", f"^([^/]+/+){{{len(commonprefix(paths))}}}", "")
+        full_name = F.when(F.col("file_name").isin(clashing), _decoded(below_root))
+        placed = placed.withColumn("file_name", full_name.otherwise(F.col("file_name")))
+    return number_lines(placed, parse)
+
+
+def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """A scan of text files for ``placed_lines``.
 
     A file may also be stored in pieces, as a folder ``file_name=<name>`` whose part files follow
-    each other in name order. Files of the same name in different folders are numbered as one.
+    each other in name order. A stream must get all pieces of a file in one batch.
     """
-    text = spark.read.text(path)
+    text = reader.text(path)
     if "file_name" in text.columns:
-        text = spark.read.schema("value STRING, file_name STRING").text(path)
-        file_name = F.col("file_name")
-    else:
-        file_name = source_file_name()
-    placed = materialize(
-        text.select(
-            file_name.alias("file_name"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_position"),
-            F.col("value").alias("line"),
-        )
+        return reader.schema("value STRING, file_name STRING").text(path)
+    return text
+
+
+def placed_lines(text: DataFrame) -> DataFrame:
+    """Each ``line`` of a text scan with its ``file_name``, ``_path`` and the start of its split."""
+    file_name = F.col("file_name") if "file_name" in text.columns else source_file_name()
+    return text.select(
+        file_name.alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col(text.columns[0]).alias("line"),
     )
-    lines = number_across_chunks(placed, ["file_name"], ["_path", "_split"], "_position", "line_no")
-    return lines.select("file_name", "line_no", "line")
+
+
+def number_lines(placed: DataFrame, parse: Parser | None = None) -> DataFrame:
+    """Give ``placed_lines`` their ``line_no``. Large files are still read in parallel splits.
+
+    The rows pass through scratch space once, since Spark may split the files differently each time
+    it reads them. ``parse`` runs before that, so that only its result is stored. It must keep every
+    row and every column but ``line``.
+    """
+    rows = placed.withColumn("_position", F.monotonically_increasing_id())
+    stored = materialize(parse(rows) if parse else rows)
+    rows = number_across_chunks(stored, ["file_name"], ["_path", "_split"], "_position", "line_no")
+    return rows.select("file_name", "line_no", *rows.drop("file_name", "line_no").columns)
 
 
 def split_columns(lines: DataFrame, separator: str, columns: Sequence[str]) -> DataFrame:
@@ -88,3 +118,8 @@ def read_text_columns(
     return split_columns(lines, separator, names).select(
         *(F.nullif(name, F.lit(null_marker)).alias(name) for name in names)
     )
+
+
+def _decoded(path: Column) -> Column:
+    """Spark reports paths percent-encoded, but with plus signs as they are."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

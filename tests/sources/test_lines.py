@@ -45,6 +45,15 @@ def test_a_file_stored_in_pieces_is_numbered_as_one(spark, tmp_path):
     assert bag(read_numbered_lines(spark, str(tmp_path))) == bag(expected)
 
 
+def test_files_of_one_name_are_numbered_apart_and_named_by_their_folders(spark, tmp_path):
+    for name in ("08/a b.csv", "09/a b.csv", "09/other.csv"):
+        write_lines(tmp_path / name, ["x", "y"])
+    lines = read_numbered_lines(spark, str(tmp_path / "*"))
+    assert bag(lines.where("line = 'y'").drop("line")) == bag(
+        [("08/a b.csv", 2), ("09/a b.csv", 2), ("other.csv", 2)]
+    )
+
+
 def test_a_pattern_must_cover_the_whole_line(spark):
     lines = numbered(spark, ["a=1", "=", "a=1!", " a=1", ""])
     matched = match_columns(lines, r"([a-z]*)=(\d*)", ["name", "value"]).orderBy(F.col("line_no"))
