@@ -6,19 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.sources.formats import read_stored
 from tallymill.sources.lines import NUMBERED_LINE_COLUMNS
 from tallymill.storage import child
-from tallymill.streaming.intake import Pace, start
+from tallymill.streaming.intake import Pace, numbered, start_appending
 
 
 def start_archive(lines: DataFrame, output: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Append every batch to a Parquet archive, without a shuffle.
-
-    Spark's file sink logs the files of each finished batch, and readers see only those. The files
-    of an interrupted batch thus never count, and no line has to be compared with another.
-    """
-    writer = lines.writeStream.format("parquet").option("path", child(output, "archive"))
-    return start(writer, output, pace)
+    """Append every batch to a Parquet archive, with file names and line numbers."""
+    return start_appending(lines, numbered, output, "archive", pace)
 
 
 def archived_lines(spark: SparkSession, output: str) -> DataFrame:
-    """The archive. ``file_name`` and ``line_no`` are null where the source did not supply them."""
-    return read_stored(spark, child(output, "archive"), NUMBERED_LINE_COLUMNS)
+    """The archive. ``file_name`` and ``line_no`` are null for lines from a socket."""
+    return read_stored(spark, child(output, "archive"), NUMBERED_LINE_COLUMNS).drop("batch_id")

@@ -1,16 +1,27 @@
 """Sources of streamed lines, and the pace at which a job takes them in."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tallymill.sources.lines import NUMBERED_LINE_COLUMNS, source_file_name
-from tallymill.storage import child
+from tallymill.sources.formats import write_files
+from tallymill.sources.lines import (
+    NUMBERED_LINE_COLUMNS,
+    Parser,
+    number_lines,
+    placed_lines,
+    read_text,
+)
+from tallymill.storage import child, scratch_released
 
 BATCH_SECONDS = 5.0
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_FOREVER = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -20,29 +31,39 @@ class Pace:
     drain: bool = False
 
 
+def watch_folder(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes in every file once, however old its modification time is."""
+    reader = spark.readStream.option("maxFileAge", _FOREVER)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_lines(
     spark: SparkSession, source: str, kind: str = "text", files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream with a ``line`` column. What ``source`` names depends on ``kind``:
 
-    * ``text``: a folder in which text files appear. Each line comes with its ``file_name``.
+    * ``text``: a folder in which whole text files appear. ``numbered`` adds their line numbers.
     * ``parquet``: a folder in which files of ``file_name``, ``line_no`` and ``line`` appear.
     * ``socket``: the ``host:port`` of a TCP server. Only for trials, as it cannot replay lines.
     """
-    reader = spark.readStream
     if kind == "socket":
         host, _, port = source.rpartition(":")
-        return reader.format("socket").option("host", host).option("port", port).load().toDF("line")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return spark.readStream.load(format="socket", host=host, port=port).toDF("line")
+    reader = watch_folder(spark, files_per_batch)
     if kind == "parquet":
         return reader.schema(NUMBERED_LINE_COLUMNS).parquet(source)
     if kind == "text":
-        columns = [source_file_name().alias("file_name"), F.col("value").alias("line")]
-        return reader.text(source).select(*columns)
+        return placed_lines(read_text(reader, source))
     raise ValueError(f"A source of lines is text, parquet or socket, not {kind!r}.")
 
 
+def numbered(batch: DataFrame, parse: Parser | None = None) -> DataFrame:
+    """A batch of ``stream_lines`` after ``parse``, with line numbers if it is from text files."""
+    if "_split" in batch.columns:
+        return number_lines(batch, parse)
+    return parse(batch) if parse else batch
+
+
 def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
     """Start a stream at ``pace``, with its checkpoint in ``<output>/checkpoint``."""
     if pace.drain:
@@ -50,3 +71,18 @@ def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
     else:
         writer = writer.trigger(processingTime=f"{int(1000 * pace.interval_seconds)} milliseconds")
     return writer.option("checkpointLocation", child(output, "checkpoint")).start()
+
+
+def start_appending(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], output: str, name: str, pace: Pace
+) -> StreamingQuery:
+    """Store what ``transform`` makes of each batch in ``<output>/<name>``, under its ``batch_id``.
+
+    A replayed batch replaces its own folder, so no row has to be compared with another.
+    """
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_released():
+            write_files(transform(batch), child(output, name, f"batch_id={batch_id}"))
+
+    return start(stream.writeStream.foreachBatch(store_batch), output, pace)

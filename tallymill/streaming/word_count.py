@@ -1,27 +1,25 @@
 """Counting the words of each micro-batch on its own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.plans import words
-from tallymill.sources.formats import read_stored, write_files
+from tallymill.sources.formats import read_stored
 from tallymill.storage import child
-from tallymill.streaming.intake import Pace, start
+from tallymill.streaming.intake import Pace, start_appending
 
 
 def start_word_count(lines: DataFrame, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Store the case-sensitive word counts of every batch under its batch id.
 
-    Every batch counts from zero, so there is no state. A replayed batch replaces its own folder.
+    Every batch counts from zero, so there is no state.
     """
-
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = words.count_words(batch, words.WORD_CHARACTERS)
-        write_files(counts, child(output, "batches", f"batch_id={batch_id}"))
-
+    count = partial(words.count_words, characters=words.WORD_CHARACTERS)
     texts = lines.select(F.col("line").alias("text"))
-    return start(texts.writeStream.foreachBatch(count_batch), output, pace)
+    return start_appending(texts, count, output, "batches", pace)
 
 
 def batch_counts(spark: SparkSession, output: str) -> DataFrame:

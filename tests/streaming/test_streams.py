@@ -1,15 +1,18 @@
 """The streams across batches, stops and crashes. All lines are made up."""
 
+import os
+import time
 from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallymill.sources.formats import write_files
+from tallymill.session import overridden
 from tallymill.streaming import archive, intake, jobs, word_count
 from tests.samples import account_line, log_line
-from tests.support import bag, numbered, write_lines
+from tests.support import bag, numbered, version_kinds, write_lines
 
 
 def forget_last_commit(output: str) -> None:
@@ -20,60 +23,78 @@ def forget_last_commit(output: str) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def run_with_a_crash(job, spark, tmp_path, output, batches):
-    """Stream all batches but the last, crash, and resume after the last one has arrived."""
+def backdate(path: Path) -> None:
+    month_ago = time.time() - 30 * 86_400
+    os.utime(path, (month_ago, month_ago))
+
+
+@pytest.fixture(params=["text", "parquet"])
+def run_with_a_crash(request, spark, tmp_path, output):
+    """Stream all batches but the last, crash, and resume once that has come, dated a month back."""
     source = tmp_path / "source"
-    run = partial(job, spark, str(source), output=output, files_per_batch=1, drain=True)
-    for number, lines in enumerate(batches[:-1]):
-        write_lines(source / f"{number}.log", lines)
-    run()
-    forget_last_commit(output)
-    write_lines(source / "last.log", batches[-1])
-    return run()
+
+    def deliver(name: str, lines: list[str]) -> Path:
+        write_lines(source / name, lines)
+        if request.param == "parquet":
+            pq.write_table(numbered(spark, lines, name).toArrow(), source / name)
+        return source / name
+
+    def run(job, batches):
+        options = {"output": output, "kind": request.param, "files_per_batch": 1, "drain": True}
+        for number, lines in enumerate(batches[:-1]):
+            deliver(f"{number}.log", lines)
+        job(spark, str(source), **options)
+        forget_last_commit(output)
+        backdate(deliver("last.log", batches[-1]))
+        return job(spark, str(source), **options)
+
+    return run
 
 
-def test_every_batch_counts_its_own_words_once(spark, tmp_path, output):
+def test_every_batch_counts_its_own_words_once(spark, output, run_with_a_crash):
     batches = [["to be, To be"], ["", "?!"], ["be_2 be"], ["be"]]
-    totals = run_with_a_crash(jobs.stream_word_counts, spark, tmp_path, output, batches)
+    totals = run_with_a_crash(jobs.stream_word_counts, batches)
     assert bag(totals) == bag([("to", 1), ("To", 1), ("be", 4), ("be_2", 1)])
     per_batch = word_count.batch_counts(spark, output).where("word = 'be'").collect()
     assert sorted(row.n for row in per_batch) == [1, 1, 2]
     assert len({row.batch_id for row in per_batch}) == 3
 
 
-def test_the_archive_holds_each_line_once(spark, tmp_path, output):
-    batches = [["same", "same"], [""], ["same"]]
-    archived = run_with_a_crash(jobs.stream_to_archive, spark, tmp_path, output, batches)
-    assert bag(archived.drop("line_no")) == bag(
-        [("0.log", "same"), ("0.log", "same"), ("1.log", ""), ("last.log", "same")]
+def test_the_archive_holds_each_line_once_with_its_number(run_with_a_crash):
+    archived = run_with_a_crash(jobs.stream_to_archive, [["same", "same"], [""], ["same"]])
+    assert bag(archived) == bag(
+        [("0.log", 1, "same"), ("0.log", 2, "same"), ("1.log", 1, ""), ("last.log", 1, "same")]
     )
 
 
-def test_the_archive_keeps_the_numbers_of_numbered_lines(spark, tmp_path, output):
-    lines, source = numbered(spark, ["a", "", "a"]), str(tmp_path / "source")
-    write_files(lines, source)
-    assert bag(jobs.stream_to_archive(spark, source, output, "parquet", drain=True)) == bag(lines)
+def test_line_numbers_run_through_the_splits_of_a_streamed_file(spark, tmp_path, output):
+    source = write_lines(tmp_path / "source" / "big.log", map(str, range(1, 3_001)))
+    with overridden(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        archived = jobs.stream_to_archive(spark, source, output, drain=True)
+    assert bag(archived) == bag(("big.log", number, str(number)) for number in range(1, 3_001))
 
 
-def test_a_line_counts_in_its_own_hour_however_late(spark, tmp_path, output):
+def test_a_line_counts_in_its_own_hour_however_late(output, run_with_a_crash):
     skipped_hour, much_later = "10/Mar/2024:02:59:59 -0500", "01/Aug/2024:00:00:00 -0400"
     batches = [
         [log_line(time=skipped_hour), "junk", log_line(time="31/Feb/2024:00:00:00 -0400")],
         [log_line(time=much_later, status="-", size="-")],
         [log_line(time=skipped_hour)],
     ]
-    totals = run_with_a_crash(jobs.stream_hourly_status, spark, tmp_path, output, batches)
+    totals = run_with_a_crash(jobs.stream_hourly_status, batches)
     assert bag(totals) == bag(
         [(datetime(2024, 3, 10, 2), 200, 2, 20), (datetime(2024, 8, 1, 0), None, 1, 0)]
     )
+    assert version_kinds(Path(output, "hourly_status")) == ["snapshot", "changes", "snapshot"]
 
 
-def test_repeated_accounts_do_not_multiply_hits(spark, tmp_path, output):
+def test_repeated_accounts_do_not_multiply_hits(tmp_path, output, run_with_a_crash):
     accounts = write_lines(tmp_path / "accounts" / "a.csv", [account_line(7)] * 2 + ["", "08,x"])
     batches = [[log_line(user="7"), "short.html"], [log_line(user="8"), "a b  c.html"]]
     job = partial(jobs.stream_user_hits, accounts=accounts)
-    hits = run_with_a_crash(job, spark, tmp_path, output, [*batches, [log_line(user="7")]])
+    hits = run_with_a_crash(job, [*batches, [log_line(user="7")]])
     assert bag(hits) == bag([("7", True, 2), ("8", False, 1), ("", True, 1)])
+    assert version_kinds(Path(output, "account_hits")) == ["snapshot", "changes", "snapshot"]
 
 
 def test_a_running_stream_takes_a_batch_every_five_seconds(spark, tmp_path, output):
