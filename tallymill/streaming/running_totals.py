@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.plans import access_log, accounts, web
+from tallymill.sources.formats import read_stored, write_files
 from tallymill.sources.keyed_table import KeyedTable
-from tallymill.storage import cached, child, materialize
+from tallymill.storage import child
 from tallymill.streaming.intake import Pace, start
 
 
@@ -34,24 +35,24 @@ def start_account_hits(
 ) -> StreamingQuery:
     """Keep each user's number of page requests current, marking those who have an account.
 
-    The account ids are extracted once at the start. A batch's users are cached, so Spark knows
-    their size and, while they are few, sends them to the ids instead of shuffling all accounts.
+    The account ids are stored once, at the start, and meet the counts only when those are read.
+    A batch thus costs the same however many accounts there are.
     """
     table = _hits_table(lines.sparkSession, output)
-    account_ids = materialize(accounts.user_ids(account_lines).distinct())
+    write_files(accounts.user_ids(account_lines).distinct(), child(output, "account_ids"))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(web.hits_per_user(batch).where(F.col("user_id").isNotNull())) as hits:
-            holders = account_ids.join(hits, "user_id", "left_semi")
-            marked = hits.join(holders.withColumn("has_account", F.lit(True)), "user_id", "left")
-            table.merge(marked.fillna(False, "has_account"), batch_id)
+        table.merge(web.hits_per_user(batch).where(F.col("user_id").isNotNull()), batch_id)
 
     return start(lines.select("line").writeStream.foreachBatch(add_batch), output, pace)
 
 
 def account_hits(spark: SparkSession, output: str) -> DataFrame:
-    """The counts that ``start_account_hits`` has stored so far."""
-    return _hits_table(spark, output).read()
+    """The counts that ``start_account_hits`` has stored so far, with ``has_account``."""
+    ids = read_stored(spark, child(output, "account_ids"), "user_id STRING")
+    holders = ids.withColumn("has_account", F.lit(True))
+    marked = _hits_table(spark, output).read().join(holders, "user_id", "left")
+    return marked.fillna(False, "has_account").select("user_id", "has_account", "hits")
 
 
 def _hourly_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -69,8 +70,6 @@ def _hits_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(
         spark,
         child(output, "account_hits"),
-        "user_id STRING, has_account BOOLEAN, hits BIGINT",
-        lambda rows: rows.groupBy("user_id").agg(
-            F.bool_or("has_account").alias("has_account"), F.sum("hits").alias("hits")
-        ),
+        "user_id STRING, hits BIGINT",
+        lambda rows: rows.groupBy("user_id").agg(F.sum("hits").alias("hits")),
     )
