@@ -16,6 +16,16 @@ def field(line: Column, separator: str, index: int) -> Column:
     return F.get(F.split(line, re.escape(separator), index + 2), index)
 
 
+def quoted_fields(line: Column, separator: str) -> Column:
+    """The pieces between occurrences of the character ``separator`` outside double quotes.
+
+    The quotes stay in the pieces. One may open anywhere, and lasts to the end if it is not closed.
+    """
+    mark = re.escape(separator)
+    piece = F.lit(f'{mark}((?:"[^"]*+"?|[^"{mark}]++)*+)')
+    return F.regexp_extract_all(F.concat(F.lit(separator), line), piece, 1)
+
+
 def capture_groups(line: Column, pattern: str, count: int) -> Column:
     """Match ``pattern`` at the start of a line and return its groups 1 to ``count`` as an array.
 

@@ -10,17 +10,17 @@ from tallymill.session import run_together
 from tallymill.sources import catalog
 from tallymill.sources.formats import (
     CSV,
+    TEXT,
     clustered,
     in_written_order,
     overwrite_partitions,
-    read_files,
     read_stored,
     store,
     write_files,
 )
-from tallymill.sources.lines import read_numbered_lines
+from tallymill.sources.lines import number_lines, placed_lines, read_numbered_lines
 from tallymill.sources.reports import save_reports
-from tallymill.storage import cached, child, scratch_released
+from tallymill.storage import child, scratch_released
 
 
 @scratch_released()
@@ -35,39 +35,45 @@ def report_census(
 
     The folders are nested by district and neighbourhood. The reports are ``totals``, which is
     returned, ``neighborhoods``, ``rows_with_total`` and ``age_pivot_share`` for ``districts``.
-    The input is cleaned once, and held in the cache only while the job runs.
+    The input is cleaned once, into a scratch table from which each output reads its own columns.
     """
-    with cached(census.clean(read_numbered_lines(spark, extracts))) as rows:
-
-        def write_reports() -> dict[str, DataFrame]:
-            reports = {
-                "totals": census.totals(rows, descending),
-                "neighborhoods": census.neighborhood_names(rows),
-                "rows_with_total": census.rows_with_total(rows),
-                "age_pivot_share": census.age_pivot_share(rows, districts),
-            }
-            return save_reports(output, reports)
-
-        def write_folders() -> None:
-            # The Parquet files are already divided by area, so the CSV copy needs no shuffle.
-            by_area = store_by_area(rows, child(output, "parquet"))
-            write_files(by_area, child(output, "csv"), CSV, partition_by=census.AREA)
-
-        stored, _ = run_together(spark, [write_reports, write_folders])
+    rows = read_extracts(spark, extracts)
+
+    def write_reports() -> dict[str, DataFrame]:
+        reports = {
+            "totals": census.totals(rows, descending),
+            "neighborhoods": census.neighborhood_names(rows),
+            "rows_with_total": census.rows_with_total(rows),
+            "age_pivot_share": census.age_pivot_share(rows, districts),
+        }
+        return save_reports(output, reports)
+
+    def write_folders() -> None:
+        # The Parquet files are already divided by area, so the CSV copy needs no shuffle.
+        by_area = store_by_area(rows, child(output, "parquet"))
+        write_files(by_area, child(output, "csv"), CSV, partition_by=census.AREA)
+
+    stored, _ = run_together(spark, [write_reports, write_folders])
     return in_written_order(stored["totals"])
 
 
+def read_extracts(spark: SparkSession, extracts: str) -> DataFrame:
+    """The clean, numbered rows of raw census files."""
+    return census.records(read_numbered_lines(spark, extracts, census.typed_fields))
+
+
 def store_by_area(rows: DataFrame, folder: str) -> DataFrame:
     """Store clean rows as a table partitioned by district and neighbourhood, and return it."""
     return store(clustered(rows.select(*census.FIELDS), census.AREA), folder, census.AREA)
 
 
+@scratch_released()
 def apply_extract_files(
     spark: SparkSession, extract: str, extract_month: int, output: str
 ) -> DataFrame:
     """Replace the neighbourhoods that one raw extract delivers. Keeps the table ``residents``."""
-    raw = read_files(spark, extract, census.RAW_FORMAT, census.RAW_COLUMNS)
-    _replace_areas(census.typed(raw).withColumn("extract_month", F.lit(extract_month)), output)
+    rows = read_extracts(spark, extract).withColumn("extract_month", F.lit(extract_month))
+    _replace_areas(rows, output)
     return _areas_by_extract(spark, output)
 
 
@@ -83,6 +89,7 @@ def apply_extract_lines(lines: DataFrame, output: str) -> DataFrame:
     return _areas_by_extract(lines.sparkSession, output)
 
 
+@scratch_released()
 def record_landing_totals(
     spark: SparkSession, landing: str, stage: str, output: str, table: str = "census_landing"
 ) -> DataFrame:
@@ -91,8 +98,9 @@ def record_landing_totals(
     The folder is read through an external table, which is declared on the first call and only
     refreshed on later ones. Returns the totals of this ``stage`` and of all recorded before.
     """
-    catalog.declare_external_table(spark, table, census.RAW_COLUMNS, census.RAW_FORMAT, landing)
-    rows = census.typed(spark.table(catalog.identifier(table)))
+    catalog.declare_external_table(spark, table, "line STRING", TEXT, landing)
+    lines = placed_lines(spark.table(catalog.identifier(table)))
+    rows = census.records(number_lines(lines, census.typed_fields))
     totals = census.headcounts(rows, ["district"]).select(F.lit(stage).alias("stage"), "*")
     folder = child(output, "landing_totals")
     overwrite_partitions(totals, folder, ["stage"])

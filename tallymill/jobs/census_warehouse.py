@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallymill.plans import census
 from tallymill.sources import catalog
 from tallymill.sources.formats import CSV
+from tallymill.sources.lines import read_numbered_lines
+from tallymill.storage import scratch_released
 
 _TEXT_TABLE = CSV.having(sep=";", header=False)
 
@@ -23,6 +25,7 @@ _DISTRICT_TOTALS = """
 """
 
 
+@scratch_released()
 def build_census_warehouse(
     spark: SparkSession,
     extracts: str,
@@ -47,7 +50,8 @@ def build_census_warehouse(
 
     catalog.rebuild_database(spark, database, output)
     catalog.create_table(spark, raw_text, census.RAW_COLUMNS, _TEXT_TABLE)
-    catalog.load_files(spark, raw_text, extracts, census.RAW_FORMAT)
+    delivered = census.records(read_numbered_lines(spark, extracts, census.raw_fields))
+    catalog.append_rows(delivered, raw_text)
 
     trimmed = read(raw_text).withColumns({name: F.trim(name) for name in census.AREA})
     catalog.save_table(trimmed, clean_text, _TEXT_TABLE)

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import or_zero, to_integer
-from tallymill.functions.text import is_blank
+from tallymill.functions.text import empty_to_null, is_blank, quoted_fields
 from tallymill.operators.columns import with_computed
 from tallymill.operators.joins import lookup
 from tallymill.operators.sizing import materialize_if_large
-from tallymill.sources.formats import CSV
 from tallymill.sources.lines import match_columns
 
 # The fields of a census line, in file order, with their types.
@@ -34,9 +33,6 @@ COUNTS = ("native_men", "native_women", "foreign_men", "foreign_women")
 RAW_COLUMNS = ", ".join(f"{name} STRING" for name in FIELDS)
 TYPED_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in FIELDS.items())
 
-# Leading spaces are skipped so that a quote behind them still opens a quoted field.
-RAW_FORMAT = CSV.having(sep=";", ignoreLeadingWhiteSpace=True)
-
 # A line in perfect form: twelve quoted fields, of which the counts may be empty.
 _CODE, _NAME, _COUNT = '"([0-9]{1,9})"', '"([^"]*)"', '"([0-9]{0,9})"'
 STRICT_LINE = ";".join([_CODE, _NAME] * 2 + [_CODE] * 4 + [_COUNT] * 4)
@@ -48,12 +44,21 @@ PIVOT_DISTRICTS = ("BARAJAS", "CENTRO", "RETIRO")
 VIEW = "census"
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Replace each numbered ``line`` by its twelve raw text fields, without headers and blanks."""
-    options = {name: str(value) for name, value in RAW_FORMAT.options.items()}
-    records = _without_headers(lines).where(~is_blank(F.col("line")))
-    split = with_computed(records, "_fields", F.from_csv("line", RAW_COLUMNS, options))
-    return split.select("*", "_fields.*").drop("line", "_fields")
+def raw_fields(lines: DataFrame) -> DataFrame:
+    """Replace every ``line`` by ``is_blank`` and its twelve text fields, without their quotes."""
+    split = with_computed(lines, "_fields", quoted_fields(F.col("line"), ";"))
+    texts = {name: F.replace(F.get("_fields", at), F.lit('"')) for at, name in enumerate(FIELDS)}
+    return split.withColumns({"is_blank": is_blank(F.col("line")), **texts}).drop("line", "_fields")
+
+
+def typed_fields(lines: DataFrame) -> DataFrame:
+    """Like ``raw_fields``, with the fields ``typed``."""
+    return typed(raw_fields(lines))
+
+
+def records(rows: DataFrame) -> DataFrame:
+    """Numbered rows of fields without those that were a header or a blank line."""
+    return _without_headers(rows).where(~F.col("is_blank")).drop("is_blank")
 
 
 def typed(raw: DataFrame, columns: Mapping[str, str] = FIELDS) -> DataFrame:
@@ -68,7 +73,7 @@ def typed(raw: DataFrame, columns: Mapping[str, str] = FIELDS) -> DataFrame:
 
 def clean(lines: DataFrame) -> DataFrame:
     """Typed census rows from numbered raw lines; columns other than ``line`` are kept."""
-    return typed(split_fields(lines))
+    return records(typed_fields(lines))
 
 
 def with_district_length(census: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def load_by_pattern(
 
 def blank_audit(lines: DataFrame) -> DataFrame:
     """For each ``field_no``, how many raw values are blank, are not a number, or are valid."""
-    raw = split_fields(lines)
+    raw = records(raw_fields(lines))
     tallies = []
     for number, (name, kind) in enumerate(FIELDS.items()):
         filled = F.count(_text(name))
@@ -144,11 +149,10 @@ def district_statistics(
 def rows_with_total(census: DataFrame, count: str = "native_men") -> DataFrame:
     """Each numbered row of a named neighbourhood with ``count`` and its neighbourhood ``total``.
 
-    The totals are joined back. A window would give the same, but sort a neighbourhood in one task.
+    The totals are joined back, so the rows are read more than once. A window would give the same,
+    but sort a neighbourhood in one task.
     """
     rows = census.dropna(subset=list(AREA)).select("file_name", "line_no", *AREA, count)
-    if not census.is_cached:
-        rows = materialize_if_large(rows)
     area_totals = rows.groupBy(*AREA).agg(F.sum(count).alias("total"))
     return lookup(rows, area_totals, AREA, measure=True)
 
@@ -213,9 +217,8 @@ def foreign_share(census: DataFrame) -> DataFrame:
 
 
 def _text(name: str) -> Column:
-    """A raw field trimmed; null if it is blank, or just the opening quote of a cut line."""
-    text = F.trim(name)
-    return F.when(~text.isin("", '"'), text)
+    """A raw field trimmed of spaces; null if nothing is left."""
+    return empty_to_null(F.trim(name))
 
 
 def _people(counts: Sequence[str]) -> Column:

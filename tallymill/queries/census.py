@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs.census import apply_extract_lines, store_by_area
 from tallymill.plans import census
 from tallymill.sources.tables import read_table
-from tallymill.storage import scratch_path
+from tallymill.storage import materialize, scratch_path
 
 CENSUS_FIELDS_SQL = r"""
     SELECT file_name, line_no, extract_month,
@@ -118,7 +118,8 @@ CENSUS_STATS_SELECTED_SQL = f"""
 
 def census_rows_with_total(spark: SparkSession, tables: str) -> DataFrame:
     """Every census row with the total of native men in its neighbourhood."""
-    return census.rows_with_total(_rows(spark, tables))
+    rows = _rows(spark, tables).select("file_name", "line_no", *census.AREA, "native_men")
+    return census.rows_with_total(materialize(rows))
 
 
 CENSUS_ROWS_WITH_TOTAL_SQL = f"""

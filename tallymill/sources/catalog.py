@@ -88,10 +88,15 @@ def save_table(rows: DataFrame, name: str, file_format: FileFormat = PARQUET) ->
     writer.mode("overwrite").saveAsTable(table)
 
 
+def append_rows(rows: DataFrame, name: str) -> None:
+    """Append those columns of the rows that the table has."""
+    table = identifier(name)
+    rows.select(*rows.sparkSession.table(table).columns).write.insertInto(table)
+
+
 def load_files(spark: SparkSession, name: str, path: str, file_format: FileFormat) -> None:
     """Append the files at ``path`` to a table, read with the table's schema, and leave them be."""
-    table = identifier(name)
-    read_files(spark, path, file_format, spark.table(table).schema).write.insertInto(table)
+    append_rows(read_files(spark, path, file_format, spark.table(identifier(name)).schema), name)
 
 
 @scratch_released()

@@ -10,7 +10,7 @@ from tallymill.plans import census
 from tallymill.sources.formats import CSV, PARQUET, read_files
 from tallymill.storage import unique_name
 from tests.samples import CENSUS_HEADER, census_line
-from tests.support import bag, plan_of, rows_of, write_lines
+from tests.support import bag, numbered, plan_of, rows_of, write_lines
 
 AUGUST = [
     CENSUS_HEADER,
@@ -82,3 +82,32 @@ def test_the_landing_table_shows_added_files_and_leaves_them_when_dropped(spark,
         ("before", "PEÑA", 1, 3),
     ]
     assert len(list(Path(landing).iterdir())) == 2
+
+
+def test_stray_quotes_and_tabs_are_read_alike_on_every_route(spark, tmp_path, output):
+    lines = [
+        CENSUS_HEADER,
+        '1;CENTRO;1;LOS "A;B" X;1;1;1;3;1;2;3;4',
+        "1;\tCENTRO;1;SOL;1;1;1;3;\t5;1;0;0",
+        '1;"CENTRO"x;1;SOL;1;1;1;3;0;0;7;0',
+        "\t",
+    ]
+    expected = [
+        ("CENTRO", "LOS A;B X", 1, 2, 3, 4),
+        ("\tCENTRO", "SOL", 0, 1, 0, 0),
+        ("CENTROx", "SOL", 0, 0, 7, 0),
+        (None, None, 0, 0, 0, 0),
+    ]
+    folder = write_lines(tmp_path / "landing" / "08.csv", lines)
+    build_census_warehouse(spark, folder, output, "stray")
+    routes = [census.clean(numbered(spark, lines)), jobs.read_extracts(spark, folder)]
+    for rows in [*routes, spark.table("stray.residents")]:
+        assert bag(census.totals(rows)) == bag(expected)
+    landed = jobs.record_landing_totals(spark, folder, "only", output, unique_name("landing"))
+    assert bag(landed.drop("stage")) == bag((row[0], 1, sum(row[2:])) for row in expected)
+
+
+def test_two_files_of_one_name_each_lose_their_header(spark, tmp_path):
+    write_lines(tmp_path / "08" / "census.csv", AUGUST)
+    write_lines(tmp_path / "09" / "census.csv", SEPTEMBER)
+    assert rows_of(census.totals(jobs.read_extracts(spark, f"{tmp_path}/*"))) == TOTALS
