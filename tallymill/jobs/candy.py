@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans import candy
 from tallymill.sources import catalog
-from tallymill.sources.formats import CSV, bind_by_position, in_written_order, read_csv
+from tallymill.sources.formats import CSV, bind_by_position, in_written_order, read_csv_keeping_text
 from tallymill.sources.reports import save_report
 
 _TABLE_TOTALS = """
@@ -64,7 +64,8 @@ def build_candy_catalog(
 
 
 def _read(spark: SparkSession, tallies: str, multiline: bool) -> DataFrame:
-    return bind_by_position(read_csv(spark, tallies, multiline=multiline), candy.COLUMNS)
+    rows = read_csv_keeping_text(spark, tallies, candy.COLUMNS, multiline)
+    return bind_by_position(rows, candy.COLUMNS)
 
 
 def _deliver(output: str, name: str, report: DataFrame) -> DataFrame:

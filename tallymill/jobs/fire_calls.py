@@ -18,6 +18,7 @@ from tallymill.sources.formats import (
     in_written_order,
     overwrite_partitions,
     read_csv,
+    read_csv_keeping_text,
     store,
     write_files,
 )
@@ -76,7 +77,8 @@ def report_call_year(
     Writes ``year_report``, which is returned, and ``neighborhood_zip``, plus all records as
     ``parquet``, ``json`` and headerless ``csv``. Everything else is made from the Parquet copy.
     """
-    records = store(read_csv(spark, calls, multiline=multiline), child(output, "parquet"))
+    inferred = read_csv_keeping_text(spark, calls, fire_calls.COLUMNS, multiline)
+    records = store(inferred, child(output, "parquet"))
     typed = bind_by_position(records, fire_calls.COLUMNS)
     reports = {
         "year_report": fire_calls.year_report(typed, year, city, date_layout=date_layout),

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallymill.operators.ranking import number_across_chunks
 from tallymill.operators.sizing import is_small
@@ -72,12 +72,26 @@ def read_files(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
 ) -> DataFrame:
     """Read CSV files with headers; set ``multiline`` if their values may hold line breaks."""
     return read_files(spark, path, CSV.having(multiLine=multiline), schema)
 
 
+def read_csv_keeping_text(
+    spark: SparkSession, path: str, columns: str, multiline: bool = False
+) -> DataFrame:
+    """Read CSV files with inferred types, but as text wherever the DDL ``columns`` has text.
+
+    Left to inference, codes such as 06 and 6 would become the same number.
+    """
+    schema = read_csv(spark, path, multiline=multiline).schema
+    for found, expected in zip(schema, StructType.fromDDL(columns)):
+        if expected.dataType == StringType():
+            found.dataType = StringType()
+    return read_csv(spark, path, schema, multiline)
+
+
 def read_stored(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A Parquet table of known schema, which has no rows if nothing was ever written to it."""
     folders = [folder] if exists(spark, folder) else []

@@ -47,6 +47,19 @@ def test_the_year_report_exports_all_years_once_in_three_formats(spark, call_fil
         assert bag(exported.select("row_id", "address")) == expected
 
 
+def test_the_exports_keep_leading_zeros_of_codes(spark, tmp_path, output):
+    coded = samples.calls(spark, {"station_area": "06", "box": "0123", "zipcode": 94100})
+    write_files(coded, str(tmp_path / "calls"), CSV)
+    jobs.report_call_year(spark, str(tmp_path / "calls"), output)
+    exports = [
+        read_files(spark, f"{output}/parquet", PARQUET),
+        read_files(spark, f"{output}/json", JSON),
+        read_files(spark, f"{output}/csv", CSV.having(header=False), fire_calls.COLUMNS),
+    ]
+    for exported in exports:
+        assert rows_of(exported.select("station_area", "box", "zipcode")) == [("06", "0123", 94100)]
+
+
 @pytest.mark.parametrize("order", [["sent", "resent", "resent"], ["resent", "sent"]])
 def test_the_latest_response_wins_in_any_order_of_delivery(spark, tmp_path, output, order):
     def response(row_id, available, call_type):

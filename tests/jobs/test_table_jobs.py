@@ -61,6 +61,12 @@ def test_candy_counts_count_records_not_sweets(spark, tallies, output):
     assert bag(spark.read.parquet(f"{output}/counts_groups")) == bag([("all", 4), ("CA", 2)])
 
 
+def test_numeric_state_codes_stay_apart(spark, tmp_path, output):
+    tallies = write_lines(tmp_path / "codes" / "1.csv", ["state,color,count", "06,1,5", "6,01,7"])
+    counts = candy.count_candy(spark, tallies, output)
+    assert bag(counts) == bag([("all", "06", "1", 1), ("all", "6", "01", 1)])
+
+
 def test_candy_statistics_ascend_by_mean(spark, tallies, output):
     listed = candy.describe_candy(spark, tallies, output, ["CA", "ca", "TX"]).where(
         "scope <> 'all'"
