@@ -59,32 +59,34 @@ def lookup(
 
 
 def join_in_blocks(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 1_000
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 250
 ) -> DataFrame:
-    """Inner join for keys with very many distinct rows on either side or on both.
+    """Inner join that divides the pairs of any one key among tasks by their number.
 
-    Each key's rows are cut into blocks of about ``block_rows`` per side, and the blocks are
-    matched in separate tasks. Both inputs are read twice, first to count them.
+    A key with more than ``block_rows`` squared pairs has its rows cut into blocks of about
+    ``block_rows`` per side, and the blocks are matched in separate tasks. Both inputs are read
+    twice, first to count them.
     """
     sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_left"))
     )
-    blocks = materialize_if_large(
+    blocks = materialize(
         sides.groupBy(*keys)
         .agg(
-            F.ceil(F.count_if(F.col("_left")) / block_rows).alias("_left"),
-            F.ceil(F.count_if(~F.col("_left")) / block_rows).alias("_right"),
+            (F.count_if(F.col("_left")) / block_rows).alias("_left"),
+            (F.count_if(~F.col("_left")) / block_rows).alias("_right"),
         )
-        .where((F.col("_left") > 0) & (F.col("_right") > 0))
+        .where(F.col("_left") * F.col("_right") > 1)
     )
     cell = [*keys, "_left", "_right"]
 
     def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.coalesce(F.ceil(name), F.lit(1)) for name in (own, other))
         # A fixed partition count: the input of a cell is small, but its output is not.
         return (
-            lookup(side, blocks, keys, "inner")
-            .withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
-            .withColumn(other, _each_below(F.col(other)))
+            lookup(side, blocks, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), own_blocks))
+            .withColumn(other, _each_below(other_blocks))
             .repartition(shuffle_partitions(side.sparkSession), *cell)
         )
 

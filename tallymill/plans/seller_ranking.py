@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_in_blocks
 from tallymill.operators.ranking import dense_ranks, dense_ranks_in_large_groups
-from tallymill.operators.sizing import is_small
 from tallymill.operators.skew import route_by_group_size
 from tallymill.storage import materialize
 
@@ -26,9 +25,11 @@ def seller_pairs(orders: DataFrame) -> DataFrame:
     """Each product's second-best sellers paired with its weakest; ties give every combination.
 
     A pair may name the same seller twice, or the null seller. Orders without a product have none.
+    A product with many pairs is divided among tasks, however few orders it has.
     """
-    of_products = orders.where(F.col("product_id").isNotNull())
-    return route_by_group_size(of_products, _PRODUCT, _pair_few_sellers, _pair_many_sellers)
+    ranks = seller_ranks(orders.where(F.col("product_id").isNotNull()))
+    placed = materialize(ranks.where((F.col("rank_desc") == 2) | (F.col("rank_asc") == 1)))
+    return join_in_blocks(_second(placed), _least(placed), _PRODUCT)
 
 
 def of_two_sellers(pairs: DataFrame) -> DataFrame:
@@ -44,9 +45,7 @@ def of_product(rows: DataFrame, product_id: int) -> DataFrame:
 
 def second_and_least(orders: DataFrame) -> DataFrame:
     """The sorted pairs of two different sellers, straight from the orders."""
-    # A sort reads its input twice, first to choose its ranges.
-    pairs = seller_pairs(orders)
-    return of_two_sellers(pairs if is_small(orders) else materialize(pairs))
+    return of_two_sellers(seller_pairs(orders))
 
 
 def _totals(orders: DataFrame) -> DataFrame:
@@ -62,17 +61,6 @@ def _rank_many_sellers(orders: DataFrame) -> DataFrame:
     return ranks.withColumns({rank: F.col(rank).cast("int") for rank in ("rank_desc", "rank_asc")})
 
 
-def _pair_few_sellers(orders: DataFrame) -> DataFrame:
-    ranks = _rank_few_sellers(orders)
-    return _second(ranks).join(_least(ranks), _PRODUCT)
-
-
-def _pair_many_sellers(orders: DataFrame) -> DataFrame:
-    ranks = _rank_many_sellers(orders)
-    placed = materialize(ranks.where((F.col("rank_desc") == 2) | (F.col("rank_asc") == 1)))
-    return join_in_blocks(_second(placed), _least(placed), _PRODUCT)
-
-
 def _second(ranks: DataFrame) -> DataFrame:
     seller = F.col("seller_id").alias("second_seller_id")
     return ranks.where(F.col("rank_desc") == 2).select("product_id", seller)

@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.plans import bills, sales, seller_ranking
 from tests import samples
@@ -124,6 +125,17 @@ def test_ties_give_every_pair_of_different_sellers_by_product(contested, either_
     ]
 
 
+def test_a_rare_product_with_many_ties_is_paired_in_many_tasks(spark, either_size):
+    orders = spark.range(2_000_000).selectExpr(
+        "if(id <= 2000, 0, 1 + id % 1000) AS product_id",
+        "if(id <= 2000, id, 0) AS seller_id",
+        "if(id = 0, 3, 1 + id % 2) AS num_pieces_sold",
+    )
+    pairs = seller_ranking.seller_pairs(orders)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 1_000_000 and max(per_task) < 400_000
+
+
 @pytest.mark.parametrize("product, pairs", [(2, []), (3, [(3, 11, 11)]), (6, [(6, None, 12)])])
 def test_one_products_pairs_keep_equal_and_null_sellers(contested, either_size, product, pairs):
     orders = seller_ranking.of_product(contested, product)
