@@ -21,11 +21,12 @@ def report_sales(
     """Write the sales ``overview`` and five detailed reports; ``product_id`` gets its own."""
     order_rows, product_rows, seller_rows = map(spark.read.parquet, (orders, products, sellers))
     order_rows = order_rows.withColumnRenamed(date_column, "sale_date")
-    pairs = materialize(seller_ranking.seller_pairs(order_rows))
+    sums = materialize(sales.order_sums(order_rows))
+    pairs = seller_ranking.seller_pairs(sums)
     reports = {
-        "overview": sales.overview(order_rows, product_rows, seller_rows),
+        "overview": sales.overview_from_sums(sums, product_rows, seller_rows),
         "daily_products": sales.daily_products(order_rows),
-        "quota_share": sales.quota_share(order_rows, seller_rows),
+        "quota_share": sales.quota_share_from_sums(sums, seller_rows),
         "second_and_least": seller_ranking.of_two_sellers(pairs),
         "second_and_least_product": seller_ranking.of_product(pairs, product_id),
         "bill_duplicates": bills.duplicates(order_rows),

@@ -17,15 +17,32 @@ from tallymill.operators.ranking import dense_ranks_in_large_groups
 from tallymill.operators.sketches import distinct_sketches
 
 
+def order_sums(orders: DataFrame, by: Sequence[str] = ("product_id", "seller_id")) -> DataFrame:
+    """Per key the ``orders``, those with a number of pieces (``counted``), and the summed pieces.
+
+    One such table serves the overview, the quota shares and the seller ranks.
+    """
+    return orders.groupBy(*by).agg(
+        F.count("*").alias("orders"),
+        F.count("num_pieces_sold").alias("counted"),
+        F.sum("num_pieces_sold").alias("num_pieces_sold"),
+    )
+
+
 def overview(orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """One row: the sizes of the tables, the most ordered product and the mean order revenue.
 
     The mean is that of price times pieces over the join of orders and catalogue rows. A tie for
     the top product goes to the smallest id, with the null id last.
     """
-    sold = orders.groupBy("product_id").agg(
-        F.count("*").alias("orders"),
-        F.count("num_pieces_sold").alias("counted"),
+    return overview_from_sums(order_sums(orders, ["product_id"]), products, sellers)
+
+
+def overview_from_sums(sums: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The ``overview``, from ``order_sums`` by product or finer."""
+    sold = sums.groupBy("product_id").agg(
+        F.sum("orders").alias("orders"),
+        F.sum("counted").alias("counted"),
         F.sum("num_pieces_sold").alias("pieces"),
     )
     per_product = sold.join(_catalogue(products), "product_id", "full")
@@ -74,8 +91,13 @@ def daily_products_estimate(orders: DataFrame) -> DataFrame:
 
 def quota_share(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per seller with orders, ``avg_share``: the part of the daily target that one order meets."""
-    mean_order = orders.groupBy("seller_id").agg(
-        F.try_divide(F.sum("num_pieces_sold"), F.count("num_pieces_sold")).alias("pieces")
+    return quota_share_from_sums(order_sums(orders, ["seller_id"]), sellers)
+
+
+def quota_share_from_sums(sums: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The ``quota_share``, from ``order_sums`` by seller or finer."""
+    mean_order = sums.groupBy("seller_id").agg(
+        F.try_divide(F.sum("num_pieces_sold"), F.sum("counted")).alias("pieces")
     )
     return mean_order.join(sellers, "seller_id").select(
         "seller_id", F.try_divide("pieces", "daily_target").alias("avg_share")
