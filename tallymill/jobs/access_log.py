@@ -1,15 +1,17 @@
 """Jobs on web-server logs in Common Log Format."""
 
+import hashlib
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans import access_log
-from tallymill.sources.formats import in_written_order, read_stored, write_files
+from tallymill.sources.formats import in_written_order, read_stored, store
 from tallymill.sources.lines import NUMBERED_LINE_COLUMNS, read_lines, read_numbered_lines
 from tallymill.sources.reports import save_report
-from tallymill.storage import child, scratch_released
+from tallymill.storage import child, qualified, scratch_released
 
 
 @scratch_released()
@@ -30,21 +32,30 @@ def report_traffic(
 
 
 @scratch_released()
-def load_log_files(spark: SparkSession, logs: str, output: str) -> DataFrame:
-    """Load raw log files into a typed table by month and a quarantine. Writes both in ``log``."""
-    return load_log_lines(read_numbered_lines(spark, logs), output)
+def load_log_files(
+    spark: SparkSession, logs: str, output: str, delivery: str | None = None
+) -> DataFrame:
+    """Add raw log files to a typed table by month and a quarantine. Keeps both in ``log``.
+
+    Loading a ``delivery`` again replaces only that. Its default name derives from ``logs``.
+    """
+    delivery = delivery or hashlib.sha256(qualified(spark, logs).encode()).hexdigest()[:16]
+    return load_log_lines(read_numbered_lines(spark, logs), output, delivery)
 
 
-def load_log_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Divide numbered log lines between ``loaded_requests`` and ``quarantined_lines``.
+def load_log_lines(lines: DataFrame, output: str, delivery: str = "all") -> DataFrame:
+    """Divide a delivery of numbered lines between ``loaded_requests`` and ``quarantined_lines``.
 
     The two tables are sibling folders of one write. Each line is thus parsed once and lands in
-    exactly one of them, and a rerun replaces both together. Logs come roughly in time order, so a
-    task writes to few months and no shuffle is needed.
+    exactly one of them, and a rerun replaces both together. Months alone could not be replaced,
+    since late lines cross them. Logs come roughly in time order, so a task writes to few months
+    and no shuffle is needed.
 
-    Returns the number of stored lines ``n`` per ``file_name`` and ``outcome``.
+    Returns the delivery's number of stored lines ``n`` per ``file_name`` and ``outcome``.
     """
-    spark, is_loaded = lines.sparkSession, F.col("outcome") == "loaded"
+    if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
+        raise ValueError(f"Name a delivery with letters, digits, dots and dashes, not {delivery!r}.")
+    is_loaded = F.col("outcome") == "loaded"
     judged = access_log.parse(lines).withColumn("outcome", access_log.outcome())
     routed = judged.withColumns(
         {
@@ -54,24 +65,25 @@ def load_log_lines(lines: DataFrame, output: str) -> DataFrame:
             "month": F.when(is_loaded, F.month("ts")),
         }
     )
-    write_files(routed, child(output, "log"), partition_by=["table", "year", "month"])
-    return (
-        loaded_requests(spark, output)
-        .select("file_name", F.lit("loaded").alias("outcome"))
-        .unionByName(quarantined_lines(spark, output).select("file_name", "outcome"))
-        .groupBy("file_name", "outcome")
-        .agg(F.count("*").alias("n"))
-    )
+    stored = store(routed, child(output, "log", f"delivery={delivery}"), ["table", "year", "month"])
+    return stored.groupBy("file_name", "outcome").agg(F.count("*").alias("n"))
 
 
 def loaded_requests(spark: SparkSession, output: str) -> DataFrame:
-    """The typed requests of the last load, partitioned by ``year`` and ``month``."""
-    columns = f"file_name STRING, line_no BIGINT, {access_log.COLUMNS}, year INT, month INT"
-    return read_stored(spark, child(output, "log", "table=requests"), columns)
+    """The typed requests of all deliveries, partitioned by ``year`` and ``month``."""
+    requests = _stored_table(spark, output, "requests")
+    return requests.select("file_name", "line_no", *access_log.FIELDS, "year", "month")
 
 
 def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
-    """The lines that the last load refused, unchanged, with the reason as ``outcome``."""
-    columns = f"{NUMBERED_LINE_COLUMNS}, outcome STRING, year INT, month INT"
-    stored = read_stored(spark, child(output, "log", "table=quarantine"), columns)
-    return stored.drop("year", "month")
+    """The lines of all deliveries that were refused, unchanged, with the reason as ``outcome``."""
+    refused = _stored_table(spark, output, "quarantine")
+    return refused.select("file_name", "line_no", "line", "outcome")
+
+
+def _stored_table(spark: SparkSession, output: str, table: str) -> DataFrame:
+    columns = f"""
+        {NUMBERED_LINE_COLUMNS}, {access_log.COLUMNS}, outcome STRING,
+        delivery STRING, table STRING, year INT, month INT
+    """
+    return read_stored(spark, child(output, "log"), columns).where(F.col("table") == table)

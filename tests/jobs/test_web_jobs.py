@@ -36,7 +36,7 @@ def test_every_log_line_lands_in_one_table_also_after_a_rerun(spark, logs, outpu
     assert bag(requests.select("line_no", "size", "year", "month")) == bag(
         [(1, 10, 2023, 7), (3, None, 2022, 12)]
     )
-    assert Path(output, "log", "table=requests", "year=2022", "month=12").is_dir()
+    assert list(Path(output, "log").glob("delivery=*/table=requests/year=2022/month=12"))
     assert sorted(rows_of(access_log.quarantined_lines(spark, output))) == [
         ("1.log", 2, "", "no_match"),
         ("2.log", 1, BAD_TIME, "bad_time"),
@@ -44,6 +44,17 @@ def test_every_log_line_lands_in_one_table_also_after_a_rerun(spark, logs, outpu
     ]
 
 
+def test_a_later_delivery_keeps_the_earlier_and_replaces_only_itself(spark, tmp_path, output):
+    july, august = log_line(), log_line(time="02/Aug/2023:00:00:00 -0400")
+    for name, lines in [("07", [july]), ("08", [august, "junk"]), ("08", [august, july])]:
+        access_log.load_log_files(spark, write_lines(tmp_path / name / f"{name}.log", lines), output)
+    requests = access_log.loaded_requests(spark, output).select("file_name", "month")
+    assert bag(requests) == bag([("07.log", 7), ("08.log", 8), ("08.log", 7)])
+    assert access_log.quarantined_lines(spark, output).count() == 0
+    with pytest.raises(ValueError, match="Name a delivery"):
+        access_log.load_log_files(spark, str(tmp_path / "07"), output, "../other")
+
+
 def test_the_address_export_never_overwrites(spark, logs, output):
     assert bag(web.export_addresses(spark, logs, output)) == bag([("a", 2), ("b", 2), ("", 1)])
     before = {path: path.read_bytes() for path in Path(output).iterdir()}
