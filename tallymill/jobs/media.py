@@ -6,13 +6,17 @@ from tallymill.plans import blogs
 from tallymill.plans.episodes import season_ratings
 from tallymill.sources.formats import JSON, in_written_order, read_csv, read_files
 from tallymill.sources.reports import save_report
+from tallymill.storage import materialize, scratch_released
 
 
+@scratch_released()
 def enrich_posts(
     spark: SparkSession, posts: str, output: str, popular_above: int = blogs.POPULAR_ABOVE
 ) -> DataFrame:
     """Add doubled hits, a popularity flag and an author id to JSON blog posts. Writes ``posts``."""
-    enriched = blogs.enrich(read_files(spark, posts, JSON, blogs.COLUMNS), popular_above)
+    # The sort reads its input twice, first to choose its ranges; the JSON is parsed only once.
+    parsed = materialize(read_files(spark, posts, JSON, blogs.COLUMNS).drop("Url", "Published"))
+    enriched = blogs.enrich(parsed, popular_above)
     return in_written_order(save_report(output, "posts", enriched))
 
 

@@ -105,6 +105,18 @@ def traffic_report(
     )
 
 
+def top_resource(log: DataFrame) -> DataFrame:
+    """The most requested ``resource`` and its count ``n``; the first by name on a tie."""
+    requests = log.groupBy("resource").agg(F.count("*").alias("n"))
+    return requests.orderBy(F.desc("n"), "resource").limit(1)
+
+
+def largest_transfer(log: DataFrame) -> DataFrame:
+    """The ``resource`` and ``size`` of the largest single response; the first by name on a tie."""
+    sized = log.where(F.col("size").isNotNull()).select("resource", "size")
+    return sized.orderBy(F.desc("size"), "resource").limit(1)
+
+
 def daily_health(log: DataFrame) -> DataFrame:
     """Per calendar day: requests, distinct hosts, bytes, and the number and share of 404s."""
     per_host = (

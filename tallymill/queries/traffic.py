@@ -12,8 +12,11 @@ from tallymill.queries.access_log import LOG_PARSE_SQL
 from tallymill.sources.tables import read_table
 
 
-def _answer(spark: SparkSession, tables: str, report: str) -> DataFrame:
-    log = access_log.parse(read_table(spark, tables, "access_log"))
+def _log(spark: SparkSession, tables: str) -> DataFrame:
+    return access_log.parse(read_table(spark, tables, "access_log"))
+
+
+def _answer(log: DataFrame, report: str) -> DataFrame:
     return access_log.traffic_report(log, [report]).drop("report")
 
 
@@ -28,7 +31,7 @@ def _by_day(answer: DataFrame) -> DataFrame:
 
 def log_protocols(spark: SparkSession, tables: str) -> DataFrame:
     """The protocols in use; the empty one stands for malformed lines."""
-    return _answer(spark, tables, "protocol").select(F.col("item").alias("protocol"))
+    return _answer(_log(spark, tables), "protocol").select(F.col("item").alias("protocol"))
 
 
 LOG_PROTOCOLS_SQL = f"SELECT DISTINCT protocol FROM ({LOG_PARSE_SQL})"
@@ -36,7 +39,7 @@ LOG_PROTOCOLS_SQL = f"SELECT DISTINCT protocol FROM ({LOG_PARSE_SQL})"
 
 def log_status_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per status, by status."""
-    return _by_number(_answer(spark, tables, "status"), "status")
+    return _by_number(_answer(_log(spark, tables), "status"), "status")
 
 
 LOG_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS n FROM ({LOG_PARSE_SQL}) GROUP BY ALL"
@@ -44,7 +47,7 @@ LOG_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS n FROM ({LOG_PARSE_SQL}) GR
 
 def log_method_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per method, by method."""
-    return _answer(spark, tables, "method").toDF("method", "n")
+    return _answer(_log(spark, tables), "method").toDF("method", "n")
 
 
 LOG_METHOD_COUNTS_SQL = f"SELECT method, count(*) AS n FROM ({LOG_PARSE_SQL}) GROUP BY ALL"
@@ -52,7 +55,7 @@ LOG_METHOD_COUNTS_SQL = f"SELECT method, count(*) AS n FROM ({LOG_PARSE_SQL}) GR
 
 def log_top_hosts(spark: SparkSession, tables: str) -> DataFrame:
     """Requests of every host, the busiest first."""
-    return _answer(spark, tables, "host").toDF("host", "n")
+    return _answer(_log(spark, tables), "host").toDF("host", "n")
 
 
 LOG_TOP_HOSTS_SQL = f"SELECT host, count(*) AS n FROM ({LOG_PARSE_SQL}) GROUP BY ALL"
@@ -60,7 +63,7 @@ LOG_TOP_HOSTS_SQL = f"SELECT host, count(*) AS n FROM ({LOG_PARSE_SQL}) GROUP BY
 
 def log_hourly_traffic(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per hour of the day, the busiest first."""
-    return _by_number(_answer(spark, tables, "hour"), "hour")
+    return _by_number(_answer(_log(spark, tables), "hour"), "hour")
 
 
 LOG_HOURLY_TRAFFIC_SQL = f"""
@@ -70,7 +73,7 @@ LOG_HOURLY_TRAFFIC_SQL = f"""
 
 def log_daily_traffic(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per day of the year, the busiest first."""
-    return _by_day(_answer(spark, tables, "day"))
+    return _by_day(_answer(_log(spark, tables), "day"))
 
 
 LOG_DAILY_TRAFFIC_SQL = f"""
@@ -81,7 +84,9 @@ LOG_DAILY_TRAFFIC_SQL = f"""
 
 def log_daily_errors(spark: SparkSession, tables: str) -> DataFrame:
     """404 errors per day of the year, the worst first; days without any are absent."""
-    return _by_day(_answer(spark, tables, "day_404"))
+    # This test reaches the scan, and spares most lines the pattern.
+    possible = _log(spark, tables).where(F.col("line").contains(str(access_log.NOT_FOUND)))
+    return _by_day(_answer(possible, "day_404"))
 
 
 LOG_DAILY_ERRORS_SQL = f"""
@@ -92,7 +97,7 @@ LOG_DAILY_ERRORS_SQL = f"""
 
 def log_top_resource(spark: SparkSession, tables: str) -> DataFrame:
     """The most requested resource."""
-    return _answer(spark, tables, "top_resource").toDF("resource", "n")
+    return access_log.top_resource(_log(spark, tables))
 
 
 LOG_TOP_RESOURCE_SQL = f"""
@@ -103,7 +108,7 @@ LOG_TOP_RESOURCE_SQL = f"""
 
 def log_largest_transfer(spark: SparkSession, tables: str) -> DataFrame:
     """The largest single response and its resource."""
-    return _answer(spark, tables, "largest_transfer").toDF("resource", "size")
+    return access_log.largest_transfer(_log(spark, tables))
 
 
 LOG_LARGEST_TRANSFER_SQL = f"""

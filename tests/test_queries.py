@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tallymill.cli import named_queries
-from tallymill.queries import access_log, census, fire_calls, sales
+from tallymill.queries import access_log, census, fire_calls, sales, traffic
 from tallymill.session import overridden
 from tests.support import assert_matches_sql, open_tables, plan_of, rows_of
 
@@ -36,6 +36,20 @@ SIZE_DEPENDENT = [
     "web_postcode_traffic",
 ]
 
+# The column by which a query's rows are ordered, and whether it descends. Null is least.
+ORDERED_BY = {
+    "log_status_counts": ("status", False),
+    "log_method_counts": ("method", False),
+    "log_top_hosts": ("n", True),
+    "log_hourly_traffic": ("n", True),
+    "log_daily_traffic": ("n", True),
+    "log_daily_errors": ("n", True),
+    "fire_busiest_months": ("n", True),
+    "fire_busiest_weeks": ("n", True),
+    "fire_busiest_neighborhoods": ("n", True),
+    "fire_slowest_neighborhoods": ("avg_delay", True),
+}
+
 
 @pytest.fixture(scope="module")
 def tables(data_dir):
@@ -105,6 +119,21 @@ def test_a_log_line_is_matched_once_despite_filters(spark, tables):
     assert plan_of(access_log.log_daily_health(spark, str(tables))).count("regexp_replace") == 1
 
 
+def test_single_traffic_questions_do_no_needless_work(spark, tables):
+    assert "Aggregate" not in plan_of(traffic.log_largest_transfer(spark, str(tables)))
+    (source,) = traffic.log_top_resource(spark, str(tables)).inputFiles()
+    assert source.endswith("access_log.parquet")
+    assert "StringContains(line,404)" in plan_of(traffic.log_daily_errors(spark, str(tables)))
+
+
+@pytest.mark.parametrize("name", ORDERED_BY)
+def test_rows_come_in_the_stated_order(spark, tables, name):
+    column, descending = ORDERED_BY[name]
+    values = [row[column] for row in QUERIES[name](spark, str(tables)).collect()]
+    ordered = sorted(values, key=lambda value: (value is not None, value), reverse=descending)
+    assert values == ordered and len(set(values)) > 1
+
+
 def test_the_preview_is_five_different_lines(spark, tables):
     preview = rows_of(access_log.log_preview(spark, str(tables)))
     assert len(set(preview)) == 5 and set(preview) <= set(ask(tables, "FROM access_log"))
