@@ -72,7 +72,7 @@ def apply_extract_files(
     spark: SparkSession, extract: str, extract_month: int, output: str
 ) -> DataFrame:
     """Replace the neighbourhoods that one raw extract delivers. Keeps the table ``residents``."""
-    rows = read_extracts(spark, extract).withColumn("extract_month", F.lit(extract_month))
+    rows = census.with_constant(read_extracts(spark, extract), "extract_month", extract_month)
     _replace_areas(rows, output)
     return _areas_by_extract(spark, output)
 

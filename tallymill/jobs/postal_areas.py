@@ -31,7 +31,7 @@ def report_population(
     rows = save_report(output, "areas", parsed)
     reports = {
         "population": postal_areas.population_report(rows, state, k),
-        "populous": postal_areas.populous(rows, populous_above),
+        "populous": postal_areas.populous_by_sql(rows, populous_above),
     }
     return save_reports(output, reports)["population"]
 

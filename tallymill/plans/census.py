@@ -81,6 +81,11 @@ def with_district_length(census: DataFrame) -> DataFrame:
     return census.withColumn("district_length", F.length("district"))
 
 
+def with_constant(census: DataFrame, name: str, value: int | str) -> DataFrame:
+    """Add a column with the same value in every row, such as the month of their extract."""
+    return census.withColumn(name, F.lit(value))
+
+
 def load_by_pattern(
     lines: DataFrame, pattern: str = STRICT_LINE, columns: Mapping[str, str] = FIELDS
 ) -> DataFrame:
@@ -123,8 +128,15 @@ def neighborhood_names(census: DataFrame) -> DataFrame:
     )
 
 
-def totals(census: DataFrame, descending: bool = False) -> DataFrame:
-    """The four counts summed per neighbourhood, ordered by foreign women, then foreign men."""
+def totals(
+    census: DataFrame, descending: bool = False, districts: Sequence[str] | None = None
+) -> DataFrame:
+    """The four counts summed per neighbourhood, ordered by foreign women, then foreign men.
+
+    If ``districts`` are listed, only those are covered.
+    """
+    if districts is not None:
+        census = census.where(F.col("district").isin(*districts))
     summed = census.groupBy(*AREA).agg(*(F.sum(count).alias(count) for count in COUNTS))
     return summed.orderBy("foreign_women", "foreign_men", *AREA, ascending=not descending)
 

@@ -71,7 +71,13 @@ def validate(lines: DataFrame) -> DataFrame:
 
 
 def populous(areas: DataFrame, above: int = POPULOUS_ABOVE) -> DataFrame:
-    """The areas with more than ``above`` inhabitants. All areas are offered as ``VIEW``."""
+    """The areas with more than ``above`` inhabitants."""
+    large = areas.where(F.col("pop") > above).select(*SCHEMA.fieldNames())
+    return large.withColumnRenamed("state", "state_code")
+
+
+def populous_by_sql(areas: DataFrame, above: int = POPULOUS_ABOVE) -> DataFrame:
+    """The same rows as ``populous``, asked in SQL of ``VIEW``, under which the areas stay."""
     areas.createOrReplaceTempView(VIEW)
     return areas.sparkSession.sql(_POPULOUS, {"above": above})
 

@@ -113,3 +113,25 @@ def test_statistics_cover_the_chosen_districts_in_name_order(rows):
         ("CENTRO", "SOL", 2, 1, 0.5, 2),
         ("RETIRO", "SOL", 4, 0, 0.0, 2),
     ]
+
+
+def test_totals_can_be_limited_to_districts(rows):
+    assert rows_of(census.totals(rows, districts=["RETIRO", "NOWHERE"])) == [
+        ("RETIRO", "SOL", 4, 2, 0, 5)
+    ]
+
+
+def test_a_constant_column_comes_and_goes(rows):
+    marked = census.with_constant(rows, "mark", 5)
+    assert bag(marked.select("mark")) == {(5,): 9} and bag(marked.drop("mark")) == bag(rows)
+
+
+def test_each_extract_is_compared_with_the_last_one_of_its_neighborhood(spark):
+    def extract(month, **residents):
+        lines = [census_line("CENTRO", name, counts=(n, 1, "", "")) for name, n in residents.items()]
+        return census.with_constant(cleaned(spark, lines), "extract_month", month)
+
+    sent = extract(8, SOL=5, VEGA=2, ONCE=1).union(extract(9, SOL=3)).union(extract(10, VEGA=9))
+    assert bag(census.extract_changes(sent).drop("district")) == bag(
+        [("SOL", 9, 4, 8, -2), ("VEGA", 10, 10, 8, 7)]
+    )

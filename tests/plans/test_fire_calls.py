@@ -76,3 +76,17 @@ def test_association_runs_from_independent_to_determined(spark, pairs, strength)
     records = [{"neighborhood": name, "zipcode": int(code)} for name, code in pairs.split()]
     measured = fire_calls.neighborhood_zip_association(samples.calls(spark, *records, {})).first()
     assert (measured.n, measured.cramers_v) == (len(records), pytest.approx(strength))
+
+
+def test_the_time_audit_tells_missing_from_unreadable(spark):
+    calls = samples.calls(
+        spark,
+        {"call_date": "02/03/2018", "watch_date": "", "available_dt_tm": "02/03/2018 01:00:00 PM"},
+        {"call_date": "02/30/2018", "available_dt_tm": "02/03/2018 13:00:00 PM"},
+        {"call_date": "2/3/2018"},
+    )
+    assert rows_of(fire_calls.time_audit(calls)) == [
+        ("call_date", 0, 2, 1),
+        ("watch_date", 2, 1, 0),
+        ("available_dt_tm", 1, 1, 1),
+    ]

@@ -79,3 +79,13 @@ def test_null_states_and_null_populations_rank_last(spark):
         ("top_states", None, 5),
         ("top_states", "CA", 1),
     ]
+
+
+def test_the_filter_and_its_sql_agree_and_only_the_sql_needs_a_view(spark):
+    areas = postal_areas.parse(numbered(spark, ['{"zip": "1", "pop": 6}', '{"pop": 5}', "{}"]))
+    spark.catalog.dropTempView(postal_areas.VIEW)
+    filtered = postal_areas.populous(areas, 5)
+    assert not spark.catalog.tableExists(postal_areas.VIEW)
+    asked = postal_areas.populous_by_sql(areas, 5)
+    assert filtered.dtypes == asked.dtypes
+    assert rows_of(filtered) == rows_of(asked) == [("1", None, None, 6, None)]

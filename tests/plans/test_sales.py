@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.plans import bills, sales, seller_ranking
+from tallymill.sources.formats import store_sorted
 from tests import samples
 from tests.support import bag, rows_of, table
 
@@ -161,3 +162,10 @@ def test_fingerprints_and_their_duplicates(spark):
         (key[0], value) for key, value in expected.items()
     )
     assert bag(bills.duplicates(orders)) == bag([(md5("A"), 2), (None, 2)])
+
+
+def test_an_export_has_unknown_sizes_last_and_unknown_dates_first(spark, output):
+    rows = [(None, MONDAY), (-1, MONDAY), (5, TUESDAY), (5, MONDAY), (5, None), (5, MONDAY)]
+    orders = samples.orders(spark, "num_pieces_sold sale_date", rows)
+    exported = store_sorted(orders, sales.export_order(), output).orderBy("row_no")
+    assert rows_of(exported.select("row_no", "order_id")) == list(enumerate([4, 3, 5, 2, 1, 0], 1))
