@@ -2,7 +2,7 @@
 
 Tasks compile the items into suffix automata of bounded size. These are broadcast, and the words of
 every document stream through them where the document lies: the corpus is never shuffled. Automata
-beyond the broadcast bound take further passes, with the same result.
+beyond the broadcast bound take further passes, which find the same spans.
 
 Texts are compared as words: A-Z is lower-cased, and ASCII other than letters and digits separates.
 """
@@ -105,12 +105,13 @@ def _with_findings(docs: DataFrame, benchmark: Benchmark, text: str, column: str
 
 
 def _one_pass(rows: DataFrame, groups: Broadcast, text: str, column: str) -> DataFrame:
-    return annotate(
-        rows,
-        {text: "STRING", column: _FINDINGS_TYPE},
-        lambda texts, earlier: [_findings(groups.value, texts, earlier.to_pylist())],
-        f"{column} {_FINDINGS_TYPE}",
-    )
+    def scan(texts: pa.Array, earlier: pa.Array) -> list[list[dict]]:
+        findings = _findings(groups.value, texts, earlier.to_pylist())
+        _cut_until_clean(groups.value, [found for found in findings if found["n_hit"]])
+        return [findings]
+
+    inputs = {text: "STRING", column: _FINDINGS_TYPE}
+    return annotate(rows, inputs, scan, f"{column} {_FINDINGS_TYPE}")
 
 
 def _passes(benchmark: Benchmark) -> Iterator[list[_ItemGroup]]:
@@ -164,7 +165,13 @@ def _findings(
 
     hits = np.diff(offsets_of(hit)[words.offsets])
     findings = [
-        {"n_words": n, "n_hit": h, "longest_match": m, "item_ids": sorted(ids - {None}), "spans": []}
+        {
+            "n_words": n,
+            "n_hit": h,
+            "longest_match": m,
+            "item_ids": sorted(ids - {None}),
+            "spans": [],
+        }
         for n, h, m, ids in zip(words.counts.tolist(), hits.tolist(), longest.tolist(), item_ids)
     ]
     leaking = np.flatnonzero(hits)
@@ -173,6 +180,18 @@ def _findings(
     return findings
 
 
+def _cut_until_clean(groups: Sequence[_ItemGroup], findings: Sequence[dict]) -> None:
+    """A cut can put the two halves of another passage together; cut those out as well."""
+    while findings:
+        texts = pa.array([found["clean_text"] for found in findings])
+        again = zip(findings, _findings(groups, texts, [None] * len(texts)))
+        findings = []
+        for found, rescanned in again:
+            if rescanned["n_hit"]:
+                found["clean_text"] = rescanned["clean_text"]
+                findings.append(found)
+
+
 def _cut(content: bytes, words: Words, row: int, hit: np.ndarray) -> dict:
     """The runs of hit words in one text, and the text without them."""
     own = slice(words.offsets[row], words.offsets[row + 1])
