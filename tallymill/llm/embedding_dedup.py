@@ -81,9 +81,12 @@ def embedding_classes(
     """
     ids = embeddings.select(named(key).cast("long").alias("id"))
     vectors = materialize(_usable(embeddings, key, vector, label))
-    same = [F.first(name).alias(name) for name in ("space", "vector")]
     points = materialize(
-        vectors.groupBy(*_FINGERPRINT).agg(F.min("id").alias("id"), F.count("*").alias("copies"), *same)
+        vectors.groupBy(*_FINGERPRINT).agg(
+            F.min("id").alias("id"),
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ("space", "vector")),
+        )
     )
     for _ in range(search.attempts):
         found = _search(points.drop(*_FINGERPRINT), threshold, search)
@@ -219,7 +222,8 @@ def _audit(points: DataFrame, counts: DataFrame, threshold: float, most: int) ->
             for space, rows, vectors in _by_space(part):
                 if space in probes.value:
                     ids, asking = probes.value[space]
-                    linked = (asking @ vectors.T >= threshold) & (ids[:, None] != rows["id"].to_numpy())
+                    linked = asking @ vectors.T >= threshold
+                    linked &= ids[:, None] != rows["id"].to_numpy()
                     true = linked @ rows["copies"].to_numpy()
                     yield pa.record_batch({"id": ids[true > 0], "true": true[true > 0]})
 

@@ -26,7 +26,9 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # Element names by their part in a page.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-_CONTAINERS = frozenset("article aside body center div footer header main nav section table".split())
+_CONTAINERS = frozenset(
+    "article aside body center div footer header main nav section table".split()
+)
 _BLOCKS = _PROSE | _CONTAINERS | frozenset(
     "address br caption dd details dialog dl dt fieldset figcaption figure form hr html li menu "
     "ol summary td th tr ul".split()

@@ -84,7 +84,9 @@ def drop_near_duplicates(
 
 
 def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
-    rows = docs.select(named(key).cast("long").alias("doc"), named(text).cast("string").alias("text"))
+    rows = docs.select(
+        named(key).cast("long").alias("doc"), named(text).cast("string").alias("text")
+    )
     return rows.where(F.col("doc").isNotNull())
 
 
@@ -92,9 +94,12 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _classes(docs: DataFrame, threshold: Threshold, width: int, orders: int) -> DataFrame:
     sets = shared_sets(docs, width, threshold)
     linkable = sets.where(F.col("n_shared").isNotNull())
-    same = [F.first(name).alias(name) for name in ("size", "n_shared", "typicality", "prefix")]
     distinct = materialize(
-        linkable.groupBy("fingerprint").agg(F.min("doc").alias("doc"), F.count("*").alias("n"), *same)
+        linkable.groupBy("fingerprint").agg(
+            F.min("doc").alias("doc"),
+            F.count("*").alias("n"),
+            *(F.first(name).alias(name) for name in ("size", "n_shared", "typicality", "prefix")),
+        )
     )
     originals = distinct.where(F.col("n") > 1).select("fingerprint", F.col("doc").alias("original"))
     copies = lookup(linkable.select("doc", "fingerprint"), originals, ["fingerprint"], "inner")
@@ -133,7 +138,8 @@ def _links(entries: DataFrame, verifier: "_Verifier") -> list[DataFrame]:
         if meetings <= _MEETINGS_PER_ENTRY * n_entries or 2 * meetings > meetings_before:
             return [*links, verifier.links(_remaining_pairs(entries, verifier.threshold))]
         # The first pivot is the most typical document, and later ones are strays drawn at random.
-        merit = F.struct("stray", F.xxhash64("doc", F.lit(attempt))) if attempt else F.col("typicality")
+        luck = F.xxhash64("doc", F.lit(attempt))
+        merit = F.struct("stray", luck) if attempt else F.col("typicality")
         merged = connected_components(verifier.links(_pivot_pairs(entries, merit)))
         entries = (
             lookup(entries, merged.toDF("component", "merged"), ["component"])
@@ -195,11 +201,12 @@ def _remaining_pairs(entries: DataFrame, threshold: Threshold) -> DataFrame:
     strays = entries.where("stray").select("shingle", entry.alias("one"))
     met = join_in_blocks(strays, entries.select("shingle", entry.alias("other")), ["shingle"])
     one, other = F.col("one"), F.col("other")
+    overlap_at_most = F.least(one.ahead, other.ahead)
     return (
         met.where(one.member.component != other.member.component)
         .where(~other.stray | (one.member.doc < other.member.doc))
         .where(F.coalesce(one.previous != other.previous, F.lit(True)))
-        .where(threshold.is_met(F.least(one.ahead, other.ahead), one.member.size, other.member.size))
+        .where(threshold.is_met(overlap_at_most, one.member.size, other.member.size))
         .select(
             F.least(one.member, other.member).alias("one"),
             F.greatest(one.member, other.member).alias("other"),
@@ -265,13 +272,13 @@ def _verify(pairs: pa.Table, sets: pa.Table, threshold: Threshold, orders: int)
         ranking = np.lexsort([mix(own.view(np.uint64) + np.uint64(order)), classes])
         return np.sort(own[ranking[: threshold.prefix_length(rows[doc]["size"], len(own))]])
 
-    flat = pairs.flatten()
+    flat, further = pairs.flatten(), range(1, orders)
     columns = ("one.doc", "other.doc", "one.component", "other.component")
     for one, other, *components in zip(*(flat[name].to_pylist() for name in columns)):
         low, high = sorted(map(root, components))
         if (
             low != high
-            and all(_overlap(prefix(one, order), prefix(other, order)) for order in range(1, orders))
+            and all(_overlap(prefix(one, order), prefix(other, order)) for order in further)
             and threshold.is_met(
                 _overlap(shingles(one), shingles(other)), rows[one]["size"], rows[other]["size"]
             )

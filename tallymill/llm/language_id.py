@@ -94,10 +94,10 @@ def fit_languages(
     text: str = "text",
     label: str = "lang",
 ) -> LanguageModel:
-    """Learn from up to ``max_per_language`` distinct texts of the ``max_languages`` commonest labels.
+    """Learn the ``max_languages`` commonest labels from up to ``max_per_language`` texts each.
 
-    Rows without a label or without a letter are ignored. A model without any examples calls every
-    text undetermined.
+    Repeated texts count once, and rows without a label or without a letter are ignored. A model
+    without any examples calls every text undetermined.
     """
     ship_library(docs.sparkSession)
     labelled = docs.select(

@@ -57,7 +57,8 @@ class PerfectHash:
             word += level_starts[level]
             up_to_own = self._words[word] << (63 - bit).astype(np.uint64)
             found = up_to_own >> np.uint64(63) == 1
-            slots[waiting[found]] = (self._set_before[word] + np.bitwise_count(up_to_own) - 1)[found]
+            ranks = self._set_before[word] + np.bitwise_count(up_to_own) - 1
+            slots[waiting[found]] = ranks[found]
             waiting = waiting[~found]
         return slots
 

@@ -12,6 +12,7 @@ import struct
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
+from itertools import pairwise
 from os.path import commonprefix
 
 import regex
@@ -58,8 +59,8 @@ class ByteVocabulary:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
-        known = self._pieces.get
-        return b"".join([known(piece) or self._learn(piece) for piece in self.splitter.findall(text)])
+        known, pieces = self._pieces.get, self.splitter.findall(text)
+        return b"".join([known(piece) or self._learn(piece) for piece in pieces])
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of every non-empty prefix, continuing the table ``known``."""
@@ -93,7 +94,7 @@ class ByteVocabulary:
         """How a token's bytes merge: per step its rank, and the first and last part before it."""
         parts, steps = [bytes([byte]) for byte in self.tokens[token]], []
         while True:
-            ranks = [self.ranks.get(left + right, math.inf) for left, right in zip(parts, parts[1:])]
+            ranks = [self.ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
             steps.append((lowest := min(ranks, default=math.inf), parts[0], parts[-1]))
             if lowest == math.inf:
                 return steps
@@ -160,4 +161,5 @@ class EditableText:
     def _with_table(self, piece: bytes, place: int) -> tuple[bytes, list[int]]:
         """A piece and its table, which is taken from its forerunner as far as their bytes agree."""
         former, table = self._pieces[place] if place < len(self._pieces) else (b"", [])
-        return piece, self.vocabulary.last_tokens(piece, table[: len(commonprefix([former, piece]))])
+        unchanged = len(commonprefix([former, piece]))
+        return piece, self.vocabulary.last_tokens(piece, table[:unchanged])

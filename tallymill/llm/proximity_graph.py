@@ -40,7 +40,8 @@ def build_graph(nodes: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     own = np.arange(len(nodes))[:, None]
     offered = np.zeros(distances.shape, bool)
     offered[own, _nearest(distances, _NEAR_CANDIDATES)] = True
-    offered[own, np.random.default_rng(0).integers(len(own), size=(len(own), _FAR_CANDIDATES))] = True
+    chance = np.random.default_rng(0)
+    offered[own, chance.integers(len(own), size=(len(own), _FAR_CANDIDATES))] = True
     np.fill_diagonal(offered, False)
     edges = _robust_prune(distances, offered, degree, alpha)
     return _robust_prune(distances, edges | edges.T, degree, alpha)

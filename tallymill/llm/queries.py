@@ -4,6 +4,8 @@ A query gives one row per row of its table. Long results, such as token ids and
 into counts and digests, by which two runs can be compared.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ LISTED_SITES = (
     Listed(BLOCK, "net", "/fr/"),
 )
 
+_LOWER_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents to a token store, and read each back by its key."""
@@ -54,10 +58,32 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_match",
     )
 
 
+BENCHMARK_LEAKS_SQL = rf"""
+    WITH split AS (
+        SELECT is_item, id, regexp_extract_all({_LOWER_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+        FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
+              UNION ALL SELECT false, doc_id, text FROM documents)),
+    placed AS (SELECT *, unnest(generate_series(1, len(w))) AS i FROM split),
+    windows AS (
+        SELECT id AS item, least(len(w), 10) AS n, w[i:i + 9] AS words FROM placed
+        WHERE is_item AND (i = 1 OR i + 9 <= len(w))),
+    hits AS (
+        SELECT id, item, unnest(range(i, i + n)) AS word
+        FROM (SELECT id, i, n, w[i:i + n - 1] AS words
+              FROM placed, (SELECT DISTINCT n FROM windows) WHERE NOT is_item)
+        JOIN windows USING (n, words))
+    SELECT id AS doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item::TEXT, ',' ORDER BY item::TEXT), ''))
+               AS items_sha256,
+           n_hit > 0 AS contaminated
+    FROM (SELECT id, len(w) AS n_words FROM split WHERE NOT is_item) LEFT JOIN hits USING (id)
+    GROUP BY id, n_words
+"""
+
+
 def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Each vector's links and class among the vectors of its label, at a cosine of 0.93."""
     return embedding_classes(read_table(spark, tables, "embeddings"))
@@ -139,6 +165,27 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicate_classes(_texts(spark, tables))
 
 
+NEAR_DUPLICATES_SQL = rf"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id, regexp_extract_all({_LOWER_SQL}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id, array_to_string(w[i:i + 4], ' ') AS shingle
+        FROM (SELECT *, unnest(generate_series(1, len(w))) AS i FROM split)
+        WHERE i = 1 OR i + 4 <= len(w)),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+    sized AS (FROM shingles JOIN sizes USING (doc_id)),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS partner FROM sized a JOIN sized b USING (shingle)
+        GROUP BY 1, 2, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))),
+    reached AS (
+        SELECT doc_id, doc_id AS origin FROM split
+        UNION SELECT partner, origin FROM reached JOIN links USING (doc_id))
+    SELECT doc_id, n AS n_shingles, min(origin) AS component_id
+    FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2
+"""
+
+
 def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "documents").select("doc_id", "text")
 

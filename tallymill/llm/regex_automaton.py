@@ -154,7 +154,7 @@ def _subsets(
 
     for subset in subsets:
         if len(subsets) > max_states:
-            raise ValueError(f"The patterns need over {max_states} states; scan for them in groups.")
+            raise ValueError(f"The patterns need over {max_states} states; divide them.")
         ahead = starts.union(*(positions.follow[place] for place in subset))
         transitions.append([number_of(ahead & readers) for readers in classes])
     return subsets, transitions

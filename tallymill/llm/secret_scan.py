@@ -108,7 +108,8 @@ def mask_secrets(
 
     column = unique_name("masked")
     scanned = annotate(docs, {text: "STRING"}, masked, f"{column} BINARY")
-    return scanned.withColumn(text, F.coalesce(F.col(column).cast("string"), named(text))).drop(column)
+    result = F.coalesce(F.col(column).cast("string"), named(text))
+    return scanned.withColumn(text, result).drop(column)
 
 
 class _Scanner:

@@ -74,7 +74,8 @@ class TextEncoder:
             words = Words.of(texts, AT_WHITE_SPACE_CASED)
             coded = words.spellings().dictionary_encode()
             ids = pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.binary())
-            bodies = pc.binary_join(as_lists(ids.take(coded.indices), words.offsets), b"").to_pylist()
+            per_text = as_lists(ids.take(coded.indices), words.offsets)
+            bodies = pc.binary_join(per_text, b"").to_pylist()
         return [body + self._end for body in bodies]
 
     def _ids_of(self, words: Sequence[bytes]) -> list[bytes]:
@@ -87,7 +88,8 @@ class TextEncoder:
             encoding = self._encode("".join(spelled))
             token_starts = [begin for begin, _ in encoding.offsets]
             offsets = np.searchsorted(token_starts, offsets_of(list(map(len, spelled))))
-            for place, ids in zip(places, as_binaries(self._raw(encoding.ids), offsets).to_pylist()):
+            per_word = as_binaries(self._raw(encoding.ids), offsets)
+            for place, ids in zip(places, per_word.to_pylist()):
                 found[place] = self._words.keep(words[place], ids)
         return found
 
@@ -136,11 +138,12 @@ class TokenStore:
         occurrence = F.col("occurrence") if "occurrence" in keys.columns else F.lit(0)
         keys = keys.select("key", occurrence.cast("long").alias("occurrence")).distinct()
         identity = f"key {keys.dtypes[0][1]}, occurrence BIGINT"
+        id_type = id_column_type(packed)
 
         def locate(part: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
             found, slots = self._locate(part[0].as_py(), _digests_of(rows))
-            location = {name: slots[name].astype(np.int64) for name in _LOCATION}
-            return pa.table({name: rows[name].take(found) for name in ("key", "occurrence")} | location)
+            asked = {name: rows[name].take(found) for name in ("key", "occurrence")}
+            return pa.table(asked | {name: slots[name].astype(np.int64) for name in _LOCATION})
 
         def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in chain.from_iterable(map(_neighbours, batches)):
@@ -159,9 +162,7 @@ class TokenStore:
             .applyInArrow(locate, f"{identity}, {_LOCATION_COLUMNS}")
             .repartition(len(self.shard_starts), "shard")
             .sortWithinPartitions("shard", "offset")
-            .mapInArrow(
-                read, f"{identity}, start BIGINT, n_tokens BIGINT, token_ids {id_column_type(packed)}"
-            )
+            .mapInArrow(read, f"{identity}, start BIGINT, n_tokens BIGINT, token_ids {id_type}")
         )
 
     def _locate(self, part: int, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

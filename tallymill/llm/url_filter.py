@@ -59,9 +59,8 @@ def weak_labels(
     addresses = pages.select(named(url).cast("string").alias("url"))
     spam = F.lit([f"host:{word}" for word in spam_words]).cast("array<string>")
     host, path = F.col("host"), F.col("path")
-    blocked = F.coalesce(
-        _longest_fit(host, path, listed).verdict == BLOCK, F.arrays_overlap(_tokens(host, path), spam)
-    )
+    is_spam = F.arrays_overlap(_tokens(host, path), spam)
+    blocked = F.coalesce(_longest_fit(host, path, listed).verdict == BLOCK, is_spam)
     parts = {"host": host_of(F.col("url")), "path": path_of(F.col("url"))}
     return addresses.withColumns(parts).select("url", blocked.alias("blocked"))
 
@@ -115,9 +114,10 @@ def mine_rules(
         )
         .where(F.col("confidence") >= min_confidence)
     )
-    as_baskets = confident.select(F.array_join("tokens", " ").alias("basket"))
-    redundant = _matches(as_baskets, confident).where(F.array_join("tokens", " ") != F.col("basket"))
-    return confident.join(redundant.select(F.split("basket", " ").alias("tokens")), "tokens", "anti")
+    as_basket = F.array_join("tokens", " ")
+    containing = _matches(confident.select(as_basket.alias("basket")), confident)
+    redundant = containing.where(as_basket != F.col("basket")).select(F.split("basket", " "))
+    return confident.join(redundant.toDF("tokens"), "tokens", "anti")
 
 
 def judge_urls(
@@ -153,7 +153,9 @@ def judge_urls(
 
 def _longest_fit(host: Column, path: Column, listed: Sequence[Listed]) -> Column:
     """The ``rule`` and ``verdict`` of the entry that decides, or null."""
-    ordered = sorted(listed, key=lambda entry: (-len(entry.host + entry.path), entry.verdict != BLOCK))
+    ordered = sorted(
+        listed, key=lambda entry: (-len(entry.host + entry.path), entry.verdict != BLOCK)
+    )
     fits = [
         F.when(
             ((host == entry.host) | host.endswith(f".{entry.host}")) & path.startswith(entry.path),

@@ -53,7 +53,9 @@ def overlapping_shards(
 
 
 def _sizes_above(members: DataFrame, limit: int) -> DataFrame:
-    return materialize(members.groupBy(*CELL).agg(F.count("*").alias("n")).where(F.col("n") > limit))
+    return materialize(
+        members.groupBy(*CELL).agg(F.count("*").alias("n")).where(F.col("n") > limit)
+    )
 
 
 def _split(members: DataFrame, shard_size: int, overlap: int, threshold: float) -> DataFrame:
