@@ -57,16 +57,19 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
 COMMANDS = (
     query,
     access_log.report_traffic,
+    access_log.report_visits,
     access_log.load_log_files,
     web.export_addresses,
     web.search_log_files,
     web.report_account_activity,
     accounts.merge_account_files,
+    accounts.record_account_history,
     words.report_top_words,
     words.count_file_lines,
     sales.report_sales,
     sales.export_sorted_orders,
     census.report_census,
+    census.report_age_structure,
     census.apply_extract_files,
     census.record_landing_totals,
     census_warehouse.build_census_warehouse,
@@ -90,6 +93,8 @@ COMMANDS = (
     streams.stream_to_archive,
     streams.stream_hourly_status,
     streams.stream_user_hits,
+    streams.stream_error_feed,
+    streams.stream_revenue,
 )
 
 

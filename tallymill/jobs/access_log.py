@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.plans import access_log
+from tallymill.plans import access_log, visits
 from tallymill.sources.formats import in_written_order, read_stored, store
 from tallymill.sources.lines import NUMBERED_LINE_COLUMNS, read_lines, read_numbered_lines
 from tallymill.sources.reports import save_report
@@ -31,6 +31,19 @@ def report_traffic(
     return in_written_order(save_report(output, "traffic", traffic))
 
 
+@scratch_released()
+def report_visits(
+    spark: SparkSession, logs: str, output: str, max_gap_seconds: int = visits.MAX_GAP_SECONDS
+) -> DataFrame:
+    """Cut raw log files into each visitor's visits, which end at a pause. Writes ``visits``."""
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return access_log.parse(lines).drop("line", "ident", "method", "protocol", "status")
+
+    log = read_numbered_lines(spark, logs, parse)
+    return save_report(output, "visits", visits.visits(log, max_gap_seconds))
+
+
 @scratch_released()
 def load_log_files(
     spark: SparkSession, logs: str, output: str, delivery: str | None = None
@@ -54,7 +67,9 @@ def load_log_lines(lines: DataFrame, output: str, delivery: str = "all") -> Data
     Returns the delivery's number of stored lines ``n`` per ``file_name`` and ``outcome``.
     """
     if not re.fullmatch(r"[\w.-]+", delivery, re.ASCII):
-        raise ValueError(f"Name a delivery with letters, digits, dots and dashes, not {delivery!r}.")
+        raise ValueError(
+            f"Name a delivery with letters, digits, dots and dashes, not {delivery!r}."
+        )
     is_loaded = F.col("outcome") == "loaded"
     judged = access_log.parse(lines).withColumn("outcome", access_log.outcome())
     routed = judged.withColumns(

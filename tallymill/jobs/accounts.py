@@ -1,11 +1,12 @@
-"""Keeping a table of current web accounts."""
+"""Keeping the current web accounts and their history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans import accounts
+from tallymill.plans import account_history, accounts
 from tallymill.session import run_together
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.lines import NUMBERED_LINE_COLUMNS, read_numbered_lines
+from tallymill.sources.reports import save_report
 from tallymill.storage import child, scratch_released
 
 
@@ -27,11 +28,30 @@ def merge_account_lines(lines: DataFrame, output: str) -> DataFrame:
         *accounts.FIELDS, "file_name", "line_no"
     )
     incomplete = lines.where(~accounts.is_complete()).select("file_name", "line_no", "line")
-    table, rejected = _account_table(spark, output), _rejected_table(spark, output)
+    table, rejected = _account_table(spark, output), _line_table(spark, output, "rejected")
     run_together(spark, [lambda: table.merge(records), lambda: rejected.merge(incomplete)])
     return table.read()
 
 
+@scratch_released()
+def record_account_history(spark: SparkSession, delivery: str, output: str) -> DataFrame:
+    """Add delivered account files to each account's versions. Keeps ``history``, ``rejected``."""
+    return extend_history(read_numbered_lines(spark, delivery), output)
+
+
+def extend_history(lines: DataFrame, output: str) -> DataFrame:
+    """Add numbered account lines to the stored ``history`` of versions, and return that.
+
+    All complete lines are kept, once each, in ``accepted``, and the history is derived from them
+    anew. So a file may come late, after those that follow it, or any number of times.
+    """
+    spark, lines = lines.sparkSession, lines.select("file_name", "line_no", "line")
+    accepted, rejected = (_line_table(spark, output, name) for name in ("accepted", "rejected"))
+    complete, incomplete = lines.where(accounts.is_complete()), lines.where(~accounts.is_complete())
+    run_together(spark, [lambda: accepted.merge(complete), lambda: rejected.merge(incomplete)])
+    return save_report(output, "history", account_history.versions(accepted.read()))
+
+
 def current_accounts(spark: SparkSession, output: str) -> DataFrame:
     """The accounts as the merges into ``output`` have left them."""
     return _account_table(spark, output).read()
@@ -39,7 +59,7 @@ def current_accounts(spark: SparkSession, output: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines that merges into ``output`` have set aside."""
-    return _rejected_table(spark, output).read()
+    return _line_table(spark, output, "rejected").read()
 
 
 def _account_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -49,5 +69,5 @@ def _account_table(spark: SparkSession, output: str) -> KeyedTable:
     )
 
 
-def _rejected_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, child(output, "rejected"), NUMBERED_LINE_COLUMNS, DataFrame.distinct)
+def _line_table(spark: SparkSession, output: str, name: str) -> KeyedTable:
+    return KeyedTable(spark, child(output, name), NUMBERED_LINE_COLUMNS, DataFrame.distinct)

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.numeric import to_integer
 from tallymill.plans import census
+from tallymill.plans.age_structure import age_structure, neighborhoods_of
 from tallymill.session import run_together
 from tallymill.sources import catalog
 from tallymill.sources.formats import (
@@ -19,7 +21,7 @@ from tallymill.sources.formats import (
     write_files,
 )
 from tallymill.sources.lines import number_lines, placed_lines, read_numbered_lines
-from tallymill.sources.reports import save_reports
+from tallymill.sources.reports import save_report, save_reports
 from tallymill.storage import child, scratch_released
 
 
@@ -57,6 +59,30 @@ def report_census(
     return in_written_order(stored["totals"])
 
 
+@scratch_released()
+def report_age_structure(
+    spark: SparkSession,
+    extracts: str,
+    output: str,
+    districts: Sequence[str] = census.SELECTED_DISTRICTS,
+) -> DataFrame:
+    """Give residents and their mean and median age for every neighbourhood, district and the city.
+
+    ``extracts`` is a pattern such as ``census/*`` for folders whose names end in the month of their
+    raw files, as yyyyMM. Writes ``age_structure``, which is returned, and ``neighborhood_ages``
+    with just the neighbourhoods of ``districts``.
+    """
+
+    def parse(lines: DataFrame) -> DataFrame:
+        month = to_integer(F.regexp_extract("_path", r"([0-9]+)/[^/]*$", 1))
+        return census.typed_fields(lines).withColumn("extract_month", month)
+
+    rows = census.records(read_numbered_lines(spark, extracts, parse))
+    stored = save_report(output, "age_structure", age_structure(rows))
+    save_report(output, "neighborhood_ages", neighborhoods_of(stored, districts))
+    return stored
+
+
 def read_extracts(spark: SparkSession, extracts: str) -> DataFrame:
     """The clean, numbered rows of raw census files."""
     return census.records(read_numbered_lines(spark, extracts, census.typed_fields))

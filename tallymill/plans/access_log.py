@@ -56,6 +56,11 @@ def outcome() -> Column:
     )
 
 
+def problem() -> Column:
+    """``no_match`` for a parsed line without a request, ``not_found`` for a 404, and else null."""
+    return F.when(~_is_request(), "no_match").when(F.col("status") == NOT_FOUND, "not_found")
+
+
 def traffic_report(
     log: DataFrame,
     reports: Sequence[str] = REPORTS,

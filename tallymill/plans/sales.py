@@ -16,6 +16,11 @@ from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import dense_ranks_in_large_groups
 from tallymill.operators.sketches import distinct_sketches
 
+ORDER_COLUMNS = """
+    order_id BIGINT, product_id BIGINT, seller_id BIGINT, sale_date DATE, num_pieces_sold INT,
+    bill_raw_text STRING
+"""
+
 
 def order_sums(orders: DataFrame, by: Sequence[str] = ("product_id", "seller_id")) -> DataFrame:
     """Per key the ``orders``, those with a number of pieces (``counted``), and the summed pieces.
@@ -135,6 +140,26 @@ def product_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def seller_day_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per day and seller the orders, their pieces, those without a price, and the exact revenue.
+
+    The catalogue is first narrowed to the ordered products, so few orders never shuffle all of it.
+    """
+    sums = order_sums(orders, ["sale_date", "seller_id", "product_id"])
+    prices = _catalogue(products.join(orders.select("product_id").distinct(), "product_id", "semi"))
+    price = F.col("price")
+    return (
+        lookup(sums, prices, ["product_id"])
+        .groupBy("sale_date", "seller_id")
+        .agg(
+            F.sum("orders").alias("n_orders"),
+            sum_or_zero("num_pieces_sold").alias("pieces"),
+            sum_or_zero(F.when(price.isNull(), F.col("orders"))).alias("n_unpriced"),
+            sum_or_zero(price * F.col("num_pieces_sold")).cast("decimal(38,2)").alias("revenue"),
+        )
+    )
+
+
 def orphaned_orders(orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """The orders that inner joins lose, saying if product and seller are ok, missing or unknown."""
     listed = products.select("product_id", F.lit(True).alias("listed")).distinct()

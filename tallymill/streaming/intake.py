@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallymill.sources.formats import write_files
@@ -74,7 +73,11 @@ def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
 
 
 def start_appending(
-    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], output: str, name: str, pace: Pace
+    stream: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    output: str,
+    name: str,
+    pace: Pace,
 ) -> StreamingQuery:
     """Store what ``transform`` makes of each batch in ``<output>/<name>``, under its ``batch_id``.
 

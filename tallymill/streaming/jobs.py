@@ -6,9 +6,10 @@ then returns the stored result. ``intake.stream_lines`` explains ``source`` and
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.plans.sales import ORDER_COLUMNS
 from tallymill.sources.lines import read_lines
-from tallymill.streaming import archive, running_totals, word_count
-from tallymill.streaming.intake import BATCH_SECONDS, Pace, stream_lines
+from tallymill.streaming import archive, error_feed, revenue, running_totals, word_count
+from tallymill.streaming.intake import BATCH_SECONDS, Pace, stream_lines, watch_folder
 
 
 def stream_word_counts(
@@ -71,3 +72,34 @@ def stream_user_hits(
     account_lines = read_lines(spark, accounts)
     running_totals.start_account_hits(lines, account_lines, output, pace).awaitTermination()
     return running_totals.account_hits(spark, output)
+
+
+def stream_error_feed(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    kind: str = "text",
+    files_per_batch: int | None = None,
+    interval_seconds: float = BATCH_SECONDS,
+    drain: bool = False,
+) -> DataFrame:
+    """Store each 404 request and unreadable line with its file and line number. Keeps ``feed``."""
+    lines, pace = stream_lines(spark, source, kind, files_per_batch), Pace(interval_seconds, drain)
+    error_feed.start_error_feed(lines, output, pace).awaitTermination()
+    return error_feed.error_feed(spark, output)
+
+
+def stream_revenue(
+    spark: SparkSession,
+    source: str,
+    products: str,
+    output: str,
+    files_per_batch: int | None = None,
+    interval_seconds: float = BATCH_SECONDS,
+    drain: bool = False,
+) -> DataFrame:
+    """Total arriving Parquet orders per day and seller, each order once. Keeps ``revenue``."""
+    orders = watch_folder(spark, files_per_batch).schema(ORDER_COLUMNS).parquet(source)
+    pace = Pace(interval_seconds, drain)
+    revenue.start_revenue(orders, spark.read.parquet(products), output, pace).awaitTermination()
+    return revenue.revenue(spark, output)

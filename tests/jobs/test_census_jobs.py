@@ -111,3 +111,24 @@ def test_two_files_of_one_name_each_lose_their_header(spark, tmp_path):
     write_lines(tmp_path / "08" / "census.csv", AUGUST)
     write_lines(tmp_path / "09" / "census.csv", SEPTEMBER)
     assert rows_of(census.totals(jobs.read_extracts(spark, f"{tmp_path}/*"))) == TOTALS
+
+
+def test_the_age_structure_counts_each_neighborhood_by_its_latest_extract(spark, tmp_path, output):
+    def deliver(month, *rows):
+        lines = [census_line(*area, age, (men, 0, 0, 0)) for *area, age, men in rows]
+        write_lines(tmp_path / "in" / month / "census.csv", [CENSUS_HEADER, *lines])
+
+    deliver("202208", ("CENTRO", "SOL", 99, 50), ("CENTRO", "PAZ", 70, 4), ("SUR", "", 5, -2))
+    deliver("202209", ("CENTRO", "SOL", 10, 1), ("CENTRO", "SOL", 40, 1), ("CENTRO", "SOL", "", 3))
+    structure = jobs.report_age_structure(spark, f"{tmp_path}/in/*", output, ["SUR"])
+    assert bag(structure.drop(*census.COUNTS[1:])) == bag(
+        [
+            ("neighborhood", "CENTRO", "SOL", 5, 25.0, 10),
+            ("neighborhood", "CENTRO", "PAZ", 4, 70.0, 70),
+            ("neighborhood", "SUR", None, -2, None, None),
+            ("district", "CENTRO", None, 9, 55.0, 70),
+            ("district", "SUR", None, -2, None, None),
+            ("city", None, None, 7, 55.0, 70),
+        ]
+    )
+    assert spark.read.parquet(f"{output}/neighborhood_ages").count() == 1

@@ -1,5 +1,7 @@
 """The jobs on logs, accounts and texts, from files to folders. All lines are made up."""
 
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -47,7 +49,9 @@ def test_every_log_line_lands_in_one_table_also_after_a_rerun(spark, logs, outpu
 def test_a_later_delivery_keeps_the_earlier_and_replaces_only_itself(spark, tmp_path, output):
     july, august = log_line(), log_line(time="02/Aug/2023:00:00:00 -0400")
     for name, lines in [("07", [july]), ("08", [august, "junk"]), ("08", [august, july])]:
-        access_log.load_log_files(spark, write_lines(tmp_path / name / f"{name}.log", lines), output)
+        access_log.load_log_files(
+            spark, write_lines(tmp_path / name / f"{name}.log", lines), output
+        )
     requests = access_log.loaded_requests(spark, output).select("file_name", "month")
     assert bag(requests) == bag([("07.log", 7), ("08.log", 8), ("08.log", 7)])
     assert access_log.quarantined_lines(spark, output).count() == 0
@@ -96,6 +100,37 @@ def test_the_last_account_line_wins_in_any_order_of_delivery(spark, tmp_path, ou
     assert stored == ["snapshot", "changes", "snapshot"][: len(order)]
 
 
+def test_a_visit_ends_at_a_pause_of_over_half_an_hour(spark, tmp_path, output):
+    def hit(clock, resource, **fields):
+        return log_line(time=f"10/Mar/2024:{clock} -0500", request=f"GET {resource} X", **fields)
+
+    first = [hit("01:45:00", "/tie"), "junk", hit("03:15:01", "/again", size="-")]
+    second = [hit("02:45:00", "/out"), hit("02:15:00", "/b"), hit("01:45:00", "/a")]
+    write_lines(tmp_path / "logs" / "1.log", first)
+    logs = write_lines(tmp_path / "logs" / "2.log", [*second, hit("03:00:00", "/own", user="7")])
+    at = partial(datetime, 2024, 3, 10)
+    assert bag(access_log.report_visits(spark, logs, output).drop("host")) == bag(
+        [
+            ("-", 1, at(1, 45), at(2, 45), "/tie", "/out", 4, 40),
+            ("-", 2, at(3, 15, 1), at(3, 15, 1), "/again", "/again", 1, 0),
+            ("7", 1, at(3), at(3), "/own", "/own", 1, 10),
+        ]
+    )
+
+
+def test_the_history_has_a_version_per_change_in_any_order_of_delivery(spark, tmp_path, output):
+    ana, eva = account_line(1), account_line(1, "Eva", postcode="02002")
+    for month, lines in [("06", [ana, ana]), ("08", [ana, "1,short"]), *[("07", [eva])] * 2]:
+        write_lines(tmp_path / f"{month}.csv", lines)
+        history = accounts.record_account_history(spark, str(tmp_path / f"{month}.csv"), output)
+    assert sorted(rows_of(history)) == [
+        ("1", 1, "06.csv", 1, ana.split(","), [], "07.csv"),
+        ("1", 2, "07.csv", 1, eva.split(","), [3, 8], "08.csv"),
+        ("1", 3, "08.csv", 1, ana.split(","), [3, 8], None),
+    ]
+    assert rows_of(accounts.rejected_lines(spark, output)) == [("08.csv", 2, "1,short")]
+
+
 def test_top_words_come_from_text_files_and_a_stop_word_file(spark, tmp_path, output):
     texts = write_lines(tmp_path / "texts" / "a.txt", ["A rose is a Rose", "is a rose bush, is it"])
     stop_words = write_lines(tmp_path / "stop" / "words.csv", ["is, it"])

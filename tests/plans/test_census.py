@@ -128,7 +128,9 @@ def test_a_constant_column_comes_and_goes(rows):
 
 def test_each_extract_is_compared_with_the_last_one_of_its_neighborhood(spark):
     def extract(month, **residents):
-        lines = [census_line("CENTRO", name, counts=(n, 1, "", "")) for name, n in residents.items()]
+        lines = [
+            census_line("CENTRO", name, counts=(n, 1, "", "")) for name, n in residents.items()
+        ]
         return census.with_constant(cleaned(spark, lines), "extract_month", month)
 
     sent = extract(8, SOL=5, VEGA=2, ONCE=1).union(extract(9, SOL=3)).union(extract(10, VEGA=9))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallymill.plans import accounts, web
+from tallymill.plans import account_history, accounts, web
 from tests.samples import account_line, log_line
 from tests.support import bag, numbered, rows_of
 
@@ -83,3 +83,18 @@ def test_records_are_keyed_by_position_and_none_is_dropped(account_lines):
     *_, shifted, blank = accounts.keyed_by_postcode(account_lines).orderBy("line_no").collect()
     assert (shifted.postcode, shifted.street, len(shifted.account)) == ("WI", "2 Oak Way", 11)
     assert (blank.postcode, blank.user_id, blank.account) == (None, "", [""])
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 2, 1_000])
+def test_account_versions_do_not_depend_on_the_chunks(spark, chunk_lines):
+    def delivery(file_name, names):
+        return numbered(spark, [account_line(7, name) for name in names], file_name)
+
+    lines = delivery("a", "xxyyyx").union(delivery("b", "xxx")).union(delivery("c", "xxz"))
+    versions = account_history.versions(lines, chunk_lines).drop("user_id", "account")
+    assert sorted(rows_of(versions)) == [
+        (1, "a", 1, [], "a"),
+        (2, "a", 3, [3], "a"),
+        (3, "a", 6, [3], "c"),
+        (4, "c", 3, [3], None),
+    ]

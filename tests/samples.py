@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.plans import census, fire_calls
+from tallymill.plans import census, fire_calls, sales
 from tests.support import table
 
 CENSUS_HEADER = ";".join(f'"{name}"' for name in census.FIELDS)
-ORDER_COLUMNS = """
-    order_id BIGINT, product_id BIGINT, seller_id BIGINT, sale_date DATE, num_pieces_sold INT,
-    bill_raw_text STRING
-"""
 
 
 def log_line(
@@ -41,7 +37,7 @@ def calls(spark: SparkSession, *records: dict) -> DataFrame:
 def orders(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
     """Orders with the named columns, numbered unless ids are given, and otherwise null."""
     records = [{"order_id": n} | dict(zip(columns.split(), row)) for n, row in enumerate(rows)]
-    return _filled_in(spark, ORDER_COLUMNS, records)
+    return _filled_in(spark, sales.ORDER_COLUMNS, records)
 
 
 def _filled_in(spark: SparkSession, columns: str, records) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import os
 import time
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +13,8 @@ import pytest
 from tallymill.session import overridden
 from tallymill.streaming import archive, intake, jobs, word_count
 from tests.samples import account_line, log_line
-from tests.support import bag, numbered, version_kinds, write_lines
+from tests import samples
+from tests.support import bag, numbered, rows_of, table, version_kinds, write_lines
 
 
 def forget_last_commit(output: str) -> None:
@@ -97,6 +99,38 @@ def test_repeated_accounts_do_not_multiply_hits(tmp_path, output, run_with_a_cra
     assert version_kinds(Path(output, "account_hits")) == ["snapshot", "changes", "snapshot"]
 
 
+def test_the_error_feed_places_each_problem_among_all_lines_of_its_file(run_with_a_crash):
+    missing = log_line(time="never +0000", status="0404")
+    batches = [[log_line(size="404"), missing, missing], [log_line()], [log_line(), ""]]
+    assert sorted(rows_of(run_with_a_crash(jobs.stream_error_feed, batches))) == [
+        ("0.log", 2, "not_found", missing),
+        ("0.log", 3, "not_found", missing),
+        ("last.log", 2, "no_match", ""),
+    ]
+
+
+def test_an_order_counts_once_even_if_it_comes_again_after_a_crash(spark, tmp_path, output):
+    source, products, day = tmp_path / "orders", str(tmp_path / "products"), date(2024, 1, 1)
+    prices = [(1, Decimal("0.10")), (1, Decimal("0.10")), (2, None)]
+    table(spark, "product_id BIGINT, price DECIMAL(12,2)", prices).write.parquet(products)
+    orders = [(0, 1, 7, day, 3), (1, 2, 7, day, 5), (2, 1, 7, day, -1), (3, None, None, None, None)]
+    source.mkdir()
+
+    def deliver(name: str, *ids: int) -> Path:
+        columns = "order_id product_id seller_id sale_date num_pieces_sold"
+        rows = samples.orders(spark, columns, [orders[order_id] for order_id in ids])
+        pq.write_table(rows.toArrow(), source / name)
+        return source / name
+
+    run = partial(jobs.stream_revenue, spark, str(source), products, output, 1, drain=True)
+    deliver("first", 0, 0)
+    deliver("second", 0, 1)
+    run()
+    forget_last_commit(output)
+    backdate(deliver("late", 0, 1, 2, 3))
+    assert bag(run()) == bag([(day, 7, 3, 7, 1, Decimal("0.20")), (None, None, 1, 0, 1, 0)])
+
+
 def test_a_running_stream_takes_a_batch_every_five_seconds(spark, tmp_path, output):
     source = write_lines(tmp_path / "source" / "0.log", ["first"])
     stream = archive.start_archive(intake.stream_lines(spark, source), output)
