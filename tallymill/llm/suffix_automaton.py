@@ -6,7 +6,6 @@ It accepts every run of consecutive words of any item, and has at most two state
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallymill.llm.arrays import ranges

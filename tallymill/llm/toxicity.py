@@ -28,6 +28,8 @@ _SLOTS = 2 << _HALF_BITS
 _PAIR_DISTANCES = (1, 2, 3)
 # Pairs are many and rare. A smaller value makes them need more evidence than a single word.
 _PAIR_VALUE = 0.3
+# Until examples say otherwise, a text is taken to be harmless.
+_FIRST_INTERCEPT = -2.0
 
 
 @dataclass(frozen=True)
@@ -110,12 +112,13 @@ def fit_toxicity(
             {"intercept": [model.intercept], "slots": [model.slots], "weights": [model.weights]}
         )
 
-    ((intercept, slots, weights),) = (
+    fitted = (
         examples.repartition(1)
         .sortWithinPartitions("key")
         .mapInArrow(fit, "intercept DOUBLE, slots ARRAY<BIGINT>, weights ARRAY<FLOAT>")
         .collect()
     )
+    intercept, slots, weights = fitted[0] if fitted else (_FIRST_INTERCEPT, [], [])
     return ToxicityModel(intercept, np.array(slots, np.int32), np.array(weights, np.float32))
 
 
@@ -165,7 +168,7 @@ def _follow_the_leader(
 ) -> ToxicityModel:
     """FTRL-proximal over the examples in a seeded random order; the intercept is not penalised."""
     pulls, squares = np.zeros(_SLOTS, np.float32), np.zeros(_SLOTS, np.float32)
-    intercept, intercept_square = -2.0, 0.0
+    intercept, intercept_square = _FIRST_INTERCEPT, 0.0
 
     def weights_of(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
         excess = np.clip(pull, -training.l1, training.l1) - pull
