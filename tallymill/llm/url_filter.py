@@ -100,7 +100,7 @@ def mine_rules(
     )
     proposed = frequent.select(F.array("anchor").alias("tokens"))
     if n_bad >= needed:
-        transactions = _transactions(rows, baskets, frequent, basket_tokens)
+        transactions = materialize(_transactions(rows, baskets, frequent, basket_tokens))
         itemsets = FPGrowth(minSupport=(needed - 0.5) / n_bad).fit(transactions).freqItemsets
         proposed = itemsets.select(F.array_sort("items").alias("tokens"))
     candidates = _anchored(proposed.where(F.size("tokens") <= max_rule_tokens), frequent)
