@@ -1,9 +1,22 @@
-"""Adding columns whose computation is expensive."""
+"""Naming columns safely, and adding ones whose computation is expensive."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until none of the tables has such a column."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed exactly once per row.
 

@@ -1,12 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large part of the rows."""
 
 import operator
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.columns import named, unused_name
 from tallymill.operators.sizing import is_small, materialize_if_large
 from tallymill.operators.skew import hot_keys
 from tallymill.session import shuffle_partitions
@@ -53,10 +55,10 @@ def lookup(
 
     # The partition id separates identical rows, and a retried task computes the same salts.
     salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
-    copies = table.withColumn("_salt", _each_below(F.when(hot, salts).otherwise(1)))
-    return _join(salted, copies, [*keys, "_salt"], how, match_nulls).drop("_salt")
+    salt, column = F.hash(F.spark_partition_id(), *_hashable(rows)), unused_name("_salt", rows, table)
+    salted = rows.withColumn(column, F.when(hot, F.pmod(salt, F.lit(salts))).otherwise(0))
+    copies = table.withColumn(column, _each_below(F.when(hot, salts).otherwise(1)))
+    return _join(salted, copies, [*keys, column], how, match_nulls).drop(column)
 
 
 def join_in_blocks(
@@ -95,6 +97,16 @@ def join_in_blocks(
     return joined.drop("_left", "_right")
 
 
+def _hashable(rows: DataFrame) -> list[Column]:
+    """The columns that have a name of their own and a type that Spark can hash."""
+    uses = Counter(name.lower() for name in rows.columns)
+    return [
+        named(name)
+        for name, kind in rows.dtypes
+        if uses[name.lower()] == 1 and "map<" not in kind and "variant" not in kind
+    ]
+
+
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 

@@ -58,6 +58,12 @@ def test_lookup_spreads_identical_rows(spark, names, as_if_large):
     assert largest_partition_share(lookup(copies, names, ["key"])) < 1 / 3
 
 
+def test_salting_leaves_columns_of_any_name_and_type_alone(facts, names, as_if_large):
+    odd = facts.selectExpr("*", "1 AS _salt", "map(1, 2) AS m", "3 AS `a.b`", "4 AS x", "5 AS x")
+    found = lookup(odd, names, ["key"]).where("id = 0")
+    assert rows_of(found) == [(0, 0, 1, {1: 2}, 3, 4, 5, "n0")]
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(facts, names):
     with pytest.raises(ValueError, match="same types"):
         lookup(facts, names.withColumn("key", F.col("key").cast("int")), ["key"])
