@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,10 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Per session and setting, its original value and those of the blocks that are still open.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overriding = Lock()
+
 
 def build_session(
     app_name: str = "tallymill",
@@ -38,16 +43,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a session setting another value inside the block, then put it back as it was."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Give a session setting another value inside the block, then put it back as it was.
+
+    Blocks in several threads may end in any order: the last one restores the original value.
+    """
+    own = object()
+    with _overriding:
+        values = _overrides.setdefault((spark, key), {None: spark.conf.get(key, None)})
+        spark.conf.set(key, value)
+        values[own] = value
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _overriding:
+            del values[own]
+            *earlier, current = values.values()
+            if not earlier:
+                del _overrides[spark, key]
+            if current is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, current)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -1,5 +1,6 @@
 """Scratch space, caching and session helpers."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -50,6 +51,17 @@ def test_an_overridden_setting_is_put_back(spark):
         assert spark.conf.get(key, None) == before
 
 
+def test_overlapping_overrides_may_end_in_any_order(spark):
+    key = "spark.sql.files.minPartitionNum"
+    first, second = ExitStack(), ExitStack()
+    first.enter_context(overridden(spark, key, "1"))
+    second.enter_context(overridden(spark, key, "2"))
+    first.close()
+    assert spark.conf.get(key) == "2"
+    second.close()
+    assert spark.conf.get(key, None) is None
+
+
 def test_actions_run_together_keep_their_order_and_report_failure(spark):
     assert run_together(spark, [spark.range(5).count, spark.range(2).count]) == [5, 2]
     with pytest.raises(ZeroDivisionError):
