@@ -55,8 +55,9 @@ def lookup(
 
     # The partition id separates identical rows, and a retried task computes the same salts.
     salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
-    salt, column = F.hash(F.spark_partition_id(), *_hashable(rows)), unused_name("_salt", rows, table)
-    salted = rows.withColumn(column, F.when(hot, F.pmod(salt, F.lit(salts))).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable(rows)), F.lit(salts))
+    column = unused_name("_salt", rows, table)
+    salted = rows.withColumn(column, F.when(hot, salt).otherwise(0))
     copies = table.withColumn(column, _each_below(F.when(hot, salts).otherwise(1)))
     return _join(salted, copies, [*keys, column], how, match_nulls).drop(column)
 
@@ -114,7 +115,7 @@ def _each_below(count: Column) -> Column:
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
 ) -> DataFrame:
-    renamed = {key: f"_their_{key}" for key in keys}
+    renamed = {key: unused_name(f"_their_{key}", rows, table) for key in keys}
     equal = (lambda ours, theirs: ours.eqNullSafe(theirs)) if match_nulls else operator.eq
     matches = [equal(F.col(ours), F.col(theirs)) for ours, theirs in renamed.items()]
     joined = rows.join(table.withColumnsRenamed(renamed), reduce(operator.and_, matches), how)
