@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -52,6 +53,17 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def side_by_side(request, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call ``run`` at once for the ``name`` of every selected test that uses this fixture.
+
+    Small Spark jobs mostly wait, so this saves much time. Each test then asks for its own result.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests if test.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def version_kinds(folder: Path) -> list[str]:
     """For each stored version of a keyed table, whether it is a snapshot or holds changes."""
     return [path.name.split("_")[1] for path in sorted(folder.iterdir())]

@@ -2,7 +2,7 @@
 
 import sys
 from bisect import bisect_left, bisect_right
-from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -61,30 +61,23 @@ def ask(tables, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def compare(spark, tables, name: str, unwanted: list[str]) -> None:
+def compare(spark, tables, unwanted: list[str], name: str) -> None:
     result = QUERIES[name](spark, str(tables))
     plan = plan_of(result)
     assert not [operator for operator in unwanted if operator in plan]
     assert_matches_sql(result, SQL[name], tables)
 
 
-def compare_selected(request, spark, tables, unwanted: list[str]) -> dict[str, Future]:
-    """Compare the queries of all tests that use the fixture, side by side to save time."""
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(compare, spark, tables, name, unwanted) for name in names}
-
-
 @pytest.fixture(scope="module")
 def compared(request, spark, tables):
-    return compare_selected(request, spark, tables, SLOW_OPERATORS)
+    return side_by_side(request, partial(compare, spark, tables, SLOW_OPERATORS))
 
 
 @pytest.fixture(scope="module")
 def compared_as_if_large(request, spark, tables):
+    unwanted = [*SLOW_OPERATORS, "Broadcast"]
     with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        return compare_selected(request, spark, tables, [*SLOW_OPERATORS, "Broadcast"])
+        return side_by_side(request, partial(compare, spark, tables, unwanted))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
