@@ -6,16 +6,21 @@ import numpy as np
 
 _LANES = 4_096
 _SHORTEST_LANE = 32
+_FEW_LANES = 32
 
 
 def run_automaton(
-    step: Callable[[np.ndarray, np.ndarray], np.ndarray], symbols: np.ndarray, dtype: type
+    step: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    symbols: np.ndarray,
+    dtype: type,
+    step_one: Callable[[int, int], int] | None = None,
 ) -> np.ndarray:
     """The state after each symbol, exactly as one walk from state 0 would give it.
 
     The input is cut into lanes, which ``step(states, symbols)`` advances all at once. Each lane
     starts from state 0 as a guess. It then runs on into the next lane and corrects it until both
-    agree, which a searching automaton does within the length of a match.
+    agree, which a searching automaton does within the length of a match. If matches can be very
+    long, ``step_one`` is the same step for plain numbers, by which the last few lanes finish.
     """
     length = max(_SHORTEST_LANE, -(-len(symbols) // _LANES))
     grid = np.pad(symbols, (0, -len(symbols) % length)).reshape(-1, length).T.copy()
@@ -27,9 +32,18 @@ def run_automaton(
 
     at = np.arange(length, len(symbols), length)
     current = current[: len(at)]
-    while len(at):
+    while len(at) > (_FEW_LANES if step_one else 0):
         current = step(current, symbols[at])
         goes_on = (states[at] != current) & (at + 1 < len(symbols))
         states[at] = current
         at, current = at[goes_on] + 1, current[goes_on]
+
+    stored, read, reached = memoryview(states), memoryview(symbols), 0
+    for start, state in zip(at.tolist(), current.tolist()):
+        if start > reached:
+            for reached in range(start, len(symbols)):
+                state = step_one(state, read[reached])
+                if stored[reached] == state:
+                    break
+                stored[reached] = state
     return states

@@ -39,7 +39,13 @@ class Automaton:
         """The state after each byte."""
         table, width = self.transitions.ravel(), self.transitions.shape[1]
         symbols = np.frombuffer(content.translate(self.byte_classes), np.uint8)
-        return run_automaton(lambda now, read: table.take(now * width + read), symbols, np.int32)
+        cells = memoryview(table)
+        return run_automaton(
+            lambda now, read: table.take(now * width + read),
+            symbols,
+            np.int32,
+            step_one=lambda now, read: cells[now * width + read],
+        )
 
 
 def compile_patterns(patterns: Sequence[bytes], max_states: int = 100_000) -> Automaton:

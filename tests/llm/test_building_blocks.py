@@ -1,6 +1,7 @@
 """The helpers that several corpus operators share."""
 
 import random
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,16 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(spellings, hashes))) == len(set(spellings)) == len(set(hashes))
 
 
-@pytest.mark.parametrize("length", [0, 1, 32, 33, 1_000])
-def test_lanes_equal_one_walk_even_if_the_automaton_never_forgets(length):
-    symbols = np.random.default_rng(1).integers(5, size=length)
-    states = run_automaton(lambda now, read: (now + read) % 7, symbols, np.int64)
-    assert states.tolist() == (np.cumsum(symbols) % 7).tolist()
+@pytest.mark.parametrize("reset", [None, 0], ids=["never forgets", "seldom forgets"])
+@pytest.mark.parametrize("length", [0, 1, 32, 33, 3_000])
+def test_lanes_equal_one_walk(length, reset):
+    def step(now, read):
+        return (now + read) % 97 * (read != reset)
+
+    symbols = np.random.default_rng(1).integers(100, size=length)
+    expected = list(accumulate(symbols.tolist(), step, initial=0))[1:]
+    for step_one in (None, step):
+        assert run_automaton(step, symbols, np.int64, step_one).tolist() == expected
 
 
 def test_slices_are_bounded_and_lose_no_row():
