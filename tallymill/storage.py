@@ -4,12 +4,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.session import overridden
+
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def child(folder: str, *names: str) -> str:
     """The path of an entry below ``folder``, which may be a URI."""
@@ -140,6 +145,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps leave nothing on disk but its result, in scratch space.
+
+    Its working tables go when it ends, and each step's shuffle files as soon as that is written.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "result")
+        with scratch_released(), overridden(spark, _DROP_FINISHED_SHUFFLES, "true"):
+            result = operator(rows, *args, **options)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows in Spark's cache inside the block and release them afterwards, even on failure.

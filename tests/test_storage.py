@@ -27,6 +27,14 @@ def test_a_block_releases_its_own_scratch_space_and_no_other(spark):
     assert storage.list_names(spark, folder) == before and earlier.count() == 3
 
 
+def test_an_operator_of_many_steps_leaves_only_its_result(spark):
+    twice_stored = storage.stored_result(lambda rows: storage.materialize(rows).distinct())
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = len(storage.list_names(spark, folder))
+    assert twice_stored(spark.range(3)).count() == 3
+    assert len(storage.list_names(spark, folder)) == before + 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
