@@ -9,7 +9,7 @@ import pytest
 from tallymill.cli import named_queries
 from tallymill.queries import access_log, census, fire_calls, sales, traffic
 from tallymill.session import overridden
-from tests.support import assert_matches_sql, open_tables, plan_of, rows_of
+from tests.support import assert_matches_sql, open_tables, plan_of, rows_of, side_by_side
 
 QUERIES = named_queries()
 SQL = {
