@@ -31,19 +31,10 @@ def default_stop_words(spark: SparkSession) -> DataFrame:
 def count_words(
     texts: DataFrame, characters: str, by: Sequence[str] = (), lower_case: bool = False
 ) -> DataFrame:
-    """Count as ``n`` each ``word``, a maximal run of ``characters`` in ``text``, per ``by``.
-
-    The texts are first cut at spaces, which is cheap, and the pieces counted. The regular
-    expression and the change of case then run once per distinct piece instead of once per use.
-    """
-    pieces = (
-        texts.select(*by, F.explode(fields(F.col("text"), " ")).alias("piece"))
-        .groupBy(*by, "piece")
-        .agg(F.count("*").alias("n"))
-    )
-    words = pieces.withColumn("word", F.explode(runs_of(F.col("piece"), characters)))
+    """Count as ``n`` each ``word``, a maximal run of ``characters`` in ``text``, per ``by``."""
+    words = texts.select(*by, F.explode(runs_of(F.col("text"), characters)).alias("word"))
     word = _lower_case(F.col("word"), characters) if lower_case else F.col("word")
-    return words.groupBy(*by, word.alias("word")).agg(F.sum("n").alias("n"))
+    return words.groupBy(*by, word.alias("word")).agg(F.count("*").alias("n"))
 
 
 def top_words(
