@@ -135,7 +135,7 @@ def _links(entries: DataFrame, verifier: "_Verifier") -> list[DataFrame]:
         entries, n_entries, meetings = _contested(entries, verifier.threshold)
         if not n_entries:
             return links
-        if meetings <= _MEETINGS_PER_ENTRY * n_entries or 2 * meetings > meetings_before:
+        if attempt and not _MEETINGS_PER_ENTRY * n_entries < meetings <= meetings_before / 2:
             return [*links, verifier.links(_remaining_pairs(entries, verifier.threshold))]
         # The first pivot is the most typical document, and later ones are strays drawn at random.
         luck = F.xxhash64("doc", F.lit(attempt))
