@@ -12,10 +12,12 @@ Shingles are compared by a 64-bit hash.
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +47,7 @@ _HOT_IN_ALL = 256
 _UNCOUNTED = 0
 _SET_SIZE = -1
 
+_CODEC = pa.Codec("zstd", 1)
 _PACKED = "bucket BIGINT, docs BINARY, values BINARY, levels BINARY"
 _SETS = pa.schema(
     {
@@ -89,20 +92,35 @@ class _Postings(NamedTuple):
 
     @classmethod
     def unpack(cls, rows: pa.Table) -> "_Postings":
-        types = (np.int64, np.int64, np.int8)
-        return cls(*(from_binaries(rows[name], kind) for name, kind in zip(cls._fields, types)))
+        sizes = pc.binary_length(rows["values"]).to_pylist()
+        steps = map(_CODEC.decompress, rows["docs"].to_pylist(), sizes)
+        return cls(
+            np.concatenate([np.frombuffer(own, np.int64).cumsum() for own in steps]),
+            from_binaries(rows["values"], np.int64),
+            from_binaries(rows["levels"], np.int8),
+        )
 
     def take(self, chosen: np.ndarray) -> "_Postings":
         return _Postings(*(array[chosen] for array in self))
 
     def pack(self, routing: np.ndarray, buckets: int) -> pa.RecordBatch:
-        """One row for each bucket that the hashes of ``routing`` lead to."""
+        """One row for each bucket that the hashes of ``routing`` lead to.
+
+        Keys are compressed as differences; else they weigh more the more buckets there are.
+        """
         targets = (mix(routing.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
         order = np.argsort(targets, kind="stable")
         offsets = run_offsets(targets[order])
-        arrays = (as_binaries(array, offsets) for array in self.take(order))
-        bucket = pa.array(targets[order[offsets[:-1]]].astype(np.int64))
-        return pa.record_batch([bucket, *arrays], names=["bucket", *self._fields])
+        docs, values, levels = self.take(order)
+        steps = (np.diff(docs[start:end], prepend=0) for start, end in pairwise(offsets))
+        return pa.record_batch(
+            {
+                "bucket": targets[order[offsets[:-1]]].astype(np.int64),
+                "docs": pa.array([_CODEC.compress(own, True) for own in steps], pa.binary()),
+                "values": as_binaries(values, offsets),
+                "levels": as_binaries(levels, offsets),
+            }
+        )
 
 
 def shared_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
@@ -210,8 +228,7 @@ def _without_unique(postings: _Postings) -> _Postings:
 
 def _sets(postings: _Postings, threshold: Threshold) -> Iterator[dict]:
     postings = postings.take(np.argsort(postings.docs, kind="stable"))
-    offsets = run_offsets(postings.docs).tolist()
-    for start, end in zip(offsets, offsets[1:]):
+    for start, end in pairwise(run_offsets(postings.docs).tolist()):
         values, levels = postings.values[start:end], postings.levels[start:end]
         is_shingle = levels != _SET_SIZE
         shingles, firsts = np.unique(values[is_shingle], return_index=True)
