@@ -22,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass is stored, and a hub's links are never brought into one task.
     """
     ship_library(links.sparkSession)
-    stars = _as_stars(links.toDF("node", "component"))
+    # The more links a task sees at once, the fewer passes are left.
+    stored = materialize(links.toDF("node", "component"))
+    stars = _as_stars(stored.coalesce(1 + stored.count() // _LINKS_AT_ONCE))
     while True:
         ends = stars.unionByName(
             stars.select(F.col("component").alias("node")), allowMissingColumns=True
