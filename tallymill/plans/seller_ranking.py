@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_in_blocks
 from tallymill.operators.ranking import dense_ranks, dense_ranks_in_large_groups
+from tallymill.operators.sizing import materialize_if_large
 from tallymill.operators.skew import route_by_group_size
-from tallymill.storage import materialize
 
 _PRODUCT = ["product_id"]
 
@@ -28,7 +28,7 @@ def seller_pairs(orders: DataFrame) -> DataFrame:
     A product with many pairs is divided among tasks, however few orders it has.
     """
     ranks = seller_ranks(orders.where(F.col("product_id").isNotNull()))
-    placed = materialize(ranks.where((F.col("rank_desc") == 2) | (F.col("rank_asc") == 1)))
+    placed = materialize_if_large(ranks.where((F.col("rank_desc") == 2) | (F.col("rank_asc") == 1)))
     return join_in_blocks(_second(placed), _least(placed), _PRODUCT)
 
 
