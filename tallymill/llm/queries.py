@@ -16,8 +16,9 @@ from tallymill.llm.html_text import extract_main_text
 from tallymill.llm.jaccard_join import near_duplicate_classes
 from tallymill.llm.language_id import fit_languages, identify_languages
 from tallymill.llm.secret_scan import BASE_RULES, find_secrets
+from tallymill.llm.text_encoder import TextEncoder
 from tallymill.llm.token_ids import vocabulary_file
-from tallymill.llm.token_store import TextEncoder, write_token_store
+from tallymill.llm.token_store import write_token_store
 from tallymill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tallymill.llm.url_filter import ALLOW, BLOCK, Listed, judge_urls, mine_rules, weak_labels
 from tallymill.sources.tables import read_table

@@ -19,23 +19,20 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tallymill.llm.arrays import as_binaries, as_lists, offsets_of, run_offsets
+from tallymill.llm.arrays import offsets_of, run_offsets
 from tallymill.llm.perfect_hash import PerfectHash
 from tallymill.llm.raw_files import created, read_ranges, read_whole
-from tallymill.llm.tasks import named, ship_library, slices, strings_of
-from tallymill.llm.token_ids import Memo, id_column, id_column_type
-from tallymill.llm.words import AT_WHITE_SPACE_CASED, Words
+from tallymill.llm.tasks import named, ship_library, slices
+from tallymill.llm.text_encoder import TextEncoder
+from tallymill.llm.token_ids import id_column, id_column_type
 from tallymill.operators.joins import lookup
 from tallymill.session import shuffle_partitions
 from tallymill.storage import child, list_names, materialize, qualified, scratch_released
@@ -45,59 +42,6 @@ _LOCATION = ("shard", "offset", "n_tokens")
 _LOCATION_COLUMNS = "shard BIGINT, offset BIGINT, n_tokens BIGINT"
 _KEYS_PER_PART = 1_000_000
 _IDS_PER_READ = 1 << 21
-_REMEMBERED_WORDS = 1 << 20
-_WORDS_PER_CALL = 512
-
-
-class TextEncoder:
-    """A tokenizer file of the ``tokenizers`` library, and the id that ends every document.
-
-    Args:
-        by_word: encode each distinct word once and remember it, which is many times faster. It
-            gives the same ids only if the tokenizer drops white space and looks not across it.
-    """
-
-    def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False):
-        self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        largest = max(end_id, *self._tokenizer.get_vocab().values())
-        self.id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
-        self._end = np.array([end_id], self.id_type).tobytes()
-        self._words = Memo(_REMEMBERED_WORDS) if by_word else None
-
-    def payloads(self, texts: pa.Array) -> list[bytes]:
-        """The raw ids of each text, with the end id; a null text has only that."""
-        if self._words is None:
-            bodies = [self._raw(self._encode(text).ids).tobytes() for text in strings_of(texts)]
-        else:
-            words = Words.of(texts, AT_WHITE_SPACE_CASED)
-            coded = words.spellings().dictionary_encode()
-            ids = pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.binary())
-            per_text = as_lists(ids.take(coded.indices), words.offsets)
-            bodies = pc.binary_join(per_text, b"").to_pylist()
-        return [body + self._end for body in bodies]
-
-    def _ids_of(self, words: Sequence[bytes]) -> list[bytes]:
-        """The raw ids of each word. New words are encoded many at a time, as one text."""
-        found = list(map(self._words.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            places = new[start : start + _WORDS_PER_CALL]
-            spelled = [words[place].decode(errors="replace") + " " for place in places]
-            encoding = self._encode("".join(spelled))
-            token_starts = [begin for begin, _ in encoding.offsets]
-            offsets = np.searchsorted(token_starts, offsets_of(list(map(len, spelled))))
-            per_word = as_binaries(self._raw(encoding.ids), offsets)
-            for place, ids in zip(places, per_word.to_pylist()):
-                found[place] = self._words.keep(words[place], ids)
-        return found
-
-    def _encode(self, text: str):
-        return self._tokenizer.encode(text, add_special_tokens=False)
-
-    def _raw(self, ids: Sequence[int]) -> np.ndarray:
-        return np.array(ids, self.id_type)
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 
 from tallymill.llm.perfect_hash import PerfectHash
 from tallymill.llm.raw_files import created
+from tallymill.llm.text_encoder import TextEncoder
 from tallymill.llm.token_ids import vocabulary_file
-from tallymill.llm.token_store import TextEncoder, TokenStore, write_token_store
+from tallymill.llm.token_store import TokenStore, write_token_store
 from tests.llm.by_hand import ODD_TEXTS, documents, prose
 from tests.support import rows_of, table
 
@@ -94,6 +95,8 @@ def test_any_tokenizer_and_ids_beyond_16_bits(spark, output):
     path = vocabulary_file("byte_bpe_50k.json")
     store = write_token_store(documents(spark, ["two  words\n"]), output, TextEncoder(path, 70_000))
     assert store.get(0).tolist() == [*Tokenizer.from_file(path).encode("two  words\n").ids, 70_000]
+    with pytest.raises(ValueError, match="word by word"):
+        TextEncoder(path, END, by_word=True)
 
 
 def test_an_empty_table_gives_an_empty_store_that_is_never_overwritten(spark, output, encoder):
