@@ -13,26 +13,20 @@ import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.arrays import (
-    as_binaries,
-    distinct_per_list,
-    from_binaries,
-    mix,
-    offsets_of,
-    ranges,
-    run_offsets,
-)
-from tallymill.llm.tasks import slices
+from tallymill.llm.arrays import distinct_per_list, mix, offsets_of, ranges, run_offsets
+from tallymill.llm.postings import PACKED, Postings, Route
+from tallymill.llm.tasks import ship_library, slices
 from tallymill.llm.words import AT_WHITE_SPACE, Words
 from tallymill.session import shuffle_partitions
 from tallymill.storage import materialize
@@ -47,8 +41,6 @@ _HOT_IN_ALL = 256
 _UNCOUNTED = 0
 _SET_SIZE = -1
 
-_CODEC = pa.Codec("zstd", 1)
-_PACKED = "bucket BIGINT, docs BINARY, values BINARY, levels BINARY"
 _SETS = pa.schema(
     {
         "doc": pa.int64(),
@@ -85,44 +77,6 @@ class Threshold(NamedTuple):
         return n_shared - -(-size * self.numerator // self.denominator) + 1
 
 
-class _Postings(NamedTuple):
-    docs: np.ndarray
-    values: np.ndarray
-    levels: np.ndarray
-
-    @classmethod
-    def unpack(cls, rows: pa.Table) -> "_Postings":
-        sizes = pc.binary_length(rows["values"]).to_pylist()
-        steps = map(_CODEC.decompress, rows["docs"].to_pylist(), sizes)
-        return cls(
-            np.concatenate([np.frombuffer(own, np.int64).cumsum() for own in steps]),
-            from_binaries(rows["values"], np.int64),
-            from_binaries(rows["levels"], np.int8),
-        )
-
-    def take(self, chosen: np.ndarray) -> "_Postings":
-        return _Postings(*(array[chosen] for array in self))
-
-    def pack(self, routing: np.ndarray, buckets: int) -> pa.RecordBatch:
-        """One row for each bucket that the hashes of ``routing`` lead to.
-
-        Keys are compressed as differences; else they weigh more the more buckets there are.
-        """
-        targets = (mix(routing.view(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(targets, kind="stable")
-        offsets = run_offsets(targets[order])
-        docs, values, levels = self.take(order)
-        steps = (np.diff(docs[start:end], prepend=0) for start, end in pairwise(offsets))
-        return pa.record_batch(
-            {
-                "bucket": targets[order[offsets[:-1]]].astype(np.int64),
-                "docs": pa.array([_CODEC.compress(own, True) for own in steps], pa.binary()),
-                "values": as_binaries(values, offsets),
-                "levels": as_binaries(levels, offsets),
-            }
-        )
-
-
 def shared_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """A stored table with one row per ``doc`` of the rows ``doc`` and ``text``.
 
@@ -134,30 +88,25 @@ def shared_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     * ``fingerprint``: equal for documents that are similar to each other and to the same others.
     * ``typicality``: high if it has most of what its near copies have, and little else.
     """
+    ship_library(docs.sparkSession)
     total, hot = _hot_shingles(docs, width)
     shared_hot = docs.sparkSession.sparkContext.broadcast(hot)
     buckets = max(math.ceil(total / _POSTINGS_PER_BUCKET), shuffle_partitions(docs.sparkSession))
+    to_count, to_gather = Route.to(_counting_place, buckets), Route.to(attrgetter("docs"), buckets)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", **_SLICE):
             postings = _postings(part, width, *shared_hot.value)
-            routing = np.where(postings.levels == _UNCOUNTED, postings.values, postings.docs)
-            yield postings.pack(routing, buckets)
+            yield to_count.pack(postings, TaskContext.get().partitionId())
 
-    def count(rows: pa.Table) -> pa.Table:
-        postings = _without_unique(_Postings.unpack(rows))
-        return pa.Table.from_batches([postings.pack(postings.docs, buckets)])
+    def count(bucket: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        return pa.table(to_gather.pack(_without_unique(Postings.unpack(rows)), bucket[0].as_py()))
 
     def gather(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_sets(_Postings.unpack(rows), threshold)), _SETS)
-
-    return materialize(
-        docs.mapInArrow(post, _PACKED)
-        .groupBy("bucket")
-        .applyInArrow(count, _PACKED)
-        .groupBy("bucket")
-        .applyInArrow(gather, from_arrow_schema(_SETS))
-    )
+        return pa.Table.from_pylist(list(_sets(Postings.unpack(rows), threshold)), _SETS)
+
+    shared = to_count.deliver(docs.mapInArrow(post, PACKED)).applyInArrow(count, PACKED)
+    return materialize(to_gather.deliver(shared).applyInArrow(gather, from_arrow_schema(_SETS)))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,7 +150,7 @@ def _hot_shingles(docs: DataFrame, width: int) -> tuple[int, tuple[np.ndarray, n
 
 def _postings(
     part: pa.RecordBatch, width: int, hot: np.ndarray, hot_levels: np.ndarray
-) -> _Postings:
+) -> Postings:
     """One posting for each shingle of each row, and one more with the row's number of them."""
     shingles, offsets = _shingles(part["text"], width)
     docs, sizes = part["doc"].to_numpy(), np.diff(offsets)
@@ -209,14 +158,18 @@ def _postings(
     if len(hot):
         places = np.searchsorted(hot[:-1], shingles)
         levels = np.where(hot[places] == shingles, hot_levels[places], levels)
-    return _Postings(
+    return Postings(
         np.concatenate([np.repeat(docs, sizes), docs]),
         np.concatenate([shingles, sizes]),
         np.concatenate([levels, np.full(len(docs), _SET_SIZE, np.int8)]),
     )
 
 
-def _without_unique(postings: _Postings) -> _Postings:
+def _counting_place(postings: Postings) -> np.ndarray:
+    return np.where(postings.levels == _UNCOUNTED, postings.values, postings.docs)
+
+
+def _without_unique(postings: Postings) -> Postings:
     """Count a bucket's shingles, give each its level, and drop those that occur once."""
     uncounted = np.flatnonzero(postings.levels == _UNCOUNTED)
     uncounted = uncounted[np.argsort(postings.values[uncounted])]
@@ -226,7 +179,7 @@ def _without_unique(postings: _Postings) -> _Postings:
     return postings._replace(levels=levels).take(levels != _UNCOUNTED)
 
 
-def _sets(postings: _Postings, threshold: Threshold) -> Iterator[dict]:
+def _sets(postings: Postings, threshold: Threshold) -> Iterator[dict]:
     postings = postings.take(np.argsort(postings.docs, kind="stable"))
     for start, end in pairwise(run_offsets(postings.docs).tolist()):
         values, levels = postings.values[start:end], postings.levels[start:end]

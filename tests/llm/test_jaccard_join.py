@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallymill.llm import jaccard_join
+from tallymill.llm import jaccard_join, postings
 from tallymill.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from tests.llm.by_hand import ODD_TEXTS, documents, jaccard_classes, prose
 from tests.support import bag, rows_of, table
@@ -18,8 +18,11 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("percent, width, orders", [(75, 5, 3), (50, 2, 5)])
-def test_families_of_edits_around_the_threshold(spark, percent, width, orders):
+@pytest.mark.parametrize("percent, width, orders, fan_out", [(75, 5, 3, 4_096), (50, 2, 5, 2)])
+def test_families_of_edits_around_the_threshold(
+    spark, monkeypatch, percent, width, orders, fan_out
+):
+    monkeypatch.setattr(postings, "FAN_OUT", fan_out)
     chance, passage = random.Random(percent), prose(99, 60)
     texts = [prose(seed, chance.randrange(20, 150)) for seed in range(30)]
     texts += [f"{prose(seed, seed - 30)} {passage}" for seed in range(30, 70)]
@@ -45,9 +48,8 @@ def test_a_hot_group_is_connected_with_few_comparisons(spark, as_if_large, monke
         "links",
         lambda self, pairs: compared.append(pairs.count()) or verify(self, pairs),
     )
-    assert sorted(
-        rows_of(near_duplicate_classes(documents(spark, texts)))
-    ) == jaccard_classes(texts)
+    found = near_duplicate_classes(documents(spark, texts))
+    assert sorted(rows_of(found)) == jaccard_classes(texts)
     assert sum(compared) < 5 * len(texts)
 
 
@@ -55,9 +57,8 @@ def test_a_tie_links_and_odd_keys_have_their_stated_results(spark):
     words = [f"w{number}" for number in range(8)]
     rows = [(5, " ".join(words)), (-2, " ".join(words[:7])), (6, " ".join(words[:6]))]
     rows += [(7, "a b"), (7, "a b"), (7, "c d"), (None, "a b"), (8, None), (9, None)]
-    docs = table(spark, "doc_id INT, text STRING", rows).selectExpr(
-        "*", "0 AS doc", "0 AS n_shingles"
-    )
+    columns = "doc_id INT, text STRING, doc INT, n_shingles INT"
+    docs = table(spark, columns, [(*row, 0, 0) for row in rows])
     assert bag(near_duplicate_classes(docs)) == bag(
         [
             (5, 4, -2),
