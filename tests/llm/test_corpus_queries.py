@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallymill.llm import queries
+from tallymill.llm.__main__ import main
 from tallymill.llm.prefix_bpe import read_ranks
 from tallymill.llm.token_ids import vocabulary_file
 from tests.llm import by_hand
@@ -114,8 +115,9 @@ def test_url_verdicts_follow_the_list_and_else_the_mined_rules(spark, tables):
         assert row[1:5] == (host, path, *max(fitting, default=by_rules)[1:])
 
 
-def test_page_texts_are_the_blocks_of_each_article(spark, tables):
-    pages, found = column(tables, "pages", "html"), queries.page_texts(spark, str(tables))
+def test_the_command_line_saves_the_blocks_of_each_article(spark, tables, output):
+    main(["page_texts", "--tables", str(tables), "--output", output])
+    pages, found = column(tables, "pages", "html"), spark.read.parquet(f"{output}/page_texts")
     for row, page in zip(sorted(found.collect()), pages.values(), strict=True):
         blocks = re.split("<.*?>", re.search("(?s)<article>(.*)</article>", page)[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
