@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from tallymill.llm.arrays import offsets_of, owners_of, ranges
 from tallymill.llm.spans import code_points, replaced
 from tallymill.llm.suffix_automaton import SuffixAutomaton
-from tallymill.llm.tasks import annotate, named, ship_library, utf8_of
+from tallymill.llm.tasks import annotate, ship_library, utf8_of
 from tallymill.llm.words import AT_ASCII_SYMBOLS, Words
-from tallymill.storage import materialize, unique_name
+from tallymill.operators.columns import named, unused_name
+from tallymill.storage import materialize
 
 _FINDINGS = {
     "n_words": "BIGINT",
@@ -64,7 +65,7 @@ def find_leaks(docs: DataFrame, benchmark: Benchmark, text: str = "text") -> Dat
     ``clean_text`` (the text without those spans). A null text has no words and stays null.
     Repeated rows each get their result.
     """
-    column = unique_name("leaks")
+    column = unused_name("leaks", docs)
     found = _with_findings(docs, benchmark, text, column)
     values = {name: F.col(column)[name] for name in _FINDINGS}
     values["clean_text"] = F.coalesce(values["clean_text"], named(text))
@@ -78,7 +79,7 @@ def remove_leaks(
 
     Other rows, null and empty texts among them, and all other columns stay as they are.
     """
-    column = unique_name("leaks")
+    column = unused_name("leaks", docs)
     leaks = F.col(column)
     return (
         _with_findings(docs, benchmark, text, column)

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from tallymill.llm.arrays import mix
 from tallymill.llm.components import connected_components
 from tallymill.llm.shingle_sets import Threshold, shared_sets
-from tallymill.llm.tasks import named, stored_result
+from tallymill.operators.columns import named, unused_name
 from tallymill.operators.joins import join_in_blocks, lookup
-from tallymill.storage import materialize, unique_name
+from tallymill.storage import materialize, stored_result
 
 # Pivots are worth another pass while an index entry would meet more others than this.
 _MEETINGS_PER_ENTRY = 32
@@ -69,7 +69,7 @@ def drop_near_duplicates(
     """
     rows = _identified(docs, key, text)
     classes = _classes(rows, Threshold.of(similarity), width, orders)
-    doc, dropped = unique_name("doc"), unique_name("dropped")
+    doc, dropped = unused_name("doc", docs), unused_name("dropped", docs)
     exceptions = materialize(
         classes.join(rows.groupBy("doc").count(), "doc")
         .withColumn(dropped, F.col("component") != F.col("doc"))
@@ -135,7 +135,8 @@ def _links(entries: DataFrame, verifier: "_Verifier") -> list[DataFrame]:
         entries, n_entries, meetings = _contested(entries, verifier.threshold)
         if not n_entries:
             return links
-        if attempt and not _MEETINGS_PER_ENTRY * n_entries < meetings <= meetings_before / 2:
+        pivots_still_pay = _MEETINGS_PER_ENTRY * n_entries < meetings <= meetings_before / 2
+        if attempt and not pivots_still_pay:
             return [*links, verifier.links(_remaining_pairs(entries, verifier.threshold))]
         # The first pivot is the most typical document, and later ones are strays drawn at random.
         luck = F.xxhash64("doc", F.lit(attempt))

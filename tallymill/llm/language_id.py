@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import logistic, owners_of
 from tallymill.llm.sampling import sample_per_group
-from tallymill.llm.tasks import annotate, named, ship_library, slices, strings_of
+from tallymill.llm.tasks import annotate, ship_library, slices, strings_of
 from tallymill.llm.words import AT_ASCII_NON_LETTERS, joined
+from tallymill.operators.columns import named
 from tallymill.storage import materialize, scratch_released
 
 UNDETERMINED = "und"

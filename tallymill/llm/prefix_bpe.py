@@ -1,7 +1,7 @@
 """Byte pair encoding by dynamic programming over prefixes, instead of by merging.
 
 Tokens are the encoding of their bytes exactly if every two neighbours, encoded on their own, stay
-those two tokens (Berglund and van der Merwe, 2023). So each prefix of a piece has one valid last
+those two tokens (van Antwerpen and Neubeck, 2024). So each prefix of a piece has one valid last
 token: the one that may follow the last token of the prefix before it. The table of those tokens
 holds the encoding of every prefix, and stays true when bytes are added or later bytes change.
 """

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.regex_automaton import IDLE, TEXT_END, compile_patterns
 from tallymill.llm.spans import code_points, replaced
-from tallymill.llm.tasks import annotate, named, utf8_of
+from tallymill.llm.tasks import annotate, utf8_of
 from tallymill.llm.words import joined
-from tallymill.storage import unique_name
+from tallymill.operators.columns import named, unused_name
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def mask_secrets(
     def masked(texts: pa.Array) -> list[list]:
         return [list(map(changed, utf8_of(texts), scanner.value.scan(texts)))]
 
-    column = unique_name("masked")
+    column = unused_name("masked", docs)
     scanned = annotate(docs, {text: "STRING"}, masked, f"{column} BINARY")
     result = F.coalesce(F.col(column).cast("string"), named(text))
     return scanned.withColumn(text, result).drop(column)

@@ -3,35 +3,23 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import wraps
 from importlib.resources import files
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallymill.llm.arrays import offsets_of
-from tallymill.session import overridden
-from tallymill.storage import (
-    child,
-    qualified,
-    scratch_folder,
-    scratch_path,
-    scratch_released,
-    unique_name,
-    write_bytes,
-)
+from tallymill.operators.columns import named
+from tallymill.storage import child, qualified, scratch_folder, unique_name, write_bytes
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1_024
 
-_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _supplied_contexts = WeakSet()
 
 
@@ -53,11 +41,6 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
-
-
 def slices(
     batches: Iterable[pa.RecordBatch],
     column: str | int,
@@ -129,22 +112,3 @@ def utf8_of(texts: pa.Array) -> list[bytes]:
 def strings_of(texts: pa.Array) -> list[str]:
     """Each text as a string; null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return [text.decode(errors="replace") for text in utf8_of(texts)]
-
-
-def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator of many steps leave nothing on disk but its result, in shared scratch space.
-
-    Its working tables go when it ends, and each step's shuffle files as soon as that is written.
-    """
-
-    @wraps(operator)
-    def run(rows: DataFrame, *args, **options) -> DataFrame:
-        spark = rows.sparkSession
-        ship_library(spark)
-        path = scratch_path(spark, operator.__name__.strip("_"))
-        with scratch_released(), overridden(spark, _DROP_FINISHED_SHUFFLES, "true"):
-            result = operator(rows, *args, **options)
-            result.write.parquet(path)
-        return spark.read.schema(result.schema).parquet(path)
-
-    return run

@@ -17,7 +17,7 @@ Tasks write and read all files; only one count per shard is gathered.
 import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from tallymill.llm.arrays import offsets_of, run_offsets
 from tallymill.llm.perfect_hash import PerfectHash
 from tallymill.llm.raw_files import created, read_ranges, read_whole
-from tallymill.llm.tasks import named, ship_library, slices
+from tallymill.llm.tasks import ship_library, slices
 from tallymill.llm.text_encoder import TextEncoder
 from tallymill.llm.token_ids import id_column, id_column_type
+from tallymill.operators.columns import named
 from tallymill.operators.joins import lookup
 from tallymill.session import shuffle_partitions
 from tallymill.storage import child, list_names, materialize, qualified, scratch_released
@@ -52,6 +53,7 @@ class TokenStore:
     id_type: str
     index_parts: int
     shard_starts: Sequence[int]
+    _functions: dict[int, PerfectHash] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def open(cls, path: str) -> "TokenStore":
@@ -59,7 +61,10 @@ class TokenStore:
         return cls(path, **json.loads(read_whole(child(path, "manifest.json"))))
 
     def get(self, key: int | str | None, occurrence: int = 0) -> np.ndarray | None:
-        """The ids of one document, or None. This needs no Spark session and so suits a loader."""
+        """The ids of one document, or None. This needs no Spark session and so suits a loader.
+
+        Hash functions stay in memory, at a byte per key; a call then reads one slot and one range.
+        """
         digests = _digests([key], [occurrence])
         found, slots = self._locate(int(_parts(digests, self.index_parts)[0]), digests)
         if not len(found):
@@ -111,8 +116,10 @@ class TokenStore:
 
     def _locate(self, part: int, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the digests are stored, and their slots' contents."""
-        function = PerfectHash.from_bytes(read_whole(_index_file(self.path, part, "hash")))
-        numbers = function.slots(digests)
+        if part not in self._functions:
+            stored = read_whole(_index_file(self.path, part, "hash"))
+            self._functions[part] = PerfectHash.from_bytes(stored)
+        numbers = self._functions[part].slots(digests)
         asked = np.argsort(numbers)[np.count_nonzero(numbers < 0) :]
         slot_file = _index_file(self.path, part, "slots")
         slots = read_ranges(slot_file, _SLOT, numbers[asked], np.ones_like(asked))

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import distinct_per_list, logistic, mix, owners_of, ranges
 from tallymill.llm.sampling import sample_per_group
-from tallymill.llm.tasks import annotate, named, ship_library, slices
+from tallymill.llm.tasks import annotate, ship_library, slices
 from tallymill.llm.words import AT_ASCII_SYMBOLS, Words
-from tallymill.storage import materialize, scratch_released, unique_name
+from tallymill.operators.columns import named, unused_name
+from tallymill.storage import materialize, scratch_released
 
 # Words hash into the lower half of the slots and pairs into the upper half.
 _HALF_BITS = 22
@@ -134,7 +135,7 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text"
 ) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
-    column = unique_name("toxicity")
+    column = unused_name("toxicity", docs)
     return _scored(docs, model, text, column).where(F.col(column) < threshold).drop(column)
 
 

@@ -17,9 +17,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.tasks import named, stored_result
+from tallymill.operators.columns import named, unused_name
 from tallymill.operators.joins import lookup
-from tallymill.storage import materialize, unique_name
+from tallymill.storage import materialize, stored_result
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -132,7 +132,7 @@ def judge_urls(
     An address that is null or lacks ``://`` has an empty host and path and is allowed. Repeated
     rows each get their result, and existing columns of those names are replaced.
     """
-    key, mined = unique_name("basket"), unique_name("mined")
+    key, mined = unused_name("basket", pages), unused_name("mined", pages)
     address, host, path = named(url).cast("string"), F.col("host"), F.col("path")
     split = pages.withColumns({"host": host_of(address), "path": path_of(address)})
     keyed = split.withColumn(key, _basket(host, path))

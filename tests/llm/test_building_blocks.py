@@ -10,14 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymill.llm.components import connected_components
+from tallymill.llm import components
 from tallymill.llm.lanes import run_automaton
 from tallymill.llm.sampling import sample_per_group
-from tallymill.llm.tasks import annotate, slices, stored_result, strings_of
+from tallymill.llm.tasks import annotate, slices, strings_of
 from tallymill.llm.token_ids import Memo
 from tallymill.llm.words import AT_WHITE_SPACE, Words
 from tallymill.session import overridden
-from tallymill.storage import list_names, materialize
 from tests.llm import by_hand
 from tests.support import bag, rows_of, table
 
@@ -61,21 +60,14 @@ def test_annotating_replaces_clashing_columns_and_keeps_all_others(spark):
     assert rows_of(measured) == [("añb", 1, {1: 2}, None, 3)]
 
 
-def test_an_operator_of_many_steps_leaves_only_its_result(spark):
-    twice_stored = stored_result(lambda rows: materialize(materialize(rows)))
-    twice_stored(spark.range(1))
-    folder = spark.conf.get("spark.checkpoint.dir")
-    before = len(list_names(spark, folder))
-    assert twice_stored(spark.range(3)).count() == 3
-    assert len(list_names(spark, folder)) == before + 1
-
-
-def test_components_of_chains_hubs_and_loops_over_many_tasks(spark):
+def test_components_of_chains_hubs_and_loops_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_AT_ONCE", 30)
     nodes = random.Random(0).sample(range(-500, 500), 300)
     links = [*zip(nodes[:60], nodes[1:60]), *((max(nodes[60:]), node) for node in nodes[100:])]
     links += [(nodes[61], nodes[61]), *[(nodes[62], nodes[63])] * 9]
     with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        found = connected_components(table(spark, "a BIGINT, b BIGINT", links).repartition(8))
+        rows = table(spark, "a BIGINT, b BIGINT", links).repartition(8)
+        found = components.connected_components(rows)
     expected = by_hand.components(nodes, links)
     assert bag(found) == bag((node, root) for node, root in expected.items() if node != root)
 

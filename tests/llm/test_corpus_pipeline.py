@@ -40,9 +40,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     texts = [*(clean | toxic | faulty).items(), (100, clean[100])]
     tables = write_tables(spark, tmp_path, texts, [(n, int(n >= 400)) for n in range(100, 480)])
 
-    result = byte_bpe.decode(
-        corpus_pipeline.run(spark, tables), vocabulary_file(BYTE_RANKS)
-    ).collect()
+    encoded = corpus_pipeline.run(spark, tables)
+    result = byte_bpe.decode(encoded, vocabulary_file(BYTE_RANKS)).collect()
     mended = {2: prose(1, 80), 5: f"{prose(5, 80)}: ?", 6: f"{prose(6, 80)} password=[REDACTED]"}
     expected = {doc_id: text or "" for doc_id, text in (clean | mended).items()}
     assert {row.doc_id: row.decoded.decode() for row in result} == expected
