@@ -16,7 +16,7 @@ from tallymill.llm.__main__ import main
 from tallymill.llm.prefix_bpe import read_ranks
 from tallymill.llm.token_ids import vocabulary_file
 from tests.llm import by_hand
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, bag, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +102,8 @@ def test_held_out_toxic_documents_are_found_and_clean_ones_spared(spark, data_di
     assert clean <= 0.01 and toxic >= 0.8
 
 
-def test_url_verdicts_follow_the_list_and_else_the_mined_rules(spark, tables):
+def test_url_verdicts_follow_the_list_and_else_the_mined_rules(spark, data_dir):
+    tables = data_dir / "sf0.1"
     urls, found = column(tables, "pages", "url"), queries.url_verdicts(spark, str(tables)).collect()
     for row, url in zip(sorted(found), urls.values(), strict=True):
         host, path = re.search(r"://([^/?#]*)([^?#]*)", url).groups()
@@ -113,6 +114,18 @@ def test_url_verdicts_follow_the_list_and_else_the_mined_rules(spark, tables):
         ]
         by_rules = (0, None, "block" if row.mined_rule else "allow")
         assert row[1:5] == (host, path, *max(fitting, default=by_rules)[1:])
+    assert np.mean([row.verdict == "block" for row in found if row.rule is None]) <= 0.02
+
+
+def test_mined_rules_block_a_spam_site_that_the_list_does_not_name(spark, tmp_path):
+    hosts = 40 * ["news.example.org", "casino-luck.example.org"] + ["luck.example.org"]
+    pages = [(number, f"http://{host}/de/{number}") for number, host in enumerate(hosts)]
+    table(spark, "page_id BIGINT, url STRING", pages).write.parquet(str(tmp_path / "pages.parquet"))
+    assert bag(queries.url_verdicts(spark, str(tmp_path)).select("host", "verdict")) == {
+        ("news.example.org", "allow"): 40,
+        ("casino-luck.example.org", "block"): 40,
+        ("luck.example.org", "block"): 1,
+    }
 
 
 def test_the_command_line_saves_the_blocks_of_each_article(spark, tables, output):
