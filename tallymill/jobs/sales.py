@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans import bills, sales, seller_ranking
+from tallymill.session import run_together
 from tallymill.sources.formats import store_sorted
 from tallymill.sources.reports import save_reports
 from tallymill.storage import child, materialize, scratch_released
@@ -21,17 +22,27 @@ def report_sales(
     """Write the sales ``overview`` and five detailed reports; ``product_id`` gets its own."""
     order_rows, product_rows, seller_rows = map(spark.read.parquet, (orders, products, sellers))
     order_rows = order_rows.withColumnRenamed(date_column, "sale_date")
-    sums = materialize(sales.order_sums(order_rows))
-    pairs = seller_ranking.seller_pairs(sums)
-    reports = {
-        "overview": sales.overview_from_sums(sums, product_rows, seller_rows),
-        "daily_products": sales.daily_products(order_rows),
-        "quota_share": sales.quota_share_from_sums(sums, seller_rows),
-        "second_and_least": seller_ranking.of_two_sellers(pairs),
-        "second_and_least_product": seller_ranking.of_product(pairs, product_id),
-        "bill_duplicates": bills.duplicates(order_rows),
-    }
-    return save_reports(output, reports)["overview"]
+
+    def from_sums() -> dict[str, DataFrame]:
+        sums = materialize(sales.order_sums(order_rows))
+        pairs = seller_ranking.seller_pairs(sums)
+        reports = {
+            "overview": sales.overview_from_sums(sums, product_rows, seller_rows),
+            "quota_share": sales.quota_share_from_sums(sums, seller_rows),
+            "second_and_least": seller_ranking.of_two_sellers(pairs),
+            "second_and_least_product": seller_ranking.of_product(pairs, product_id),
+        }
+        return save_reports(output, reports)
+
+    def from_orders() -> dict[str, DataFrame]:
+        reports = {
+            "daily_products": sales.daily_products(order_rows),
+            "bill_duplicates": bills.duplicates(order_rows),
+        }
+        return save_reports(output, reports)
+
+    stored, _ = run_together(spark, [from_sums, from_orders])
+    return stored["overview"]
 
 
 def export_sorted_orders(spark: SparkSession, orders: str, output: str) -> DataFrame:
