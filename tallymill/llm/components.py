@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.tasks import ship_library
+from tallymill.llm.tasks import prepare_tasks
 from tallymill.operators.joins import lookup
 from tallymill.storage import materialize
 
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars and moves every link up to its target's own target, which halves the length of chains.
     Each pass is stored, and a hub's links are never brought into one task.
     """
-    ship_library(links.sparkSession)
+    prepare_tasks(links.sparkSession)
     # The more links a task sees at once, the fewer passes are left.
     stored = materialize(links.toDF("node", "component"))
     stars = _as_stars(stored.coalesce(1 + stored.count() // _LINKS_AT_ONCE))

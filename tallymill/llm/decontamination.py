@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.arrays import offsets_of, owners_of, ranges
 from tallymill.llm.spans import code_points, replaced
 from tallymill.llm.suffix_automaton import SuffixAutomaton
-from tallymill.llm.tasks import annotate, ship_library, utf8_of
+from tallymill.llm.tasks import annotate, prepare_tasks, utf8_of
 from tallymill.llm.words import AT_ASCII_SYMBOLS, Words
 from tallymill.operators.columns import named, unused_name
 from tallymill.storage import materialize
@@ -117,7 +117,7 @@ def _one_pass(rows: DataFrame, groups: Broadcast, text: str, column: str) -> Dat
 
 def _passes(benchmark: Benchmark) -> Iterator[list[_ItemGroup]]:
     """The compiled items, in at least one list, each within the broadcast bound."""
-    ship_library(benchmark.items.sparkSession)
+    prepare_tasks(benchmark.items.sparkSession)
     window = benchmark.window
     items = benchmark.items.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1

@@ -24,7 +24,7 @@ from tallymill.llm.arrays import as_lists, as_matrix, offsets_of
 from tallymill.llm.components import connected_components, smallest_reachable
 from tallymill.llm.proximity_graph import build_graph, pair_products, range_search, unit_rows
 from tallymill.llm.sampling import draw
-from tallymill.llm.tasks import ship_library, slices
+from tallymill.llm.tasks import prepare_tasks, slices
 from tallymill.llm.vector_shards import CELL, overlapping_shards
 from tallymill.operators.columns import named
 from tallymill.operators.joins import lookup
@@ -80,7 +80,7 @@ def embedding_classes(
     or has a component that is null or not finite. Rows with the same key count as one, with one of
     their usable vectors, and all get its result. Other columns are ignored.
     """
-    ship_library(embeddings.sparkSession)
+    prepare_tasks(embeddings.sparkSession)
     ids = embeddings.select(named(key).cast("long").alias("id"))
     vectors = materialize(_usable(embeddings, key, vector, label))
     points = materialize(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import logistic, owners_of
 from tallymill.llm.sampling import sample_per_group
-from tallymill.llm.tasks import annotate, ship_library, slices, strings_of
+from tallymill.llm.tasks import annotate, prepare_tasks, slices, strings_of
 from tallymill.llm.words import AT_ASCII_NON_LETTERS, joined
 from tallymill.operators.columns import named
 from tallymill.storage import materialize, scratch_released
@@ -100,7 +100,7 @@ def fit_languages(
     Repeated texts count once, and rows without a label or without a letter are ignored. A model
     without any examples calls every text undetermined.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     labelled = docs.select(
         named(label).cast("string").alias("lang"), named(text).cast("string").alias("text")
     ).where(F.col("lang").isNotNull())

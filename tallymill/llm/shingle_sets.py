@@ -26,13 +26,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.llm.arrays import distinct_per_list, mix, offsets_of, ranges, run_offsets
 from tallymill.llm.postings import PACKED, Postings, Route
-from tallymill.llm.tasks import ship_library, slices
+from tallymill.llm.tasks import BATCH_BYTES, SLICE_BYTES, prepare_tasks, slices
 from tallymill.llm.words import AT_WHITE_SPACE, Words
 from tallymill.session import shuffle_partitions
 from tallymill.storage import materialize
 
 _POSTINGS_PER_BUCKET = 1_000_000
-_SLICE = {"max_bytes": 4 << 20, "max_rows": 10_000}
+# A batch ends with the row that fills it, so a little more lets it be one slice.
+_SLICE = {"max_bytes": BATCH_BYTES + SLICE_BYTES, "max_rows": 10_000}
 _MAX_HOT_SHINGLES = 500_000
 _HOT_IN_SLICE = 4
 _HOT_IN_ALL = 256
@@ -88,7 +89,7 @@ def shared_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     * ``fingerprint``: equal for documents that are similar to each other and to the same others.
     * ``typicality``: high if it has most of what its near copies have, and little else.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     total, hot = _hot_shingles(docs, width)
     shared_hot = docs.sparkSession.sparkContext.broadcast(hot)
     buckets = max(math.ceil(total / _POSTINGS_PER_BUCKET), shuffle_partitions(docs.sparkSession))

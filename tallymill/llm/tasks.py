@@ -17,16 +17,29 @@ from tallymill.llm.arrays import offsets_of
 from tallymill.operators.columns import named
 from tallymill.storage import child, qualified, scratch_folder, unique_name, write_bytes
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1_024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed there."""
-    if spark.sparkContext in _supplied_contexts:
-        return
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let the executors import this library, and bound the batches that they hand to Python.
+
+    Each batch is held several times over outside the heap, and Spark's default is 64 MB. The
+    smaller size stays set, since results are computed later; a session's own is left alone.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    if spark.sparkContext not in _supplied_contexts:
+        _ship_library(spark)
+        _supplied_contexts.add(spark.sparkContext)
+
+
+def _ship_library(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         waiting = [("tallymill", files("tallymill"))]
@@ -38,7 +51,6 @@ def ship_library(spark: SparkSession) -> None:
     path = child(scratch_folder(spark).path, unique_name("tallymill") + ".zip")
     write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(qualified(spark, path))
-    _supplied_contexts.add(spark.sparkContext)
 
 
 def slices(
@@ -76,7 +88,7 @@ def annotate(
         consume: leave the inputs out of the result. Other columns stay, except those that have
             the name of a result.
     """
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     added = StructType.fromDDL(results)
     types = [to_arrow_type(field.dataType) for field in added]
     rows = rows.withColumns({name: named(name).cast(kind) for name, kind in inputs.items()})

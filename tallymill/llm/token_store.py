@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.arrays import offsets_of, run_offsets
 from tallymill.llm.perfect_hash import PerfectHash
 from tallymill.llm.raw_files import created, read_ranges, read_whole
-from tallymill.llm.tasks import ship_library, slices
+from tallymill.llm.tasks import prepare_tasks, slices
 from tallymill.llm.text_encoder import TextEncoder
 from tallymill.llm.token_ids import id_column, id_column_type
 from tallymill.operators.columns import named
@@ -83,7 +83,7 @@ class TokenStore:
         ``token_ids``. A key that is not in the store gives no row. Keys go to the task that reads
         their index part, and locations to the task that reads their shard, in file order.
         """
-        ship_library(keys.sparkSession)
+        prepare_tasks(keys.sparkSession)
         occurrence = F.col("occurrence") if "occurrence" in keys.columns else F.lit(0)
         keys = keys.select("key", occurrence.cast("long").alias("occurrence")).distinct()
         identity = f"key {keys.dtypes[0][1]}, occurrence BIGINT"
@@ -149,7 +149,7 @@ def write_token_store(
     spark = docs.sparkSession
     if list_names(spark, path):
         raise FileExistsError(f"{path} is not empty.")
-    ship_library(spark)
+    prepare_tasks(spark)
     path, shards = qualified(spark, path), shards or shuffle_partitions(spark)
     rows = docs.select(named(key).alias("key"), named(text).cast("string").alias("text"))
     entries = materialize(_write_shards(rows, path, spark.sparkContext.broadcast(encoder), shards))

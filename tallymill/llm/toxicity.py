@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import distinct_per_list, logistic, mix, owners_of, ranges
 from tallymill.llm.sampling import sample_per_group
-from tallymill.llm.tasks import annotate, ship_library, slices
+from tallymill.llm.tasks import annotate, prepare_tasks, slices
 from tallymill.llm.words import AT_ASCII_SYMBOLS, Words
 from tallymill.operators.columns import named, unused_name
 from tallymill.storage import materialize, scratch_released
@@ -87,7 +87,7 @@ def fit_toxicity(
     Null keys and other labels are ignored. A key counts once: as toxic if any of its labels says
     so, and with the greatest of its texts. Without examples every text scores about 0.12.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     verdicts = (
         labels.select(named(key).alias("key"), named(label).try_cast("int").alias("label"))
         .where(F.col("key").isNotNull() & F.col("label").isin(0, 1))

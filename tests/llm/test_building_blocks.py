@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.llm import components
 from tallymill.llm.lanes import run_automaton
 from tallymill.llm.sampling import sample_per_group
-from tallymill.llm.tasks import annotate, slices, strings_of
+from tallymill.llm.tasks import BATCH_BYTES, annotate, prepare_tasks, slices, strings_of
 from tallymill.llm.token_ids import Memo
 from tallymill.llm.words import AT_WHITE_SPACE, Words
 from tallymill.session import overridden
@@ -51,6 +51,16 @@ def test_slices_are_bounded_and_lose_no_row():
     ]
 
 
+def test_tasks_get_batches_of_bounded_size(spark):
+    prepare_tasks(spark)
+    texts = spark.range(2_000, numPartitions=1).selectExpr("repeat('x', 10000)")
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"size": [batch.nbytes]}) for batch in batches),
+        "size BIGINT",
+    )
+    assert max(row.size for row in sizes.collect()) < 1.1 * BATCH_BYTES
+
+
 def test_annotating_replaces_clashing_columns_and_keeps_all_others(spark):
     rows = spark.sql("SELECT 'old' AS LENGTH, 'añb' AS `a.b`, 1 AS x, map(1, 2) AS x, NULL AS in0")
     measured = annotate(
