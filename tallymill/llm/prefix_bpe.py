@@ -22,7 +22,7 @@ from tallymill.llm.token_ids import Memo
 # The pattern with which the public byte-level vocabularies split a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 1 << 19
+_REMEMBERED_PIECES = 1 << 18
 _REMEMBERED_PAIRS = 1 << 18
 # Under SPLIT_PATTERN, where a piece ends depends on at most so many characters after it.
 _LOOKAHEAD = 2
