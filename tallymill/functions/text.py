@@ -39,7 +39,7 @@ def capture_groups(line: Column, pattern: str, count: int) -> Column:
 
 def runs_of(text: Column, characters: str) -> Column:
     """The maximal runs of a regular-expression character class, such as ``A-Za-z``."""
-    return F.regexp_extract_all(text, F.lit(f"[{characters}]+"), 0)
+    return F.array_remove(F.split(text, f"[^{characters}]+"), "")
 
 
 def occurrences(text: Column, needle: str) -> Column:

@@ -31,10 +31,16 @@ def default_stop_words(spark: SparkSession) -> DataFrame:
 def count_words(
     texts: DataFrame, characters: str, by: Sequence[str] = (), lower_case: bool = False
 ) -> DataFrame:
-    """Count as ``n`` each ``word``, a maximal run of ``characters`` in ``text``, per ``by``."""
+    """Count as ``n`` each ``word``, a maximal run of ``characters`` in ``text``, per ``by``.
+
+    Lower-casing comes after a first count, so it is done once per spelling and not per occurrence.
+    """
     words = texts.select(*by, F.explode(runs_of(F.col("text"), characters)).alias("word"))
-    word = _lower_case(F.col("word"), characters) if lower_case else F.col("word")
-    return words.groupBy(*by, word.alias("word")).agg(F.count("*").alias("n"))
+    counts = words.groupBy(*by, "word").agg(F.count("*").alias("n"))
+    if not lower_case:
+        return counts
+    lowered = _lower_case(F.col("word"), characters).alias("word")
+    return counts.groupBy(*by, lowered).agg(F.sum("n").alias("n"))
 
 
 def top_words(

@@ -30,6 +30,12 @@ def test_case_and_digits_can_be_kept(spark):
     assert bag(counts) == bag([("a_1", 2), ("A_1", 1)])
 
 
+def test_a_letter_beyond_the_basic_plane_stays_in_its_word(spark):
+    word = "a\N{DESERET SMALL LETTER BEE}c"
+    given = texts(spark, f" {word}\N{GRINNING FACE}{word}.", "", "?")
+    assert rows_of(words.count_words(given, words.ALL_LETTERS)) == [(word, 2)]
+
+
 def test_the_vocabulary_keeps_accents_and_ranks_each_language(spark, either_size):
     given = table(
         spark,
