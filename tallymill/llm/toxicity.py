@@ -1,8 +1,9 @@
 """Scoring texts for toxicity by sparse logistic regression.
 
-A text is the set of its hashed words, word pairs and skip-grams (pairs with one or two words
-between). FTRL-proximal (McMahan and others, 2013) gives each feature its own learning rate and
-keeps all but the telling ones at exactly zero, so the model that is broadcast is small. It is
+A text is the set of its hashed words, whole and stemmed, word pairs and skip-grams (pairs with one
+or two words between). A feature's value is how unevenly it falls on the two labels (Wang and
+Manning, 2012). FTRL-proximal (McMahan and others, 2013) gives each feature its own learning rate
+and keeps all but the telling ones at exactly zero, so the model that is broadcast is small. It is
 fitted in one task on a bounded sample; scoring reads all rows and shuffles nothing.
 """
 
@@ -26,9 +27,13 @@ from tallymill.storage import materialize, scratch_released
 # Words hash into the lower half of the slots and pairs into the upper half.
 _HALF_BITS = 22
 _SLOTS = 2 << _HALF_BITS
+# A word also counts cut to so many bytes, so that its inflections share their evidence.
+_STEM_LENGTHS = (4, 6)
 _PAIR_DISTANCES = (1, 2, 3)
 # Pairs are many and rare. A smaller value makes them need more evidence than a single word.
 _PAIR_VALUE = 0.3
+# So many imagined occurrences under each label keep a rare feature from looking uneven.
+_SMOOTHING = 30
 # Until examples say otherwise, a text is taken to be harmless.
 _FIRST_INTERCEPT = -2.0
 
@@ -63,7 +68,7 @@ class ToxicityModel:
     @cached_property
     def _effects(self) -> np.ndarray:
         effects = np.zeros(_SLOTS, np.float32)
-        effects[self.slots] = self.weights * _values(self.slots)
+        effects[self.slots] = self.weights
         return effects
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -152,22 +157,38 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, begins = words.padded_hashes(max(_PAIR_DISTANCES))
     places = ranges(begins, words.counts)
     own, shift = mix(hashes[places]), np.uint64(64 - _HALF_BITS)
-    slots = np.empty((len(places), 1 + len(_PAIR_DISTANCES)), np.int32)
-    slots[:, 0] = own >> shift
-    for column, distance in enumerate(_PAIR_DISTANCES, start=1):
+    singles = [own, *(mix(words.stem_hashes(length)) for length in _STEM_LENGTHS)]
+    slots = np.empty((len(places), len(singles) + len(_PAIR_DISTANCES)), np.int32)
+    for column, single in enumerate(singles):
+        slots[:, column] = single >> shift
+    for column, distance in enumerate(_PAIR_DISTANCES, start=len(singles)):
         pairs = mix(own + hashes[places + distance] + np.uint64(distance > 1))
         slots[:, column] = (pairs >> shift) + np.uint64(_SLOTS // 2)
     return distinct_per_list(slots.ravel(), words.offsets * slots.shape[1])
 
 
-def _values(slots: np.ndarray) -> np.ndarray:
-    return np.where(slots < _SLOTS // 2, np.float32(1), np.float32(_PAIR_VALUE))
+def _values(features: Sequence[np.ndarray], targets: Sequence[int]) -> np.ndarray:
+    """Per slot, the size of the log ratio of its shares in toxic and in harmless examples."""
+    counts = np.zeros((2, _SLOTS), np.float32)
+    for slots, target in zip(features, targets):
+        counts[target, slots] += 1
+    totals = counts.sum(axis=1, keepdims=True)
+    counts *= totals.sum() / np.maximum(totals, 1)
+    counts += _SMOOTHING
+    harmless, toxic = np.log(counts, out=counts)
+    toxic -= harmless
+    toxic[_SLOTS // 2 :] *= _PAIR_VALUE
+    return np.abs(toxic)
 
 
 def _follow_the_leader(
     features: Sequence[np.ndarray], targets: Sequence[int], training: Training
 ) -> ToxicityModel:
-    """FTRL-proximal over the examples in a seeded random order; the intercept is not penalised."""
+    """FTRL-proximal over the examples in a seeded random order; the intercept is not penalised.
+
+    The weights are returned multiplied by their features' values, so scoring only adds them up.
+    """
+    slot_values = _values(features, targets)
     pulls, squares = np.zeros(_SLOTS, np.float32), np.zeros(_SLOTS, np.float32)
     intercept, intercept_square = _FIRST_INTERCEPT, 0.0
 
@@ -179,7 +200,7 @@ def _follow_the_leader(
     for _ in range(training.epochs):
         for example in random.permutation(len(targets)):
             slots = features[example].astype(np.intp)
-            values, pull, square = _values(slots), pulls[slots], squares[slots]
+            values, pull, square = slot_values[slots], pulls[slots], squares[slots]
             root = np.sqrt(square)
             weights = weights_of(pull, root)
             error = float(logistic(intercept + weights @ values)) - targets[example]
@@ -190,4 +211,5 @@ def _follow_the_leader(
             intercept_square += error * error
             intercept -= training.alpha * error / (training.beta + math.sqrt(intercept_square))
     slots = np.flatnonzero(np.abs(pulls) > training.l1)
-    return ToxicityModel(intercept, slots, weights_of(pulls[slots], np.sqrt(squares[slots])))
+    weights = weights_of(pulls[slots], np.sqrt(squares[slots]))
+    return ToxicityModel(intercept, slots, weights * slot_values[slots])

@@ -67,8 +67,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word."""
-        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        lengths = self.ends - self.starts
+        octets, lengths = self._octets(), self.ends - self.starts
         hashes = mix(octets[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
@@ -79,6 +78,12 @@ class Words:
         hashes[long] += np.add.reduceat(placed, offsets_of(further)[:-1])
         return hashes + lengths.astype(np.uint64) * GOLDEN_RATIO
 
+    def stem_hashes(self, length: int) -> np.ndarray:
+        """The hash that every word would have if it ended after ``length`` bytes, at most 8."""
+        lengths = np.minimum(self.ends - self.starts, length)
+        stems = self._octets()[self.starts] & _LOW_BYTES[lengths]
+        return mix(stems) + lengths.astype(np.uint64) * GOLDEN_RATIO
+
     def padded_hashes(self, gap: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes with ``gap`` zeros after each text, and the place where each text begins.
 
@@ -88,3 +93,7 @@ class Words:
         padded = np.zeros(len(self.starts) + gap * len(begins), np.uint64)
         padded[ranges(begins, self.counts)] = self.hashes()
         return padded, begins
+
+    def _octets(self) -> np.ndarray:
+        """The eight bytes from every place onwards, as one number."""
+        return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)

@@ -40,6 +40,23 @@ def test_words_pairs_and_skip_grams_are_learned_with_few_weights(model):
     assert len(model.slots) < 2_000
 
 
+def test_an_unseen_inflection_counts_like_those_that_were_learned(spark):
+    insults = [f"snorfel{ending}" for ending in ("s", "ing", "ed", "er", "ish", "y", "ous", "est")]
+    verdicts = [int(number % 4 == 0) for number in range(400)]
+    texts = [f"{prose(n, 40)} {insults[n // 4 % 8] * toxic}" for n, toxic in enumerate(verdicts)]
+    labels = table(spark, "doc_id BIGINT, toxic INT", list(enumerate(verdicts)))
+    fitted = fit_toxicity(documents(spark, texts), labels)
+    abusive, harmless = fitted.scores(pa.array([f"{prose(999, 40)} Snorfelhood", prose(999, 40)]))
+    assert abusive > 0.5 > harmless
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_examples_of_one_label_give_every_text_that_label(corpus, label):
+    docs, labels = corpus
+    fitted = fit_toxicity(docs, labels.where(f"toxic = {label}"), Training(max_per_label=50))
+    assert fitted.scores(pa.array([prose(1, 30), "", None])).round().tolist() == [label] * 3
+
+
 def test_the_whole_text_counts_and_odd_rows_get_a_score(spark, model):
     calm = "calm " * 200_000
     docs = documents(spark, [calm + "GRUMBO", calm, *ODD_TEXTS]).selectExpr("*", "9 AS toxicity")
