@@ -15,17 +15,11 @@ from functools import lru_cache
 from itertools import pairwise
 from os.path import commonprefix
 
-import regex
-
+from tallymill.llm.pieces import LOOKAHEAD, pieces_of, splitter
 from tallymill.llm.token_ids import Memo
 
-# The pattern with which the public byte-level vocabularies split a text into pieces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _REMEMBERED_PIECES = 1 << 18
 _REMEMBERED_PAIRS = 1 << 18
-# Under SPLIT_PATTERN, where a piece ends depends on at most so many characters after it.
-_LOOKAHEAD = 2
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,7 +37,6 @@ class ByteVocabulary:
             raise ValueError("A byte-level vocabulary needs a token for every single byte.")
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.splitter = regex.compile(SPLIT_PATTERN)
         longest = max(map(len, ranks))
         # The next last token is usually the present one grown by a byte, or else a shorter one.
         self._lengths_after = [
@@ -59,7 +52,7 @@ class ByteVocabulary:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
-        known, pieces = self._pieces.get, self.splitter.findall(text)
+        known, pieces = self._pieces.get, pieces_of(text)
         return b"".join([known(piece) or self._learn(piece) for piece in pieces])
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
@@ -145,9 +138,9 @@ class EditableText:
         self.text = self.text[:start] + replacement + self.text[end:]
         growth = len(replacement) - (end - start)
 
-        first = max(bisect_left(self._bounds, start - _LOOKAHEAD) - 1, 0)
+        first = max(bisect_left(self._bounds, start - LOOKAHEAD) - 1, 0)
         kept_from, pieces, bounds = len(self._pieces), [], []
-        for match in self.vocabulary.splitter.finditer(self.text, self._bounds[first]):
+        for match in splitter().finditer(self.text, self._bounds[first]):
             pieces.append(self._with_table(match[0].encode(), first + len(pieces)))
             bounds.append(match.end())
             # Once a piece ends behind the change where one ended before, the rest is as it was.

@@ -9,7 +9,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.llm.prefix_bpe import SPLIT_PATTERN
+from tallymill.llm.pieces import SPLIT_PATTERN
 from tests.support import table
 
 ODD_TEXTS = [

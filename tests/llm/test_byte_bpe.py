@@ -1,19 +1,19 @@
 """Encoding by prefix tables, against encoding by merges in the tiktoken library."""
 
-import sys
-import unicodedata
-
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymill.llm import byte_bpe
+from tallymill.llm.pieces import pieces_of
 from tallymill.llm.prefix_bpe import ByteVocabulary, EditableText, read_ranks
 from tallymill.llm.token_ids import vocabulary_file
 from tests.llm.by_hand import ODD_TEXTS, documents, merging_encoder, prose
 from tests.support import plan_of, rows_of, table
 
 TRICKY = st.text("the'lsrv  \n1.é日", max_size=30)
+UNUSED = regex.compile(r"[\p{Cn}\p{Co}\p{Cs}]")
 
 
 @pytest.fixture(scope="module")
@@ -35,13 +35,18 @@ def ids_of(vocabulary, text: str) -> list[int]:
     return memoryview(vocabulary.encode(text)).cast("I").tolist()
 
 
-def test_every_assigned_character_splits_and_encodes_alike(vocabulary, by_merging):
-    characters = map(chr, [*range(0x3400), *range(0x3400, sys.maxunicode, 7)])
-    assigned = [one for one in characters if unicodedata.category(one) not in ("Cn", "Co", "Cs")]
-    text = "".join(f"a{one}'s {one}1 " for one in assigned)
+@pytest.mark.parametrize("first", [0, 0x10000, 0x20000, 0x30000, 0xE0000])
+def test_every_character_splits_and_encodes_alike(vocabulary, by_merging, first):
+    plane = map(chr, range(first, first + 0x10000))
+    text = "".join(f"a{one}'s {one}1 " for one in plane if not UNUSED.match(one))
     assert ids_of(vocabulary, text) == by_merging(text)
 
 
+def test_a_character_beyond_the_basic_plane_changes_no_other_piece():
+    text = "".join(f"a{chr(point)}'s {chr(point)}1 " for point in range(0xD800)) + "end"
+    assert pieces_of(text + "\N{GRINNING FACE}") == [*pieces_of(text), "\N{GRINNING FACE}"]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("ab", min_size=2, max_size=4), unique=True), st.text("ab", max_size=25))
 def test_any_ranks_give_the_encoding_of_every_prefix(tokens, piece):
