@@ -27,6 +27,7 @@ from tallymill.storage import materialize, scratch_released
 # Words hash into the lower half of the slots and pairs into the upper half.
 _HALF_BITS = 22
 _SLOTS = 2 << _HALF_BITS
+_SLOTS_AT_ONCE = 1 << 16
 # A word also counts cut to so many bytes, so that its inflections share their evidence.
 _STEM_LENGTHS = (4, 6)
 _PAIR_DISTANCES = (1, 2, 3)
@@ -167,18 +168,28 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_list(slots.ravel(), words.offsets * slots.shape[1])
 
 
-def _values(features: Sequence[np.ndarray], targets: Sequence[int]) -> np.ndarray:
-    """Per slot, the size of the log ratio of its shares in toxic and in harmless examples."""
-    counts = np.zeros((2, _SLOTS), np.float32)
+def _candidates(
+    features: Sequence[np.ndarray], targets: Sequence[int], training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that could get a weight, and as values their log ratios between the two labels.
+
+    No step pulls on a feature by more than its value. If all its steps together cannot exceed
+    ``l1``, its weight stays zero throughout, and leaving it out changes nothing.
+    """
+    counts = np.zeros((2, _SLOTS), np.min_scalar_type(len(targets)))
     for slots, target in zip(features, targets):
         counts[target, slots] += 1
     totals = counts.sum(axis=1, keepdims=True)
-    counts *= totals.sum() / np.maximum(totals, 1)
-    counts += _SMOOTHING
-    harmless, toxic = np.log(counts, out=counts)
-    toxic -= harmless
-    toxic[_SLOTS // 2 :] *= _PAIR_VALUE
-    return np.abs(toxic)
+    scales = totals.sum() / np.maximum(totals, 1)
+    found = []
+    for first in range(0, _SLOTS, _SLOTS_AT_ONCE):
+        slots = first + np.flatnonzero(counts[:, first : first + _SLOTS_AT_ONCE].any(axis=0))
+        seen = counts[:, slots]
+        harmless, toxic = np.log(seen * scales + _SMOOTHING)
+        values = np.abs(toxic - harmless) * np.where(slots < _SLOTS // 2, 1, _PAIR_VALUE)
+        possible = values * seen.sum(axis=0) * training.epochs > training.l1
+        found.append((slots[possible], values[possible].astype(np.float32)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _follow_the_leader(
@@ -188,8 +199,11 @@ def _follow_the_leader(
 
     The weights are returned multiplied by their features' values, so scoring only adds them up.
     """
-    slot_values = _values(features, targets)
-    pulls, squares = np.zeros(_SLOTS, np.float32), np.zeros(_SLOTS, np.float32)
+    candidates, all_values = _candidates(features, targets, training)
+    is_candidate = np.zeros(_SLOTS, bool)
+    is_candidate[candidates] = True
+    examples = [candidates.searchsorted(own[is_candidate[own]]).astype("i4") for own in features]
+    pulls, squares = np.zeros((2, len(candidates)), np.float32)
     intercept, intercept_square = _FIRST_INTERCEPT, 0.0
 
     def weights_of(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
@@ -199,17 +213,17 @@ def _follow_the_leader(
     random = np.random.default_rng(0)
     for _ in range(training.epochs):
         for example in random.permutation(len(targets)):
-            slots = features[example].astype(np.intp)
-            values, pull, square = slot_values[slots], pulls[slots], squares[slots]
+            places = examples[example].astype(np.intp)
+            values, pull, square = all_values[places], pulls[places], squares[places]
             root = np.sqrt(square)
             weights = weights_of(pull, root)
             error = float(logistic(intercept + weights @ values)) - targets[example]
             gradient = error * values
             square += gradient * gradient
-            pulls[slots] = pull + gradient - (np.sqrt(square) - root) / training.alpha * weights
-            squares[slots] = square
+            pulls[places] = pull + gradient - (np.sqrt(square) - root) / training.alpha * weights
+            squares[places] = square
             intercept_square += error * error
             intercept -= training.alpha * error / (training.beta + math.sqrt(intercept_square))
-    slots = np.flatnonzero(np.abs(pulls) > training.l1)
-    weights = weights_of(pulls[slots], np.sqrt(squares[slots]))
-    return ToxicityModel(intercept, slots, weights * slot_values[slots])
+    places = np.flatnonzero(np.abs(pulls) > training.l1)
+    weights = weights_of(pulls[places], np.sqrt(squares[places]))
+    return ToxicityModel(intercept, candidates[places], weights * all_values[places])
