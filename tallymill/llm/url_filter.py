@@ -3,6 +3,8 @@
 A hand-kept list of hosts and paths decides first. For all other addresses, association rules do:
 FP-growth mines the combinations of address tokens that are frequent among blocked examples, and
 those with enough support and confidence block every address that holds all their tokens.
+FP-growth takes time exponential in the length of an address, so the combinations of long addresses
+are counted level by level instead. Neither an address nor a rule has a greatest length.
 
 Counting and matching work on the distinct token sets, not on the pages, and every join is a
 broadcast of checked size or is salted, so one host may have most of the pages.
@@ -10,7 +12,7 @@ broadcast of checked size or is salted, so one host may have most of the pages.
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -26,6 +28,9 @@ ALLOW, BLOCK = "allow", "block"
 # Words in a host name that mark gambling, drug spam and pornography.
 SPAM_WORDS = ("bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
 
+# Token sets up to this size go to FP-growth. It chooses the route, and has no effect on the rules.
+_SHORT_BASKET = 10
+
 
 class Listed(NamedTuple):
     """A verdict for a host with all its subdomains, on the paths that start with ``path``."""
@@ -71,8 +76,6 @@ def mine_rules(
     min_support: float = 0.001,
     min_confidence: float = 0.95,
     min_pages: int = 3,
-    max_rule_tokens: int = 3,
-    basket_tokens: int = 10,
 ) -> DataFrame:
     """Blocking rules from rows of ``url`` and ``blocked``; rows with a null label are ignored.
 
@@ -82,8 +85,6 @@ def mine_rules(
 
     Args:
         min_pages: the fewest blocked rows behind a rule, however few rows there are.
-        basket_tokens: an address proposes combinations of so many of its tokens, those most often
-            blocked. FP-growth takes time exponential in this.
     """
     url, blocked = F.col("url").cast("string"), F.col("blocked").cast("boolean")
     rows = materialize(
@@ -98,19 +99,29 @@ def mine_rules(
     frequent = materialize(
         _by_token(baskets).groupBy("anchor").agg(*sums).where(F.col("bad") >= needed)
     )
-    proposed = frequent.select(F.array("anchor").alias("tokens"))
-    if n_bad >= needed:
-        transactions = materialize(_transactions(rows, baskets, frequent, basket_tokens))
-        itemsets = FPGrowth(minSupport=(needed - 0.5) / n_bad).fit(transactions).freqItemsets
-        proposed = itemsets.select(F.array_sort("items").alias("tokens"))
-    candidates = _anchored(proposed.where(F.size("tokens") <= max_rule_tokens), frequent)
+    # A token that is a rule on its own is part of no longer rule.
+    undecided = frequent.where(_confidence() < min_confidence)
+    narrowed = materialize(
+        lookup(_by_token(baskets), undecided.select("anchor"), ["anchor"], "inner")
+        .groupBy("basket", "pages", "bad")
+        .agg(F.sort_array(F.collect_list("anchor")).alias("items"))
+    )
+    merged = materialize(narrowed.groupBy(F.array_join("items", " ").alias("basket")).agg(*sums))
+    proposed = _short_combinations(rows, narrowed, needed)
+    for level in _long_combinations(merged, undecided, needed, min_confidence):
+        proposed = proposed.union(level)
+    candidates = _anchored(proposed.where(F.size("tokens") > 1), frequent)
 
     confident = materialize(
-        _matches(baskets, candidates)
+        _matches(merged, candidates)
         .groupBy("tokens", "anchor")
-        .agg(
-            (F.sum("bad") / max(n_pages, 1)).alias("support"),
-            (F.sum("bad") / F.sum("pages")).alias("confidence"),
+        .agg(*sums)
+        .unionByName(frequent.withColumn("tokens", F.array("anchor")))
+        .select(
+            "tokens",
+            "anchor",
+            (F.col("bad") / max(n_pages, 1)).alias("support"),
+            _confidence().alias("confidence"),
         )
         .where(F.col("confidence") >= min_confidence)
     )
@@ -194,18 +205,64 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(F.size(F.array_except("tokens", F.split("basket", " "))) == 0)
 
 
-def _transactions(rows: DataFrame, baskets: DataFrame, frequent: DataFrame, most: int) -> DataFrame:
-    """For every blocked row, in ``items``, those of its frequent tokens most often blocked."""
+def _confidence() -> Column:
+    return F.col("bad") / F.col("pages")
+
+
+def _short_combinations(rows: DataFrame, narrowed: DataFrame, needed: int) -> DataFrame:
+    """The ``tokens`` that ``needed`` blocked rows with few ``items`` share, by FP-growth."""
     is_bad = F.col("bad") > 0
-    harmless = frequent.select("anchor", (1 - F.col("bad") / F.col("pages")).alias("harmless"))
-    ranked = F.sort_array(F.collect_list(F.struct("harmless", "anchor")))
-    items = (
-        lookup(_by_token(baskets.where(is_bad)), harmless, ["anchor"], "inner")
-        .groupBy("basket")
-        .agg(F.slice(ranked.anchor, 1, most).alias("items"))
+    short = narrowed.where(is_bad & (F.size("items") <= _SHORT_BASKET)).select("basket", "items")
+    transactions = materialize(
+        lookup(rows.where(is_bad), short, ["basket"], "inner").select("items")
     )
-    found = lookup(rows.where(is_bad), materialize(items), ["basket"])
-    return found.select(F.coalesce("items", F.array()).alias("items"))
+    itemsets = transactions.limit(0)
+    if (count := transactions.count()) >= needed:
+        itemsets = FPGrowth(minSupport=(needed - 0.5) / count).fit(transactions).freqItemsets
+    return itemsets.select(F.array_sort("items").alias("tokens"))
+
+
+def _long_combinations(
+    baskets: DataFrame, undecided: DataFrame, needed: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """Length by length, the ``tokens`` of the shortest rules that a long blocked basket fulfils.
+
+    They are counted over all baskets, short ones too. A combination is extended while it is
+    frequent and not yet confident, unless no shortest rule can contain it. That is so if none of
+    its baskets is confident, or if it fits the same pages without one of its tokens, which keeps
+    the fixed words of a templated path from being tried in all their combinations.
+    """
+    items = F.split("basket", " ")
+    is_long = (F.col("bad") > 0) & (F.size(items) > _SHORT_BASKET)
+    if baskets.where(is_long).isEmpty():
+        return
+    later = F.filter(items, lambda token: token > F.element_at("tokens", -1))
+    one_less = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    growing = undecided.select(F.array("anchor").alias("tokens"), "pages")
+    while not growing.isEmpty():
+        counted = materialize(
+            _matches(baskets, _anchored(growing.select("tokens"), undecided))
+            .withColumn("added", F.explode(later))
+            .groupBy(F.array_append("tokens", F.col("added")).alias("tokens"))
+            .agg(
+                F.sum("pages").alias("pages"),
+                F.sum("bad").alias("bad"),
+                (F.bool_or(is_long) & F.bool_or(_confidence() >= min_confidence)).alias("viable"),
+            )
+            .where(F.col("viable") & (F.col("bad") >= needed))
+        )
+        parts = counted.withColumn("part", F.explode(one_less))
+        parts = parts.withColumn("part", F.array_join("part", " "))
+        shorter = growing.select(F.array_join("tokens", " "), "pages").toDF("part", "part_pages")
+        level = materialize(
+            lookup(parts, shorter, ["part"], "inner")
+            .where(F.col("part_pages") > F.col("pages"))
+            .groupBy("tokens", "pages", "bad")
+            .count()
+            .where(F.col("count") == F.size("tokens"))
+        )
+        yield level.where(_confidence() >= min_confidence).select("tokens")
+        growing = level.where(_confidence() < min_confidence).select("tokens", "pages")
 
 
 def _anchored(combinations: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -69,6 +69,45 @@ def test_mined_rules_are_the_minimal_confident_combinations(spark):
     assert {("host:luck",), ("host:shop", "path:pills")} <= expected.keys()
 
 
+def mined_from_paths(spark, pages, **limits) -> dict:
+    """The support and confidence of each rule, from pairs of path words and a verdict."""
+    rows = [("x:///" + "-".join(words), blocked) for words, blocked in pages]
+    return {
+        tuple(token.removeprefix("path:") for token in row.tokens): (row.support, row.confidence)
+        for row in mine_rules(table(spark, "url STRING, blocked BOOLEAN", rows), **limits).collect()
+    }
+
+
+def test_harmless_words_combine_across_long_and_short_addresses(spark, either_size):
+    template = ["t" * length for length in range(1, 41)]
+    pages = 2 * [([*template, "free", "spins"], True), (["free", "spins"], True)]
+    pages += 5 * [(template, True), (template, False)] + 38 * [(["free"], False)]
+    pages += 48 * [(["spins"], False)]
+    assert mined_from_paths(spark, pages) == {("free", "spins"): (0.04, 1.0)}
+
+
+@pytest.mark.parametrize("padding", ["", "klmnopqrstuv"])
+def test_a_rule_may_need_five_tokens(spark, padding):
+    pages = 5 * [("abcde" + padding, True)]
+    pages += [("".join(four) + padding, False) for four in combinations("abcde", 4)]
+    assert mined_from_paths(spark, pages) == {tuple("abcde"): (0.5, 1.0)}
+
+
+def test_rules_from_addresses_of_any_length_equal_trying_every_combination(spark):
+    chance, words = random.Random(1), "abcdefghijklm"
+    baskets = [set(chance.sample(words, chance.randint(2, 12))) for _ in range(90)]
+    pages = [(own, own >= set("abcd") or chance.random() < 0.2) for own in baskets]
+    expected = {}
+    for size in range(1, 14):
+        for rule in combinations(words, size):
+            verdicts = [blocked for own, blocked in pages if own.issuperset(rule)]
+            if sum(verdicts) >= 3 and sum(verdicts) / len(verdicts) >= 0.8:
+                if not any(set(shorter) < set(rule) for shorter in expected):
+                    expected[rule] = (sum(verdicts) / 90, sum(verdicts) / len(verdicts))
+    assert max(map(len, expected)) > 3
+    assert mined_from_paths(spark, pages, min_confidence=0.8) == expected
+
+
 def test_weak_labels_follow_the_list_and_then_the_spam_words(spark):
     expected = {
         "x://casino.org/": True, "x://casino.com/": False, "x://a.net/fr/": True, None: False
