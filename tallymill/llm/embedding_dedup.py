@@ -6,8 +6,8 @@
    widens the search for as long as it finds more within range.
 4. What it finds is verified in double precision. A task passes on only link counts and a spanning
    forest, so a group of near copies is never written out as pairs.
-5. A sample of vectors is compared with all vectors. If the search missed too much, it is repeated
-   with more overlap and a wider beam.
+5. Random vectors are compared with all vectors, until enough with few links have been seen or none
+   are left. If the search missed too much, it is repeated with more overlap and a wider beam.
 """
 
 import warnings
@@ -35,6 +35,11 @@ _FINGERPRINT = ["print_a", "print_b"]
 _RANGE_MARGIN = 0.03
 # More than single precision can be off in a cosine.
 _ROUNDING_MARGIN = 1e-3
+# A vector with more distinct partners lies in a dense group, whose links are easy to find.
+_FEW_PARTNERS = 8
+# The vector components that one pass of the audit broadcasts, and the probes multiplied at once.
+_PROBE_VALUES = 1 << 21
+_PROBES_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
@@ -43,11 +48,13 @@ class GraphSearch:
 
     Attributes:
         shard_size: the vectors that a cluster should have.
-        overlap: the clusters that each vector joins.
+        overlap: the clusters that each vector joins where there are few; it grows with them.
         degree, alpha: the most neighbours of a node in one shard, and how lenient pruning is.
         beam: the candidates that a greedy search keeps.
-        audit_vectors: the size of the sample that is compared with all vectors.
+        audit_vectors: the size of the first sample that is compared with all vectors.
         min_recall, attempts: below this recall, overlap and beam are doubled for another attempt.
+        audit_linked: the audit goes on until it has seen so many linked vectors outside dense
+            groups. In a table with fewer, it compares all pairs of a label.
     """
 
     shard_size: int = 512
@@ -58,6 +65,7 @@ class GraphSearch:
     audit_vectors: int = 1_000
     min_recall: float = 0.95
     attempts: int = 3
+    audit_linked: int = 200
 
 
 @stored_result
@@ -73,8 +81,8 @@ def embedding_classes(
 
     Vectors of equal label and length link if their cosine reaches ``threshold``. No link is false,
     but some may be missed: ``audit_recall`` is the mean share of their links that the audited
-    vectors got, or null if they have none. ``component_id`` is the smallest key reachable by
-    links, and that row is ``kept``.
+    vectors got. It is null only if all pairs were compared and no two distinct vectors link.
+    ``component_id`` is the smallest key reachable by links, and that row is ``kept``.
 
     A row links with nothing if its key, label or vector is null, or if the vector is empty, zero
     or has a component that is null or not finite. Rows with the same key count as one, with one of
@@ -94,12 +102,12 @@ def embedding_classes(
         found = _search(points.drop(*_FINGERPRINT), threshold, search)
         counts = found.groupBy("id").agg(F.sum("links").alias("links"))
         counted = points.join(counts, "id", "left").fillna(0, "links")
-        recall = _audit(points, counts, threshold, search.audit_vectors)
-        if recall is None or recall >= search.min_recall:
+        recall, worst = _audit(points, counts, threshold, search)
+        if worst >= search.min_recall:
             break
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
     else:
-        warnings.warn(f"The search reached a recall of only {recall:.3f}.", stacklevel=3)
+        warnings.warn(f"The search reached a recall of only {worst:.3f}.", stacklevel=3)
 
     components = connected_components(found.select("id", "root")).toDF("id", "component")
     per_point = counted.join(components, "id", "left").select(
@@ -212,9 +220,31 @@ def _membership(lists: pa.ChunkedArray, wanted: np.ndarray) -> np.ndarray:
     return holds
 
 
-def _audit(points: DataFrame, counts: DataFrame, threshold: float, most: int) -> float | None:
-    """The mean recall of ``most`` random vectors, by comparing them with all, block by block."""
-    sample = points.orderBy(draw("id"), "id").limit(most).select("id", "space", "vector").toArrow()
+def _audit(
+    points: DataFrame, counts: DataFrame, threshold: float, search: GraphSearch
+) -> tuple[float | None, float]:
+    """The mean recall of random linked vectors, and the lower of it and that outside dense groups.
+
+    A sample without links proves nothing, so ever larger ones are drawn. Only once every vector
+    has been probed in vain is there no mean, and then nothing was missed.
+    """
+    total, length = points.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    share, is_sparse = F.coalesce("links", F.lit(0)) / F.col("due"), F.col("n") <= _FEW_PARTNERS
+    sums = [how(of) for of in (share, F.when(is_sparse, share)) for how in (F.sum, F.count)]
+    overall, sparse = tallies = np.zeros((2, 2))
+    place, start, size = draw("id") * total, 0, max(search.audit_vectors, 1)
+    while start < total and sparse[1] < max(search.audit_linked, 1):
+        sample = points.where((place >= start) & (place < start + size))
+        truth = _true_links(points, sample.select("id", "space", "vector").toArrow(), threshold)
+        seen = truth.join(counts, "id", "left").agg(*sums).first()
+        tallies += np.reshape([value or 0 for value in seen], (2, 2))
+        start, size = start + size, max(size, min(8 * size, _PROBE_VALUES // length))
+    means = [float(shares / linked) for shares, linked in (overall, sparse) if linked]
+    return (means[0], min(means)) if means else (None, 1.0)
+
+
+def _true_links(points: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
+    """Per linked ``id`` of the sample, the links ``due`` to it and its ``n`` distinct partners."""
     probes = points.sparkSession.sparkContext.broadcast(
         {space: (rows["id"].to_numpy(), vectors) for space, rows, vectors in _by_space(sample)}
     )
@@ -222,16 +252,16 @@ def _audit(points: DataFrame, counts: DataFrame, threshold: float, most: int) ->
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "vector"):
             for space, rows, vectors in _by_space(part):
-                if space in probes.value:
-                    ids, asking = probes.value[space]
-                    linked = asking @ vectors.T >= threshold
+                all_ids, asking = probes.value.get(space, ((), ()))
+                for start in range(0, len(all_ids), _PROBES_AT_ONCE):
+                    ids = all_ids[start : start + _PROBES_AT_ONCE]
+                    linked = asking[start : start + _PROBES_AT_ONCE] @ vectors.T >= threshold
                     linked &= ids[:, None] != rows["id"].to_numpy()
-                    true = linked @ rows["copies"].to_numpy()
-                    yield pa.record_batch({"id": ids[true > 0], "true": true[true > 0]})
+                    due, n = linked @ rows["copies"].to_numpy(), linked.sum(axis=1)
+                    yield pa.record_batch({"id": ids, "due": due, "n": n}).filter(n > 0)
 
-    truth = points.mapInArrow(compare, "id BIGINT, true BIGINT").groupBy("id").sum("true")
-    shares = F.coalesce("links", F.lit(0)) / F.col("due")
-    return truth.toDF("id", "due").join(counts, "id", "left").agg(F.avg(shares)).first()[0]
+    found = points.mapInArrow(compare, "id BIGINT, due BIGINT, n BIGINT")
+    return found.groupBy("id").agg(F.sum("due").alias("due"), F.sum("n").alias("n"))
 
 
 def _by_space(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, pa.Table, np.ndarray]]:

@@ -1,8 +1,8 @@
 """Dealing vectors into overlapping clusters that each fit a task.
 
 A cell with too many vectors is split by k-means, fitted on a bounded sample of it, and each of its
-vectors joins the few nearest clusters. Very large cells take several such levels. Centroids are
-joined to the vectors in chunks; they are neither gathered nor broadcast.
+vectors joins the nearest clusters, more of them the more there are. Very large cells take several
+such levels. Centroids are joined to the vectors in chunks; they are neither gathered nor broadcast.
 """
 
 import math
@@ -26,6 +26,8 @@ _CHUNK_VECTORS = 8_192
 _ITERATIONS = 6
 # Clusters are uneven. One up to so many times the intended size still goes to one task.
 _BLOCK_SHARDS = 3
+# Beyond so many clusters, the overlap grows with the logarithm of their number.
+_FEW_CLUSTERS = 16
 
 
 def overlapping_shards(
@@ -43,7 +45,7 @@ def overlapping_shards(
     while expected > shard_size:
         members = materialize(_split(lookup(members, sizes, CELL), shard_size, overlap, threshold))
         sizes = _sizes_above(members, _BLOCK_SHARDS * shard_size)
-        expected *= min(overlap / MAX_CLUSTERS, 0.5)
+        expected *= min(_overlap_at(expected, shard_size, overlap) / MAX_CLUSTERS, 0.5)
     blocks = F.coalesce(F.ceil(F.col("n") / (_BLOCK_SHARDS * shard_size)), F.lit(1))
     return (
         lookup(members, sizes, CELL)
@@ -52,6 +54,12 @@ def overlapping_shards(
     )
 
 
+def _overlap_at(size: float, shard_size: int, overlap: int) -> int:
+    """The clusters that a vector of so large a cell joins: finer ones part more close pairs."""
+    clusters = min(overlap * size / shard_size, MAX_CLUSTERS)
+    return max(overlap, round(overlap * math.log(clusters, _FEW_CLUSTERS)))
+
+
 def _sizes_above(members: DataFrame, limit: int) -> DataFrame:
     return materialize(
         members.groupBy(*CELL).agg(F.count("*").alias("n")).where(F.col("n") > limit)
@@ -62,18 +70,20 @@ def _split(members: DataFrame, shard_size: int, overlap: int, threshold: float)
     """Move the members of every cell with a size ``n`` into the cells of their nearest clusters."""
 
     def fit(sample: pa.Table) -> pa.Table:
-        clusters = min(math.ceil(overlap * sample["n"][0].as_py() / shard_size), MAX_CLUSTERS)
+        size = sample["n"][0].as_py()
+        places = _overlap_at(size, shard_size, overlap) * size
+        clusters = min(math.ceil(places / shard_size), MAX_CLUSTERS)
         vectors = unit_rows(as_matrix(sample.sort_by("id")["vector"])).astype(np.float32)
         centroids = _centroids(vectors, clusters, threshold)
         return sample.select([*CELL, "n"])[:1].append_column("centroids", [[centroids.tobytes()]])
 
     def assign(rows: pa.Table, model: pa.Table) -> pa.Table:
-        rows = rows.drop_columns(["n", "chunk"])
+        sizes, rows = rows["n"], rows.drop_columns(["n", "chunk"])
         if not len(rows):
             return rows
         vectors = unit_rows(as_matrix(rows["vector"])).astype(np.float32)
         centroids = from_binaries(model["centroids"], np.float32).reshape(-1, vectors.shape[1])
-        joined = min(overlap, len(centroids))
+        joined = min(_overlap_at(sizes[0].as_py(), shard_size, overlap), len(centroids))
         nearest = np.argpartition(-vectors @ centroids.T, joined - 1, axis=1)[:, :joined]
         cells = rows["cell"][0].as_py() * MAX_CLUSTERS + 1 + nearest.ravel()
         rows = rows.take(np.repeat(np.arange(len(rows)), joined))

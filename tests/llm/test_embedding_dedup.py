@@ -7,6 +7,8 @@ import pytest
 
 from tallymill.llm.embedding_dedup import GraphSearch, embedding_classes
 from tallymill.llm.proximity_graph import build_graph, range_search, unit_rows
+from tallymill.llm.tasks import prepare_tasks
+from tallymill.llm.vector_shards import overlapping_shards
 from tests.llm.by_hand import cosine_classes
 from tests.support import bag, rows_of, table
 
@@ -63,6 +65,38 @@ def test_a_failed_audit_leads_to_a_wider_search(spark):
     assert np.mean([row.n_links for row in found]) >= 0.95
 
 
+def test_the_audit_goes_on_until_it_has_seen_rare_links(spark):
+    chance = np.random.default_rng(3)
+    lone = unit_rows(chance.normal(size=(490, 32)))
+    vectors = np.vstack([lone, near(chance, lone[:2], 0.95)])
+    search = GraphSearch(audit_vectors=5)
+    found, truth = classes_and_truth(spark, vectors, np.zeros(492, int), search)
+    assert [row[:3] for row in found] == truth and found[0].audit_recall == 1
+
+
+def test_a_hot_group_does_not_hide_missed_pairs_from_the_audit(spark):
+    chance = np.random.default_rng(4)
+    lone = unit_rows(chance.normal(size=(1_500, 32)))
+    hot = near(chance, np.repeat(lone[-1:], 1_000, axis=0), 0.999)
+    vectors = np.vstack([lone, near(chance, lone[:40], 0.935), hot])
+    hasty = GraphSearch(shard_size=128, overlap=1, attempts=1)
+    with pytest.warns(UserWarning, match="recall of only"):
+        found, _ = classes_and_truth(spark, vectors, np.zeros(len(vectors), int), hasty)
+    assert found[0].audit_recall > hasty.min_recall
+
+
+def test_borderline_pairs_share_a_shard_among_a_thousand_clusters(spark):
+    chance = np.random.default_rng(5)
+    lone = unit_rows(chance.normal(size=(20_000, 64)))
+    vectors = np.vstack([lone, near(chance, lone, 0.935)]).tolist()
+    rows = [(id_, "a", vector) for id_, vector in enumerate(vectors)]
+    prepare_tasks(spark)
+    points = table(spark, "id BIGINT, space STRING, vector ARRAY<FLOAT>", rows)
+    members = overlapping_shards(points, shard_size=80, overlap=2, threshold=0.93)
+    together = members.selectExpr("id % 20000 AS pair", "cell").groupBy("pair", "cell").count()
+    assert together.where("count = 2").select("pair").distinct().count() / 20_000 > 0.95
+
+
 def test_odd_rows_link_with_nothing_and_links_chain(spark):
     arc = [(id_, [math.cos(0.3 * id_), math.sin(0.3 * id_)], 0) for id_ in (3, 1, 2)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
