@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import logistic, owners_of
+from tallymill.llm.arrays import as_matrix, logistic, owners_of
 from tallymill.llm.sampling import sample_per_group
 from tallymill.llm.tasks import annotate, prepare_tasks, slices, strings_of
 from tallymill.llm.words import AT_ASCII_NON_LETTERS, joined
@@ -24,7 +24,7 @@ from tallymill.storage import materialize, scratch_released
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes by language family. All other labels form one more family.
+# ISO 639-1 codes by language family. All other labels form one more family, or several if many.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
     "indo-aryan": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
@@ -35,6 +35,7 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
 }
 _OTHER_FAMILY = "other"
+_OTHER_FAMILY_SIZE = 12
 
 _SLOT_BITS = 12
 _SLOTS = 1 << _SLOT_BITS
@@ -90,12 +91,16 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame,
     max_per_language: int = 500,
-    max_languages: int = 100,
+    max_languages: int | None = None,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     text: str = "text",
     label: str = "lang",
 ) -> LanguageModel:
-    """Learn the ``max_languages`` commonest labels from up to ``max_per_language`` texts each.
+    """Learn every label from up to ``max_per_language`` texts each.
+
+    Labels outside ``families`` form the family ``other``. If there are over twelve, they are
+    grouped by the likeness of their texts into families named after a member, like ``other-ja``.
+    A caller who wants a model of just the commonest labels gives their number as ``max_languages``.
 
     Repeated texts count once, and rows without a label or without a letter are ignored. A model
     without any examples calls every text undetermined.
@@ -104,15 +109,21 @@ def fit_languages(
     labelled = docs.select(
         named(label).cast("string").alias("lang"), named(text).cast("string").alias("text")
     ).where(F.col("lang").isNotNull())
-    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    wanted = F.col("lang").isin([row.lang for row in commonest.take(max_languages)])
-    usable = labelled.where(wanted & F.col("text").rlike(r"\p{L}"))
+    if max_languages is not None:
+        commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+        wanted = [row.lang for row in commonest.take(max_languages)]
+        labelled = labelled.where(F.col("lang").isin(wanted))
+    usable = labelled.where(F.col("text").rlike(r"\p{L}"))
     sample = materialize(sample_per_group(usable, "lang", "text", max_per_language))
 
     family_of = {code: family for family, codes in families.items() for code in codes}
     members: dict[str, list[str]] = {}
     for code in sorted(row.lang for row in sample.select("lang").distinct().collect()):
         members.setdefault(family_of.get(code, _OTHER_FAMILY), []).append(code)
+    if len(members.get(_OTHER_FAMILY, ())) > _OTHER_FAMILY_SIZE:
+        others = sample.where(F.col("lang").isin(members.pop(_OTHER_FAMILY)))
+        for codes in _alike_groups(others):
+            members.setdefault(f"{_OTHER_FAMILY}-{codes[0]}", []).extend(codes)
 
     # A side of a duel is a tuple of languages: a whole family, or one language of it.
     fields = [[tuple(codes) for codes in members.values()]]
@@ -155,6 +166,27 @@ def _profiles(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
+def _alike_groups(sample: DataFrame) -> list[list[str]]:
+    """All languages in groups of bounded size, joining those with the closest profiles first."""
+
+    def average(rows: pa.Table) -> pa.Table:
+        parts = slices(rows.sort_by("text").to_batches(), "text")
+        total = sum(_profiles(part["text"]).sum(axis=0) for part in parts)
+        return pa.table({"lang": rows["lang"][:1], "profile": [total / np.linalg.norm(total)]})
+
+    means = sample.groupBy("lang").applyInArrow(average, "lang STRING, profile ARRAY<FLOAT>")
+    means = means.toArrow().sort_by("lang")
+    codes, profiles = means["lang"].to_pylist(), as_matrix(means["profile"])
+    pairs = np.triu_indices(len(codes), 1)
+    closest_first = np.argsort(-(profiles @ profiles.T)[pairs], kind="stable")
+    groups = {number: (number,) for number in range(len(codes))}
+    for first, second in np.transpose(pairs)[closest_first].tolist():
+        merged = groups[first] + groups[second]
+        if groups[first] is not groups[second] and len(merged) <= _OTHER_FAMILY_SIZE:
+            groups.update(dict.fromkeys(merged, merged))
+    return sorted(sorted(codes[number] for number in group) for group in set(groups.values()))
+
+
 def _fit_duels(sample: DataFrame, duels: Sequence[tuple]) -> dict[tuple, np.ndarray]:
     """The weights of each duel. One task per duel gets the sample texts of both its sides."""
     seats = [

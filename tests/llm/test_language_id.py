@@ -1,5 +1,8 @@
 """Language identification on made-up languages, of which two pairs are close relatives."""
 
+import random
+from string import ascii_lowercase
+
 import pytest
 
 from tallymill.llm.language_id import fit_languages, identify_languages
@@ -48,6 +51,23 @@ def test_the_whole_text_decides_whatever_stands_beside_it(spark, model):
     assert found[0] == found[5] and found[1][0] == "sv" and found[2:5] == 3 * [("und", "und", 0)]
 
 
+def test_every_one_of_over_a_hundred_languages_is_learned_in_few_duels(spark):
+    chance = random.Random(0)
+    languages = {
+        f"x{number:03}": " ".join("".join(chance.choices(ascii_lowercase, k=3)) for _ in range(6))
+        for number in range(105)
+    }
+
+    def texts(seeds):
+        rows = [(code, prose(seed, 40, own)) for code, own in languages.items() for seed in seeds]
+        return table(spark, "lang STRING, text STRING", rows)
+
+    many = fit_languages(texts(range(6)))
+    found = identify_languages(texts([10, 11]), many).collect()
+    assert sum(row.lang == row.lang_pred for row in found) == 210
+    assert sum(len(own.weights) for own in [many.families, *many.languages.values()]) < 750
+
+
 def test_models_of_one_language_and_of_none(spark):
     docs = samples(spark, range(3), 5)
     one, none = fit_languages(docs, max_languages=1), fit_languages(docs.limit(0))
