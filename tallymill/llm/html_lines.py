@@ -176,8 +176,11 @@ class _Stripper:
             outer.in_article or part == "article",
         )
         if name in _BLOCKS:
-            # Blocks with the same start tag in the same parent continue one text.
-            element.block, element.kin = len(self._open), (outer, name, attributes)
+            # Blocks with the same start tag in the same parent continue one text. So do all blocks
+            # of a main part, apart from its articles.
+            element.block = len(self._open)
+            if element.in_article or not outer.in_content:
+                element.kin = (outer, name, attributes)
         self._count_blank(element, outer)
         self._depths[name].append(len(self._open))
         self._open.append(element)

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from tallymill.llm.html_lines import Line, strip_markup
 from tallymill.llm.tasks import annotate, strings_of
 
+# A sum of about one sentence is a surge, however long the page's other blocks are.
+_SURGE_CHARS = 80
+
 
 def extract_main_text(
     pages: DataFrame, window: int = 2, surge: float = 0.5, html: str = "html"
@@ -26,7 +29,8 @@ def extract_main_text(
 
     Args:
         window: the lines that are summed; so many blank ones in a row make a dive.
-        surge: the share of the page's highest sum that counts as a surge.
+        surge: a sum of 80 characters is always a surge. On a page of short blocks, so is this
+            share of its highest sum.
     """
 
     def compute(sources: pa.Array) -> list[list]:
@@ -43,7 +47,7 @@ def main_text(html: str, window: int = 2, surge: float = 0.5) -> str:
         return ""
     # Entry i sums the lines i - window + 1 to i, so a zero marks line i as deep in a gap.
     sums = np.convolve(list(map(len, lines)), np.ones(window, np.int64))
-    surges = np.flatnonzero(sums >= surge * sums.max())
+    surges = np.flatnonzero(sums >= min(_SURGE_CHARS, surge * sums.max()))
     dives = np.flatnonzero(sums == 0)
     start = dives[dives < surges[0]].max(initial=0)
     end = dives[dives > surges[-1]].min(initial=len(lines))

@@ -38,6 +38,23 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+@pytest.mark.parametrize("longest", [1_000, 100_000])
+@pytest.mark.parametrize("around, part", [("main", "section"), ("div", "section"), ("div", "div")])
+def test_one_long_paragraph_does_not_cut_off_the_other_sections(around, part, longest):
+    opening, middle, closing = "a" * 400, "b" * longest, "c" * 400
+    sections = [f"<h1>Title</h1><p>{opening}</p>", f"<p>{middle}</p>", f"<p>{closing}</p>"]
+    body = "".join(f"<{part}>{section}</{part}>" for section in sections)
+    page = f"<div>Buy now</div><{around}>{body}</{around}><div>Imprint</div>"
+    assert main_text(page).split("\n") == ["Title", opening, middle, closing]
+
+
+def test_short_sections_of_the_main_part_stay_but_not_what_trails_its_article():
+    sections = [f"<h1>Title</h1>{MENU}", f"<div><p>{CHATTER}</p></div>", "<p>End.</p>"]
+    body = "".join(f"<section>{section}</section>" for section in sections)
+    assert main_text(f"<main>{body}</main>") == f"Title\n{CHATTER}\nEnd."
+    assert main_text(f"<main><article>{STORY}</article><div>Buy now</div></main>") == EXPECTED
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
