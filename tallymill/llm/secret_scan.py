@@ -7,7 +7,7 @@ rule's own expression asked for the exact bounds of the secret. Nothing is shuff
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -38,11 +38,12 @@ class Rule:
 
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_VALUE = r"[A-Za-z0-9+/_.=-]{12,}"
 
 BASE_RULES = (
     Rule(
         "assign",
-        _ASSIGNMENT + r"(?P<secret>[A-Za-z0-9+/_.=-]{12,})",
+        _ASSIGNMENT + f"(?P<secret>{_VALUE})",
         extent=_ASSIGNMENT + r"[A-Za-z0-9+/_.=-]+",
     ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
@@ -62,6 +63,13 @@ FORMAT_RULES = (
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
+# A report spans an assignment from its name on. The default rules take only the value, so that
+# masking leaves the name readable.
+REPORT_RULES = tuple(
+    replace(rule, pattern=_ASSIGNMENT + _VALUE) if rule.kind == "assign" else rule
+    for rule in DEFAULT_RULES
+)
+
 
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: str = "text"

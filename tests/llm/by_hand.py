@@ -84,8 +84,8 @@ def leaks(text: str | None, items: list[tuple], window: int) -> tuple[int, int,
     return len(words), len(hit), longest, sorted(map(str, found - {None}))
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    """The three basic kinds of secret, by one search per kind."""
+def base_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
+    """The three basic kinds of secret, by one search per kind: the values, or the whole matches."""
     name = r"(?i:password|passwd|secret|token|api_?key)"
     searches = [
         ("assign", name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
@@ -93,7 +93,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", r"([0-9a-f]+)", 16),
     ]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_matches else 1))
         for kind, pattern, shortest in searches
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= shortest

@@ -64,7 +64,7 @@ def test_embedding_duplicates_equal_the_comparison_of_all_pairs(spark, tables):
 def test_secret_findings_equal_one_search_per_kind(spark, tables):
     texts, found = column(tables, "documents", "text"), queries.secret_findings(spark, str(tables))
     for row, text in zip(sorted(found.collect()), texts.values(), strict=True):
-        secrets = by_hand.base_secrets(text)
+        secrets = by_hand.base_secrets(text, whole_matches=True)
         spans = [":".join(map(str, secret)) for secret in secrets]
         kinds = [kind for kind, _, _ in secrets]
         assert row[1:4] == tuple(map(kinds.count, ["assign", "access", "hex"]))
@@ -72,6 +72,26 @@ def test_secret_findings_equal_one_search_per_kind(spark, tables):
         assert set(spans) <= set(row.spans.split(","))
 
 
+def test_secret_findings_span_an_assignment_from_its_name_on(spark, tmp_path):
+    # Every credential here is made up for the test.
+    cases = [
+        ("token=abcdefghijkl", "assign:0:18", ""),
+        ("password = abcdefghijk", "", ""),
+        ("token=secret = abcdefghijklmnop", "", ""),
+        ('é🙂 "API_Key": "0123456789abcdef"', "assign:4:31,hex:15:31", ""),
+        ("passwd:AKIAMADEUPMADEUP00", "assign:0:25,access:7:25", ""),
+        ("0123456789abcdeapikey=xxxxxxxxxxxx", "hex:0:16,assign:15:34", ""),
+        ("secret=abcdefghijkl db://ann:made-up@host", "assign:0:19", ",url_password:29:36"),
+        (None, "", ""),
+    ]
+    docs = by_hand.documents(spark, [text for text, _, _ in cases])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(rows_of(queries.secret_findings(spark, str(tmp_path)))) == [
+        (doc_id, *map(base.count, ["assign", "access", "hex"]), sha256(base.encode()), base + added)
+        for doc_id, (_, base, added) in enumerate(cases)
+    ]
+
+
 def test_held_out_languages_are_recognised(spark, tables):
     truth = column(tables, "documents", "lang")
     found = queries.document_languages(spark, str(tables)).collect()
